@@ -92,9 +92,19 @@ class VersionedTable:
         names = [n for n in self.fs.list_names(self.path) if n.startswith("v") and n[1:].isdigit()]
         return [n for n in names if self.fs.exists(f"{self.path}/{n}/_SUCCESS")]
 
-    def current(self) -> str | None:
+    def _pointer(self) -> list[str]:
         text = self.fs.read_text(f"{self.path}/{POINTER}")
-        return text.strip() if text else None
+        return text.strip().split("\n") if text else []
+
+    def current(self) -> str | None:
+        """Name of the published version, if any."""
+        pointer = self._pointer()
+        return pointer[0] if pointer else None
+
+    def cursor(self) -> str | None:
+        """Progress marker published together with the current version."""
+        pointer = self._pointer()
+        return pointer[1] if len(pointer) > 1 and pointer[1] else None
 
     def version_path(self, version: str) -> str:
         return f"{self.path}/{version}"
@@ -119,10 +129,11 @@ class VersionedTable:
         writer.save(self.version_path(version))
         return version
 
-    def publish(self, version: str) -> None:
+    def publish(self, version: str, cursor: str | None = None) -> None:
+        """Make ``version`` the one readers see, with an optional progress cursor."""
         if not self.fs.exists(f"{self.version_path(version)}/_SUCCESS"):
             raise RuntimeError(f"version {version} of {self.path} is incomplete")
-        self.fs.write_text_atomic(f"{self.path}/{POINTER}", version)
+        self.fs.write_text_atomic(f"{self.path}/{POINTER}", version + ("\n" + cursor if cursor else ""))
 
     def drop_unpublished_and_old(self, keep: int = 1) -> list[str]:
         """Remove versions other than the newest ``keep`` published ones.
