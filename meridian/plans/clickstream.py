@@ -11,7 +11,6 @@ merged per-user coverage intervals instead of exploding every user-day into
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -469,11 +468,11 @@ def addresses_to_country(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
         "country",
         F.explode(
             F.sequence(F.shiftright("first_ip", BIN_BITS), F.shiftright("last_ip", BIN_BITS))
-        ).alias("__bin"),
+        ).alias("__range_bin"),
     )
     matched = ips.withColumn("__bin", F.shiftright("ip_number", BIN_BITS)).join(
         binned_ranges,
-        (F.col("__bin") == binned_ranges["__bin"])
+        (F.col("__bin") == F.col("__range_bin"))
         & (F.col("ip_number") >= F.col("first_ip"))
         & (F.col("ip_number") <= F.col("last_ip")),
         "left",
@@ -545,13 +544,3 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return approx_rolling_cookies(Tables(spark, data_dir).raw_events)
-
-
-def ip_to_country(spark: SparkSession, events: DataFrame, ranges: DataFrame) -> DataFrame:
-    use_utc(spark)
-    return addresses_to_country(events, ranges)
-
-
-def recent_days(as_of: str, days: int) -> tuple[dt.datetime, dt.datetime]:
-    end = dt.datetime.fromisoformat(as_of)
-    return end - dt.timedelta(days=days), end

@@ -19,7 +19,7 @@ from meridian.session import run_folder, use_utc
 from meridian.sources.tables import Tables
 from meridian.sources.versioned import VersionedTable
 
-DEFAULT_SALTS = {"email": "salt-e", "ip_address": "salt-i", "first_name": "salt-n", "last_name": "salt-n"}
+DEFAULT_SALTS = {"email": "salt-e", "first_name": "salt-n", "last_name": "salt-n", "ip_address": "salt-i"}
 PERSONAL_EMAIL_DOMAINS = ("freemail.example", "webpost.example", "inbox.example.net")
 SOURCE_PRIORITY = ("crm_contact", "crm_lead", "product_user", "event_list", "email_list")
 GOLDEN_FIELDS = ("first_name", "last_name", "job_title", "country", "account_id", "is_opted_in")
@@ -107,10 +107,11 @@ def erase(
         return current, removed
     removed = removed.cache()
     removed.count()
-    for table, kept in ((contacts, kept_contacts), (touchpoints, kept_touchpoints)):
-        version = table.write(kept)
+    versions = [(table, table.write(kept)) for table, kept in ((contacts, kept_contacts), (touchpoints, kept_touchpoints))]
+    for table, version in versions:
         table.publish(version)
-        table.drop_unpublished_and_old(keep=1)
+    for table, _version in versions:
+        table.drop_superseded_written_here()
     return contacts.read(), removed
 
 

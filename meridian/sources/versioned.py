@@ -86,6 +86,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.fs = HadoopFS(spark)
+        self.written_here: list[str] = []
 
     # -- listing -----------------------------------------------------------
     def versions(self) -> list[str]:
@@ -127,6 +128,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.version_path(version))
+        self.written_here.append(version)
         return version
 
     def publish(self, version: str, cursor: str | None = None) -> None:
@@ -135,21 +137,25 @@ class VersionedTable:
             raise RuntimeError(f"version {version} of {self.path} is incomplete")
         self.fs.write_text_atomic(f"{self.path}/{POINTER}", version + ("\n" + cursor if cursor else ""))
 
-    def drop_unpublished_and_old(self, keep: int = 1) -> list[str]:
-        """Remove versions other than the newest ``keep`` published ones.
+    def drop_superseded_written_here(self) -> list[str]:
+        """Remove versions this object wrote earlier in the run, except the published one.
 
-        Used by erasure, which must not leave older copies of deleted rows.
+        Erasure uses this so no copy of deleted rows survives in versions it
+        made; versions written by earlier runs are left to their owner.
         """
         current = self.current()
-        names = [n for n in self.fs.list_names(self.path) if n.startswith("v") and n[1:].isdigit()]
-        keep_set = set(names[-keep:]) | ({current} if current else set())
         removed = []
-        for name in names:
-            if name not in keep_set:
+        for name in list(self.written_here):
+            if name != current:
                 self.fs.delete_tree(self.version_path(name))
+                self.written_here.remove(name)
                 removed.append(name)
         return removed
 
+    def versions_before_current(self) -> list[str]:
+        current = self.current()
+        return [v for v in self.versions() if current is None or v < current]
+
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written folder with the writer's schema and column order."""
