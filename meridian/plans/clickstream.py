@@ -372,35 +372,39 @@ def monthly_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def rolling_distinct(user_days: DataFrame, user: str, day: str, days: int = 28) -> DataFrame:
+def rolling_distinct(
+    user_days: DataFrame, user: str, day: str, days: int = 28, keys: Sequence[str] = ()
+) -> DataFrame:
     """Exact distinct users per day and over trailing ``days``, every day of the span.
 
     Each user's active days are turned into coverage intervals [d, d + days - 1],
     overlapping intervals are merged (gaps and islands per user), and each
     merged interval adds +1 at its start and -1 after its end. A running sum
     over the calendar gives the trailing distinct count without copying each
-    user-day ``days`` times.
+    user-day ``days`` times. ``keys`` (for example an app id) split the count.
     """
-    ud = user_days.select(F.col(user).alias("u"), F.col(day).alias("d")).distinct()
-    w = Window.partitionBy("u").orderBy("d")
+    k = list(keys)
+    ud = user_days.select(*k, F.col(user).alias("u"), F.col(day).alias("d")).distinct()
+    w = Window.partitionBy(*k, "u").orderBy("d")
     islands = (
         ud.withColumn("__prev", F.lag("d").over(w))
         .withColumn("__new", F.when(F.col("__prev").isNull() | (F.datediff("d", "__prev") >= days), 1).otherwise(0))
         .withColumn("__island", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("u", "__island")
+        .groupBy(*k, "u", "__island")
         .agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     )
-    deltas = islands.select(F.col("lo").alias("day"), F.lit(1).alias("delta")).unionByName(
-        islands.select(F.date_add("hi", days).alias("day"), F.lit(-1).alias("delta"))
-    ).groupBy("day").agg(F.sum("delta").alias("delta"))
-    daily = ud.groupBy(F.col("d").alias("day")).agg(F.count("*").alias("daily"))
-    span = ud.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    deltas = islands.select(*k, F.col("lo").alias("day"), F.lit(1).alias("delta")).unionByName(
+        islands.select(*k, F.date_add("hi", days).alias("day"), F.lit(-1).alias("delta"))
+    ).groupBy(*k, "day").agg(F.sum("delta").alias("delta"))
+    daily = ud.groupBy(*k, F.col("d").alias("day")).agg(F.count("*").alias("daily"))
+    span = ud.groupBy(*k).agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    calendar = span.select(*k, F.explode(F.sequence("lo", "hi")).alias("day"))
+    running = Window.partitionBy(*k).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        calendar.join(deltas, "day", "left")
-        .join(daily, "day", "left")
+        calendar.join(deltas, [*k, "day"], "left")
+        .join(daily, [*k, "day"], "left")
         .select(
+            *k,
             F.col("day"),
             F.coalesce("daily", F.lit(0)).cast("long").alias("daily"),
             F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long").alias("rolling"),
