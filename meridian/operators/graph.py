@@ -14,14 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
 MAX_LEVELS = 10_000
 
 
-def _cut(df: DataFrame, level: int) -> DataFrame:
-    if level % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df
+def _materialise(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint so each level starts from stored rows."""
+    return df.checkpoint(eager=True)
 
 
 def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -35,48 +33,49 @@ def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """
     n = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     ids = n.select(F.col("id").alias("__known"))
-    flagged = n.join(ids, F.col("parent") == F.col("__known"), "left").select(
-        "id",
-        "parent",
-        (F.col("parent").isNotNull() & F.col("__known").isNull()).alias("parent_missing"),
-    )
-    roots = flagged.filter(F.col("parent").isNull() | F.col("parent_missing")).select(
-        "id", F.array("id").alias("path"), "parent_missing"
+    flagged = _materialise(
+        n.join(ids, F.col("parent") == F.col("__known"), "left").select(
+            "id",
+            "parent",
+            (F.col("parent").isNotNull() & F.col("__known").isNull()).alias("parent_missing"),
+        )
     )
     linked = flagged.filter(F.col("parent").isNotNull() & ~F.col("parent_missing"))
 
-    levels = [roots]
-    frontier = roots.checkpoint(eager=True)
-    level = 0
-    while frontier.take(1) and level < MAX_LEVELS:
-        level += 1
-        children = linked.join(
-            frontier.select(F.col("id").alias("parent"), F.col("path").alias("__pp")), "parent"
-        ).select("id", F.concat("__pp", F.array("id")).alias("path"), "parent_missing")
-        frontier = _cut(children, level)
+    frontier = _materialise(
+        flagged.filter(F.col("parent").isNull() | F.col("parent_missing")).select(
+            "id", F.array("id").alias("path"), "parent_missing"
+        )
+    )
+    levels = [frontier]
+    while not frontier.isEmpty() and len(levels) < MAX_LEVELS:
+        frontier = _materialise(
+            linked.join(frontier.select(F.col("id").alias("parent"), F.col("path").alias("__pp")), "parent").select(
+                "id", F.concat("__pp", F.array("id")).alias("path"), "parent_missing"
+            )
+        )
         levels.append(frontier)
-
     reached = levels[0]
     for part in levels[1:]:
         reached = reached.unionByName(part)
     reached = reached.withColumn("in_cycle", F.lit(False))
 
     # Nodes on or below a cycle: walk upwards until the next step would revisit.
-    rest = linked.join(reached.select("id"), "id", "left_anti")
-    walkers = rest.select("id", F.col("id").alias("cur"), F.array("id").alias("up"), "parent_missing")
     parents = linked.select(F.col("id").alias("cur"), F.col("parent").alias("__next"))
+    walkers = _materialise(
+        linked.join(reached.select("id"), "id", "left_anti").select(
+            "id", F.col("id").alias("cur"), F.array("id").alias("up"), "parent_missing"
+        )
+    )
     finished = []
-    step = 0
-    while walkers.take(1) and step < MAX_LEVELS:
-        step += 1
-        moved = walkers.join(parents, "cur", "left")
+    steps = 0
+    while not walkers.isEmpty() and steps < MAX_LEVELS:
+        steps += 1
+        moved = _materialise(walkers.join(parents, "cur", "left"))
         stop = F.col("__next").isNull() | F.array_contains("up", F.col("__next"))
         finished.append(moved.filter(stop).select("id", "up", "parent_missing"))
-        walkers = _cut(
-            moved.filter(~stop).select(
-                "id", F.col("__next").alias("cur"), F.concat("up", F.array("__next")).alias("up"), "parent_missing"
-            ),
-            step,
+        walkers = moved.filter(~stop).select(
+            "id", F.col("__next").alias("cur"), F.concat("up", F.array("__next")).alias("up"), "parent_missing"
         )
     out = reached
     for part in finished:
