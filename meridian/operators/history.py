@@ -178,13 +178,15 @@ def expand_daily(
 ) -> DataFrame:
     """One row per key and day: the last version started that day, covering
     date(valid_from) <= d < date(valid_to), or through ``as_of`` when open.
-    When versions overlap on a day, the later ``valid_from`` wins."""
+    When versions overlap on a day, the later ``valid_from`` wins; between
+    versions starting at the same instant, the one valid longest wins."""
     start_day = F.to_date("valid_from")
-    w = Window.partitionBy(key, start_day).orderBy(F.col("valid_from").desc())
+    longest = F.col("valid_to").desc_nulls_first()
+    w = Window.partitionBy(key, start_day).orderBy(F.col("valid_from").desc(), longest)
     kept = versions.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
     end_excl = F.coalesce(F.to_date("valid_to"), F.date_add(F.lit(as_of), 1))
     days = kept.filter(end_excl > start_day).withColumn(
         date_col, F.explode(F.sequence(start_day, F.date_sub(end_excl, 1)))
     )
-    rank = Window.partitionBy(key, date_col).orderBy(F.col("valid_from").desc())
+    rank = Window.partitionBy(key, date_col).orderBy(F.col("valid_from").desc(), longest)
     return days.withColumn("__rn", F.row_number().over(rank)).filter("__rn = 1").drop("__rn")

@@ -213,7 +213,9 @@ def sessions_from_page_views(events: DataFrame) -> DataFrame:
         F.col("page_views").cast("long").alias("page_views"),
         "first_page_url",
         "last_page_url",
-        (F.unix_timestamp("session_end") - F.unix_timestamp("session_start")).cast("long").alias("engaged_seconds"),
+        F.floor((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000).cast("long").alias(
+            "engaged_seconds"
+        ),
     )
 
 

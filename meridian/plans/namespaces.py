@@ -31,6 +31,11 @@ DEFAULT_AS_OF = "2024-02-01"
 NAMESPACE_COLUMNS = [f.name for f in SCHEMAS["namespace_extracts"].fields]
 CHECK_COLUMNS = ["parent_id", "plan_name", "visibility_level", "namespace_name", "owner_id"]
 TRACKED_COLUMNS = ["parent_id", "plan_name", "visibility_level", "namespace_name"]
+# Versions that start in the same extract are ordered by name and plan, then by these.
+TIE_BREAK_COLUMNS = [
+    "parent_id", "owner_id", "namespace_path", "namespace_type", "visibility_level",
+    "shared_runners_minutes_limit", "created_at", "updated_at",
+]
 
 
 def namespace_versions(extracts: DataFrame) -> DataFrame:
@@ -39,7 +44,11 @@ def namespace_versions(extracts: DataFrame) -> DataFrame:
         extracts,
         "namespace_id",
         "uploaded_at",
-        tie_order=(F.col("namespace_name").asc_nulls_first(), F.col("plan_name").asc_nulls_first()),
+        tie_order=(
+            F.col("namespace_name").asc_nulls_first(),
+            F.col("plan_name").asc_nulls_first(),
+            *[F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS],
+        ),
     )
     cols = [c for c in NAMESPACE_COLUMNS if c != "uploaded_at"]
     return hist.select(*cols, "valid_from", "valid_to", "is_current")

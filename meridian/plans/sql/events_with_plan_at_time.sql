@@ -6,7 +6,7 @@ WITH v AS (
 ), k AS (SELECT namespace_id, MAX(last_load) AS key_last FROM v GROUP BY 1),
 newest AS (SELECT MAX(uploaded_at) AS n FROM namespace_extracts),
 w AS (
-  SELECT v.*, LEAD(valid_from) OVER (PARTITION BY namespace_id ORDER BY valid_from, namespace_name NULLS FIRST, plan_name NULLS FIRST) AS nxt
+  SELECT v.*, LEAD(valid_from) OVER (PARTITION BY namespace_id ORDER BY valid_from, namespace_name NULLS FIRST, plan_name NULLS FIRST, parent_id NULLS FIRST, owner_id NULLS FIRST, namespace_path NULLS FIRST, namespace_type NULLS FIRST, visibility_level NULLS FIRST, shared_runners_minutes_limit NULLS FIRST, created_at NULLS FIRST, updated_at NULLS FIRST) AS nxt
   FROM v
 ), h AS (
   SELECT w.namespace_id, w.plan_name, w.valid_from,

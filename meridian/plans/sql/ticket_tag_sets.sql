@@ -8,6 +8,6 @@ WITH t AS (
 )
 SELECT g.organization_id, g.month, g.tickets, COALESCE(tg.tags, []) AS tags, COALESCE(tg.tag_counts, MAP {}) AS tag_counts, g.ticket_list
 FROM (SELECT organization_id, month, COUNT(*) AS tickets,
-             array_to_string(list_transform(list_sort(list(ticket_id)), x -> CAST(x AS VARCHAR)), ',') AS ticket_list
+             array_to_string(CAST(list_sort(list(ticket_id)) AS VARCHAR[]), ',') AS ticket_list
       FROM t GROUP BY 1, 2) g
 LEFT JOIN tg USING (organization_id, month)
