@@ -11,15 +11,44 @@ executor recomputes one level, not the whole loop.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_LEVELS = 10_000
+CHECKPOINT_EVERY = 4
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint so each level starts from stored rows."""
-    return df.checkpoint(eager=True)
+class _Levels:
+    """Keeps each iteration's rows cached and cuts the lineage every few levels.
+
+    Cached levels keep plans small; a reliable checkpoint every
+    ``CHECKPOINT_EVERY`` levels bounds how far a lost executor has to
+    recompute.
+    """
+
+    def __init__(self) -> None:
+        self.count = 0
+        self.cached: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        if self.count % CHECKPOINT_EVERY == 0:
+            return df.checkpoint(eager=True)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.cached.append(kept)
+        return kept
+
+    def keep_result(self, df: DataFrame) -> DataFrame:
+        """Store the assembled result, then drop the cached levels it was built from."""
+        result = df.checkpoint(eager=True)
+        self.release()
+        return result
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
 
 
 def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -31,6 +60,8 @@ def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     parent_missing`` where ``parent_missing`` marks a non-null parent that
     is absent.
     """
+    levels_kept = _Levels()
+    _materialise = levels_kept.keep
     n = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     ids = n.select(F.col("id").alias("__known"))
     flagged = _materialise(
@@ -82,10 +113,11 @@ def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
         out = out.unionByName(
             part.select("id", F.reverse("up").alias("path"), "parent_missing", F.lit(True).alias("in_cycle"))
         )
-    return out.select(
+    result = out.select(
         "id",
         F.get("path", 0).alias("root"),
         "path",
         "in_cycle",
         "parent_missing",
     )
+    return levels_kept.keep_result(result)

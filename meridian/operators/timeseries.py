@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,37 @@ def zero_fill_months(
     for name, zero in zero_cols.items():
         filled = filled.withColumn(name, F.coalesce(F.col(name), zero))
     return filled
+
+
+def fill_month_gaps(
+    df: DataFrame,
+    keys: Sequence[str],
+    month_col: str,
+    zero_cols: dict[str, Column],
+    months_after: int = 1,
+) -> DataFrame:
+    """Like :func:`zero_fill_months`, without a join: each row also emits the
+    empty months up to its key's next row (or ``months_after`` past the last).
+
+    One window over the key's own months finds the next row; the generated
+    rows stay in the same partitions, so a later window on the same key needs
+    no further shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy(month_col)
+    others = [c for c in df.columns if c not in keys and c != month_col]
+    end = F.coalesce(F.col("__next"), F.add_months(F.col(month_col), months_after + 1))
+    spread = df.withColumn("__next", F.lead(month_col).over(w)).select(
+        *keys,
+        *others,
+        F.col(month_col).alias("__own_month"),
+        F.explode(month_sequence(F.col(month_col), F.add_months(end, -1))).alias(month_col),
+    )
+    own = F.col(month_col) == F.col("__own_month")
+    return spread.select(
+        *keys,
+        month_col,
+        *[
+            F.when(own, F.col(c)).otherwise(zero_cols[c]).alias(c) if c in zero_cols else F.when(own, F.col(c)).alias(c)
+            for c in others
+        ],
+    )

@@ -34,7 +34,15 @@ CLEAN_COLUMNS = [
 # ---------------------------------------------------------------------------
 
 def split_raw_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, quarantine) rows of raw events; both keep every raw column.
+    """(good, quarantine) rows of raw events; both keep every raw column."""
+    flagged = flag_raw_events(raw)
+    good = flagged.filter(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
+    bad = flagged.filter(F.col("quarantine_reason").isNotNull())
+    return good, bad
+
+
+def flag_raw_events(raw: DataFrame) -> DataFrame:
+    """Kept raw events with ``event_month`` and a ``quarantine_reason`` (null for good rows).
 
     Excluded outright: no app, the staging app, test trackers. Every copy of
     an event id seen more than once among the remaining rows is dropped.
@@ -54,12 +62,7 @@ def split_raw_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.trim(device_time) == "", "blank_device_time")
         .when(F.try_to_timestamp(device_time).isNull(), "unparseable_device_time")
     )
-    flagged = single.withColumn("quarantine_reason", reason).withColumn(
-        "event_month", month_start("derived_tstamp")
-    )
-    good = flagged.filter(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
-    bad = flagged.filter(F.col("quarantine_reason").isNotNull())
-    return good, bad
+    return single.withColumn("quarantine_reason", reason).withColumn("event_month", month_start("derived_tstamp"))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -68,19 +71,25 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 
 def write_clean_events(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Write clean events by month (rerunning a month replaces it) and quarantine rows."""
-    good, bad = split_raw_events(raw)
-    out = good.select(*CLEAN_COLUMNS)
+    """Write clean and quarantined events in one pass, by month; rerunning a month replaces it.
+
+    Both outputs come from one scan and one shuffle: rows are written under
+    ``status=clean`` or ``status=quarantine`` and then ``event_month``, with
+    dynamic partition overwrite so only the months present are replaced.
+    """
+    flagged = flag_raw_events(raw)
+    status = F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine")
     (
-        out.write.mode("overwrite")
+        flagged.withColumn("status", status)
+        .repartitionByRange("event_month")
+        .sortWithinPartitions("status", "event_month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_month")
-        .parquet(f"{root}/clean_events")
+        .partitionBy("status", "event_month")
+        .parquet(f"{root}/events")
     )
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "event_month"
-    ).parquet(f"{root}/quarantine_events")
-    return read_back(spark, f"{root}/clean_events", out)
+    out = flagged.select(*CLEAN_COLUMNS)
+    return read_back(spark, f"{root}/events/status=clean", out)
 
 
 # ---------------------------------------------------------------------------

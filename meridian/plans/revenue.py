@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.calendar import month_index, month_start, to_date_literal
 from meridian.operators.checks import DataTestFailed, assert_key
-from meridian.operators.timeseries import expand_months, zero_fill_months
+from meridian.operators.timeseries import expand_months, fill_month_gaps
 from meridian.session import run_folder, use_utc
 from meridian.sources.tables import Tables
 from meridian.sources.versioned import HadoopFS, read_back
@@ -27,6 +27,13 @@ DEFAULT_AS_OF = "2024-02-01"
 MONEY = "decimal(18,2)"
 
 
+def by_month(df: DataFrame, month_col: str) -> DataFrame:
+    """Range-partition by month before a partitioned write: each task writes a few
+    contiguous months (one open file at a time) instead of every task writing
+    a file into every month."""
+    return df.repartitionByRange(month_col).sortWithinPartitions(month_col)
+
+
 def money(col) -> F.Column:
     return F.col(col).cast(MONEY) if isinstance(col, str) else col.cast(MONEY)
 
@@ -122,12 +129,23 @@ def classify_arr_change(arr: F.Column, previous: F.Column, is_first: F.Column) -
     )
 
 
+def revenue_by_parent(mrr: DataFrame, accounts: DataFrame) -> DataFrame:
+    """ARR per ultimate parent and month straight from the revenue fact (same sums as the mart)."""
+    parents = accounts.select("account_id", F.coalesce("parent_account_id", "account_id").alias("__parent"))
+    return (
+        mrr.join(parents, "account_id", "left")
+        .groupBy(F.coalesce("__parent", "account_id").alias("ultimate_parent_id"), F.col("mrr_month").alias("arr_month"))
+        .agg(money(F.sum("arr")).alias("arr"))
+    )
+
+
 def build_arr_movement(mart: DataFrame) -> DataFrame:
     """Month-over-month ARR change per ultimate parent, zero-filled one month past the end."""
-    per_month = parent_month_arr(mart)
-    filled = zero_fill_months(
-        per_month, ["ultimate_parent_id"], "arr_month", {"arr": F.lit(0).cast(MONEY)}
-    )
+    return movement_from_parent_arr(parent_month_arr(mart))
+
+
+def movement_from_parent_arr(per_month: DataFrame) -> DataFrame:
+    filled = fill_month_gaps(per_month, ["ultimate_parent_id"], "arr_month", {"arr": F.lit(0).cast(MONEY)})
     w = Window.partitionBy("ultimate_parent_id").orderBy("arr_month")
     prev = F.lag("arr").over(w)
     return filled.select(
@@ -154,7 +172,7 @@ def build_arr_bridge(charges: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFram
             F.max("tier_rank").alias("tier"),
         )
     )
-    filled = zero_fill_months(
+    filled = fill_month_gaps(
         monthly,
         ["subscription_name"],
         "arr_month",
@@ -352,7 +370,7 @@ def run_revenue_build(
             result = stored.select(*produce(step).columns)
         else:
             planned = produce(step)
-            writer = planned.write.mode("overwrite")
+            writer = (by_month(planned, partition_by[0]) if partition_by else planned).write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
@@ -380,7 +398,7 @@ def monthly_recurring_revenue(spark: SparkSession, data_dir: str, as_of: str = D
 
     fact = expand_monthly_revenue(Tables(spark, data_dir).charges, as_of)
     table = VersionedTable(spark, run_folder(spark, "monthly_recurring_revenue"))
-    version = table.write(fact, partition_by=["mrr_month"])
+    version = table.write(by_month(fact, "mrr_month"), partition_by=["mrr_month"])
     written = read_back(spark, table.version_path(version), fact)
     assert_key(written, ["charge_id", "mrr_month"], "monthly_recurring_revenue")
     table.publish(version)
@@ -394,7 +412,8 @@ def arr_mart(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) ->
 
 def arr_movement(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     use_utc(spark)
-    return build_arr_movement(_mart(Tables(spark, data_dir), as_of))
+    t = Tables(spark, data_dir)
+    return movement_from_parent_arr(revenue_by_parent(expand_monthly_revenue(t.charges, as_of), t.accounts))
 
 
 def arr_bridge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
