@@ -62,7 +62,7 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     df = raw.filter(raw.app_id == "web-app").select("event_id", "derived_tstamp")
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(app_id), EqualTo(app_id,web-app)]" in text
-    assert "ReadSchema: struct<event_id:string,derived_tstamp:timestamp,app_id:string>" in text
+    assert "ReadSchema: struct<event_id:string,app_id:string,derived_tstamp:timestamp>" in text
 
 
 def test_hot_key_aggregates_are_partial(spark, tiny):
