@@ -21,6 +21,7 @@ from meridian.session import run_folder, use_utc
 from meridian.sources.tables import Tables
 
 MAX_DEPTH = 5
+ROUNDING_GUARD = 1e-9
 WIDE_COUNTERS = (
     "counts.issues",
     "counts.merge_requests",
@@ -174,7 +175,11 @@ def smoothed_counters(flat: DataFrame) -> DataFrame:
         "metric_path",
         "usage_month",
         F.col("covered_days").cast("int").alias("covered_days"),
-        F.round(F.col("__sum") * days_in_month / F.col("covered_days"), 0).cast("long").alias("estimated_monthly_value"),
+        # The exact value is a ratio of small integers; a tie at .5 rounds up, so floating-point
+        # error just below a tie must not round it down.
+        F.round(F.col("__sum") * days_in_month / F.col("covered_days") + F.lit(ROUNDING_GUARD), 0)
+        .cast("long")
+        .alias("estimated_monthly_value"),
     )
 
 
