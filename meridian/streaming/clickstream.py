@@ -179,20 +179,67 @@ def run_event_activity(spark: SparkSession, source: str, root: str, pattern: str
     return spark.read.parquet(f"{root}/activity")
 
 
+def _close_runs(df: DataFrame, keys: list[str], gap_us: int) -> DataFrame:
+    """Number runs within ``keys``: a run continues while the next start is within the gap of the last end."""
+    w = Window.partitionBy(*keys).orderBy("start_us", "end_us")
+    prev_end = F.lag("end_us").over(w)
+    new = F.when(prev_end.isNull() | (F.col("start_us") - prev_end > gap_us), 1).otherwise(0)
+    return df.withColumn("__new", new).withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def sessions_by_gap(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
-    """Sessions per cookie: a new session whenever the previous event is more than ``gap`` earlier."""
-    w = Window.partitionBy("domain_userid").orderBy("derived_tstamp", "event_id")
-    gap_s = int(gap.total_seconds())
-    prev = F.lag("derived_tstamp").over(w)
-    new = F.when(prev.isNull() | (F.unix_micros("derived_tstamp") - F.unix_micros(prev) > gap_s * 1_000_000), 1).otherwise(0)
-    numbered = events.withColumn("__new", new).withColumn(
-        "__s", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    """Sessions per cookie: a new session whenever the previous event is more than ``gap`` earlier.
+
+    Built in three levels so no task sorts one cookie's whole history:
+    events are sessionised within (cookie, hour); those pieces are merged
+    within (cookie, day); then each day's first and last pieces are linked
+    across midnights with one small row pair per cookie and day.
+    """
+    gap_us = int(gap.total_seconds() * 1_000_000)
+    ts = F.unix_micros("derived_tstamp")
+    e = events.select("domain_userid", ts.alias("start_us"), ts.alias("end_us")).withColumn(
+        "__hour", F.floor(F.col("start_us") / 3_600_000_000)
+    )
+    hourly = (
+        _close_runs(e, ["domain_userid", "__hour"], gap_us)
+        .groupBy("domain_userid", "__hour", "__run")
+        .agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"), F.count("*").alias("events"))
+        .withColumn("__day", F.floor(F.col("start_us") / 86_400_000_000))
+    )
+    daily = (
+        _close_runs(hourly.drop("__run"), ["domain_userid", "__day"], gap_us)
+        .groupBy("domain_userid", "__day", "__run")
+        .agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"), F.sum("events").alias("events"))
+    )
+    # Each day contributes its first and last piece (the same piece when the day has one).
+    per_day = daily.groupBy("domain_userid", "__day").agg(
+        F.min_by(F.struct("start_us", "end_us"), "start_us").alias("first"),
+        F.max_by(F.struct("start_us", "end_us"), "start_us").alias("last"),
+    )
+    ends = per_day.select(
+        "domain_userid",
+        F.explode(
+            F.array(
+                F.struct(F.col("first.start_us").alias("start_us"), F.col("first.end_us").alias("end_us")),
+                F.struct(F.col("last.start_us").alias("start_us"), F.col("last.end_us").alias("end_us")),
+            )
+        ).alias("p"),
+    ).select("domain_userid", "p.start_us", "p.end_us").distinct()
+    chains = _close_runs(ends, ["domain_userid"], gap_us).withColumn(
+        "anchor_us", F.min("start_us").over(Window.partitionBy("domain_userid", "__run"))
+    ).select("domain_userid", "start_us", "anchor_us")
+    anchored = daily.join(chains, ["domain_userid", "start_us"], "left").withColumn(
+        "anchor_us", F.coalesce("anchor_us", "start_us")
+    )
+    sessions = anchored.groupBy("domain_userid", "anchor_us").agg(
+        F.min("start_us").alias("s"), F.max("end_us").alias("e"), F.sum("events").alias("events")
+    )
+    return sessions.select(
+        "domain_userid",
+        F.timestamp_micros("s").alias("session_start"),
+        F.timestamp_micros(F.col("e") + gap_us).alias("session_end"),
+        F.col("events").cast("long").alias("events"),
     )
-    return numbered.groupBy("domain_userid", "__s").agg(
-        F.min("derived_tstamp").alias("session_start"),
-        (F.max("derived_tstamp") + F.make_dt_interval(secs=F.lit(gap_s))).alias("session_end"),
-        F.count("*").alias("events"),
-    ).drop("__s")
 
 
 def run_sessions(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet") -> DataFrame:

@@ -69,3 +69,37 @@ def test_page_view_dedupe_keeps_first_arrival_within_lookback(spark, small, tmp_
         F.col("__prev").isNull() | (F.unix_micros("collector_tstamp") - F.unix_micros("__prev") > lookback)
     )
     assert rows(streamed) == rows(kept.select(*streams.PAGE_VIEW_COLUMNS))
+
+
+def test_bucketed_sessions_equal_plain_gap_sessions(spark, small):
+    events = first_arrivals(Tables(spark, small).raw_events).select(*streams.STORED_COLUMNS)
+    w = Window.partitionBy("domain_userid").orderBy("derived_tstamp")
+    prev = F.lag("derived_tstamp").over(w)
+    gap = 30 * 60 * 1_000_000
+    plain = (
+        events.withColumn("__new", F.when(prev.isNull() | (F.unix_micros("derived_tstamp") - F.unix_micros(prev) > gap), 1).otherwise(0))
+        .withColumn("__s", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("domain_userid", "__s")
+        .agg(
+            F.min("derived_tstamp").alias("session_start"),
+            F.timestamp_micros(F.unix_micros(F.max("derived_tstamp")) + gap).alias("session_end"),
+            F.count("*").alias("events"),
+        )
+        .drop("__s")
+    )
+    assert rows(streams.sessions_by_gap(events)) == rows(plain)
+
+
+def test_sessions_chain_across_hours_and_midnights(spark):
+    # Made-up cookie activity: a session over midnight, a 35-minute break, then one session
+    # running through the next two midnights in steps of 29 minutes.
+    base = dt.datetime(2023, 5, 1, 23, 40)
+    offsets = [0, 25, 50, 75, 24 * 60 + 10, 24 * 60 + 35, 24 * 60 + 70]  # minutes
+    times = [base + dt.timedelta(minutes=m) for m in offsets]
+    times += [base + dt.timedelta(minutes=m) for m in range(24 * 60 + 70, 3 * 24 * 60, 29)]
+    events = spark.createDataFrame(
+        [(f"e{i}", "web-app", "c1", t, t) for i, t in enumerate(times)],
+        "event_id string, app_id string, domain_userid string, collector_tstamp timestamp, derived_tstamp timestamp",
+    )
+    got = sorted((r.session_start, r.events) for r in streams.sessions_by_gap(events).collect())
+    assert got == [(times[0], 4), (times[4], 2), (times[6], len(times) - 6)]
