@@ -51,6 +51,9 @@ class _Levels:
         self.cached.clear()
 
 
+LEVELS_PER_ACTION = 8
+
+
 def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Root and root-to-node path of every node of a parent-pointer forest.
 
@@ -59,12 +62,15 @@ def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     it. Returns ``id, root, path (array, root first), in_cycle,
     parent_missing`` where ``parent_missing`` marks a non-null parent that
     is absent.
+
+    Levels are planned ``LEVELS_PER_ACTION`` at a time and materialised
+    together, so a shallow forest costs one or two Spark jobs, and a deep one
+    cuts its lineage every block.
     """
     levels_kept = _Levels()
-    _materialise = levels_kept.keep
     n = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     ids = n.select(F.col("id").alias("__known"))
-    flagged = _materialise(
+    flagged = levels_kept.keep(
         n.join(ids, F.col("parent") == F.col("__known"), "left").select(
             "id",
             "parent",
@@ -73,27 +79,28 @@ def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     )
     linked = flagged.filter(F.col("parent").isNotNull() & ~F.col("parent_missing"))
 
-    frontier = _materialise(
-        flagged.filter(F.col("parent").isNull() | F.col("parent_missing")).select(
-            "id", F.array("id").alias("path"), "parent_missing"
-        )
+    frontier = flagged.filter(F.col("parent").isNull() | F.col("parent_missing")).select(
+        "id", F.array("id").alias("path"), "parent_missing"
     )
-    levels = [frontier]
-    while not frontier.isEmpty() and len(levels) < MAX_LEVELS:
-        frontier = _materialise(
-            linked.join(frontier.select(F.col("id").alias("parent"), F.col("path").alias("__pp")), "parent").select(
+    reached = frontier
+    for _ in range(MAX_LEVELS):
+        block = []
+        for _ in range(LEVELS_PER_ACTION):
+            frontier = linked.join(frontier.select(F.col("id").alias("parent"), F.col("path").alias("__pp")), "parent").select(
                 "id", F.concat("__pp", F.array("id")).alias("path"), "parent_missing"
             )
-        )
-        levels.append(frontier)
-    reached = levels[0]
-    for part in levels[1:]:
-        reached = reached.unionByName(part)
+            block.append(frontier)
+        for part in block:
+            reached = reached.unionByName(part)
+        reached = levels_kept.keep(reached)
+        frontier = levels_kept.keep(frontier)
+        if frontier.isEmpty():
+            break
     reached = reached.withColumn("in_cycle", F.lit(False))
 
     # Nodes on or below a cycle: walk upwards until the next step would revisit.
     parents = linked.select(F.col("id").alias("cur"), F.col("parent").alias("__next"))
-    walkers = _materialise(
+    walkers = levels_kept.keep(
         linked.join(reached.select("id"), "id", "left_anti").select(
             "id", F.col("id").alias("cur"), F.array("id").alias("up"), "parent_missing"
         )
@@ -102,7 +109,7 @@ def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     steps = 0
     while not walkers.isEmpty() and steps < MAX_LEVELS:
         steps += 1
-        moved = _materialise(walkers.join(parents, "cur", "left"))
+        moved = levels_kept.keep(walkers.join(parents, "cur", "left"))
         stop = F.col("__next").isNull() | F.array_contains("up", F.col("__next"))
         finished.append(moved.filter(stop).select("id", "up", "parent_missing"))
         walkers = moved.filter(~stop).select(
