@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.calendar import fiscal_quarter_label, fiscal_quarter_number, fiscal_quarter_start, fiscal_year
+from meridian.functions.calendar import week_start_sunday
 from meridian.session import use_utc
 from meridian.sources.tables import Tables
 
@@ -137,3 +139,46 @@ def account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def touch_weights_long(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return weights_long(Tables(spark, data_dir).touchpoints)
+
+
+QUARTER_DAYS = 90  # a normalised fiscal quarter has 90 days
+SNAPSHOT_DAY_AFTER_MONTH_END = 8
+
+
+def calendar_rows(dates: DataFrame) -> DataFrame:
+    """One row per day from the earliest to the latest date in ``dates`` (column ``day``)."""
+    span = dates.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date_day"))
+    d = F.col("date_day")
+    q_start = fiscal_quarter_start(d)
+    q_end = F.date_sub(F.add_months(q_start, 3), 1)
+    days_left = F.datediff(q_end, d)
+    return days.select(
+        "date_day",
+        (F.dayofweek(d) - 1).alias("day_of_week"),
+        week_start_sunday(d).alias("first_day_of_week"),
+        F.trunc(d, "month").alias("first_day_of_month"),
+        F.last_day(d).alias("last_day_of_month"),
+        (d == F.last_day(d)).alias("is_month_end"),
+        fiscal_year(d).alias("fiscal_year"),
+        fiscal_quarter_number(d).alias("fiscal_quarter"),
+        fiscal_quarter_label(d).alias("fiscal_quarter_name"),
+        q_start.alias("first_day_of_fiscal_quarter"),
+        q_end.alias("last_day_of_fiscal_quarter"),
+        (F.datediff(d, q_start) + 1).alias("day_of_fiscal_quarter"),
+        days_left.alias("days_left_in_fiscal_quarter"),
+        (F.lit(QUARTER_DAYS) - days_left).alias("normalised_quarter_day"),
+        F.date_add(F.last_day(F.add_months(d, -1)), SNAPSHOT_DAY_AFTER_MONTH_END).alias("prior_month_snapshot_date"),
+    )
+
+
+def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar over the span of the charge and event dates, with the February fiscal year."""
+    use_utc(spark)
+    t = Tables(spark, data_dir)
+    dates = (
+        t.charges.select(F.col("effective_start_date").alias("day"))
+        .unionByName(t.raw_events.select(F.to_date("derived_tstamp").alias("day")))
+        .filter(F.col("day").isNotNull())
+    )
+    return calendar_rows(dates)
