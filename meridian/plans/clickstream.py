@@ -76,12 +76,14 @@ def write_clean_events(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
     Both outputs come from one scan and one shuffle: rows are written under
     ``status=clean`` or ``status=quarantine`` and then ``event_month``, with
     dynamic partition overwrite so only the months present are replaced.
+    Range partitioning on (month, event id) keeps files per month few while
+    still spreading a large month over several tasks.
     """
     flagged = flag_raw_events(raw)
     status = F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine")
     (
         flagged.withColumn("status", status)
-        .repartitionByRange("event_month")
+        .repartitionByRange("event_month", "event_id")
         .sortWithinPartitions("status", "event_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -27,11 +27,14 @@ DEFAULT_AS_OF = "2024-02-01"
 MONEY = "decimal(18,2)"
 
 
-def by_month(df: DataFrame, month_col: str) -> DataFrame:
-    """Range-partition by month before a partitioned write: each task writes a few
-    contiguous months (one open file at a time) instead of every task writing
-    a file into every month."""
-    return df.repartitionByRange(month_col).sortWithinPartitions(month_col)
+def by_month(df: DataFrame, month_col: str, spread: str = "charge_id") -> DataFrame:
+    """Range-partition by (month, ``spread``) before a partitioned write.
+
+    Each task then writes a few contiguous months (one open file at a time)
+    instead of every task writing a file into every month, and a large month
+    still spreads over several tasks because ``spread`` splits it.
+    """
+    return df.repartitionByRange(month_col, spread).sortWithinPartitions(month_col)
 
 
 def money(col) -> F.Column:
@@ -370,7 +373,7 @@ def run_revenue_build(
             result = stored.select(*produce(step).columns)
         else:
             planned = produce(step)
-            writer = (by_month(planned, partition_by[0]) if partition_by else planned).write.mode("overwrite")
+            writer = (by_month(planned, partition_by[0], key[0]) if partition_by else planned).write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
