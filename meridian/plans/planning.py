@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -277,7 +277,9 @@ def peer_scores(snaps: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 HORIZON_DAYS = 90
-FEATURES = ["arr_now", "arr_change_3m", "open_pipeline", "tickets_90d", "seats_now"]
+FEATURES = [
+    "arr_now", "arr_change_3m", "open_pipeline", "open_growth_pipeline_90d", "renewal_arr_90d", "tickets_90d", "seats_now",
+]
 
 
 def account_features(charges: DataFrame, snaps: DataFrame, tickets: DataFrame, at: dt.date) -> DataFrame:
@@ -291,19 +293,33 @@ def account_features(charges: DataFrame, snaps: DataFrame, tickets: DataFrame, a
         F.sum(F.when(F.col("mrr_month") == F.add_months(month, -1), F.col("quantity"))).alias("seats_now"),
     )
     seen = snaps.filter(F.col("snapshot_date") <= F.lit(at))
+    horizon = F.lit(at + dt.timedelta(days=HORIZON_DAYS))
+    growth = F.col("order_type").startswith("3.") & (F.col("close_date") <= horizon)
     pipeline = latest_snapshots(seen).filter(is_open(F.col("stage_name"))).groupBy("account_id").agg(
-        F.sum("net_arr").alias("open_pipeline")
+        F.sum("net_arr").alias("open_pipeline"),
+        F.sum(F.when(growth, F.col("net_arr"))).alias("open_growth_pipeline_90d"),
+    )
+    renewing = (
+        known.filter(
+            (F.col("charge_type") == "Recurring")
+            & (F.col("term_end_date") > F.lit(at))
+            & (F.col("term_end_date") <= horizon)
+        )
+        .groupBy("account_id")
+        .agg((F.sum("mrr") * 12).alias("renewal_arr_90d"))
     )
     recent = tickets.filter(
         (F.to_date("created_at") <= F.lit(at)) & (F.to_date("created_at") > F.lit(at - dt.timedelta(days=HORIZON_DAYS)))
     )
     support = recent.groupBy(F.col("organization_id").alias("account_id")).agg(F.count("*").alias("tickets_90d"))
-    feats = arr.join(pipeline, "account_id", "left").join(support, "account_id", "left")
+    feats = arr.join(pipeline, "account_id", "left").join(support, "account_id", "left").join(renewing, "account_id", "left")
     return feats.select(
         "account_id",
         F.coalesce("arr_now", F.lit(0)).cast("double").alias("arr_now"),
         (F.coalesce("arr_now", F.lit(0)) - F.coalesce("arr_3m_ago", F.lit(0))).cast("double").alias("arr_change_3m"),
         F.coalesce("open_pipeline", F.lit(0)).cast("double").alias("open_pipeline"),
+        F.coalesce("open_growth_pipeline_90d", F.lit(0)).cast("double").alias("open_growth_pipeline_90d"),
+        F.coalesce("renewal_arr_90d", F.lit(0)).cast("double").alias("renewal_arr_90d"),
         F.coalesce("tickets_90d", F.lit(0)).cast("double").alias("tickets_90d"),
         F.coalesce("seats_now", F.lit(0)).cast("double").alias("seats_now"),
     )
@@ -320,29 +336,35 @@ def expansion_labels(charges: DataFrame, at: dt.date) -> DataFrame:
     return per.select("account_id", (F.coalesce("a1", F.lit(0)) > F.coalesce("a0", F.lit(0))).cast("double").alias("label"))
 
 
-def propensity(charges: DataFrame, snaps: DataFrame, tickets: DataFrame, train_at: dt.date, score_at: dt.date) -> DataFrame:
-    """Logistic regression trained on features at ``train_at`` (labels 90 days later), scored at ``score_at``."""
+def fit_propensity(train: DataFrame, features: Sequence[str] = FEATURES):
+    """Spark ML pipeline (assemble, scale, logistic regression) fitted on ``train`` (with ``label``)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
-    train = account_features(charges, snaps, tickets, train_at).join(expansion_labels(charges, train_at), "account_id")
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+            VectorAssembler(inputCols=list(features), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(account_features(charges, snaps, tickets, score_at))
-    return scored.select(
-        "account_id",
-        *FEATURES,
-        F.round(vector_to_array("probability")[1], 6).alias("expansion_probability"),
-        F.lit(score_at).alias("scored_at"),
-    )
+    return pipeline.fit(train)
+
+
+def score(model, rows: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+
+    scored = model.transform(rows)
+    return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], 6).alias("expansion_probability"))
+
+
+def propensity(charges: DataFrame, snaps: DataFrame, tickets: DataFrame, train_at: dt.date, score_at: dt.date) -> DataFrame:
+    """Logistic regression trained on features at ``train_at`` (labels 90 days later), scored at ``score_at``."""
+    train = account_features(charges, snaps, tickets, train_at).join(expansion_labels(charges, train_at), "account_id")
+    model = fit_propensity(train)
+    scored = score(model, account_features(charges, snaps, tickets, score_at))
+    return scored.withColumn("scored_at", F.lit(score_at))
 
 
 # ---------------------------------------------------------------------------
