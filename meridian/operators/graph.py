@@ -1,12 +1,11 @@
 """Parent-pointer forests: roots, paths, depths and cycle handling.
 
-Paths are found top-down: roots first, then one join per level that extends
-each parent's path to its children, so every node is produced exactly once
-and the work is proportional to the forest, not to nodes x depth. Nodes that
-the descent never reaches sit on or below a cycle; only those few are walked
-upwards with a visited-path guard. Iterations cut their lineage with a
-reliable ``checkpoint()`` in the session's checkpoint folder, so a lost
-executor recomputes one level, not the whole loop.
+Paths are found by pointer doubling: each round joins every node's walk so
+far with the walk of the node it reaches next, so the number of rounds (and
+Spark jobs) grows with log2 of the depth, not with the depth. Cycles are cut
+just before the first revisit. Rounds cut their lineage every few steps with
+a reliable ``checkpoint()`` in the session's checkpoint folder, so a lost
+executor recomputes a few rounds, not the whole loop.
 """
 
 from __future__ import annotations
@@ -51,9 +50,6 @@ class _Levels:
         self.cached.clear()
 
 
-LEVELS_PER_ACTION = 8
-
-
 def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Root and root-to-node path of every node of a parent-pointer forest.
 
@@ -63,67 +59,52 @@ def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     parent_missing`` where ``parent_missing`` marks a non-null parent that
     is absent.
 
-    Levels are planned ``LEVELS_PER_ACTION`` at a time and materialised
-    together, so a shallow forest costs one or two Spark jobs, and a deep one
-    cuts its lineage every block.
+    Pointer doubling: every node keeps the upward walk it has found so far and
+    the next hop beyond it; each round joins that state with the state of the
+    next hop, doubling every walk, so a forest of depth d takes about
+    log2(d) rounds (one join and one check each) however many nodes it has.
+    Concatenated walks are de-duplicated in order, which cuts a walk just
+    before its first revisit.
     """
     levels_kept = _Levels()
     n = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     ids = n.select(F.col("id").alias("__known"))
-    flagged = levels_kept.keep(
-        n.join(ids, F.col("parent") == F.col("__known"), "left").select(
-            "id",
-            "parent",
-            (F.col("parent").isNotNull() & F.col("__known").isNull()).alias("parent_missing"),
-        )
+    flagged = n.join(ids, F.col("parent") == F.col("__known"), "left").select(
+        "id",
+        (F.col("parent").isNotNull() & F.col("__known").isNull()).alias("parent_missing"),
+        F.when(F.col("__known").isNotNull(), F.col("parent")).alias("next"),
     )
-    linked = flagged.filter(F.col("parent").isNotNull() & ~F.col("parent_missing"))
-
-    frontier = flagged.filter(F.col("parent").isNull() | F.col("parent_missing")).select(
-        "id", F.array("id").alias("path"), "parent_missing"
+    state = levels_kept.keep(
+        flagged.select("id", "parent_missing", F.array("id").alias("up"), "next", F.lit(False).alias("in_cycle"))
     )
-    reached = frontier
     for _ in range(MAX_LEVELS):
-        block = []
-        for _ in range(LEVELS_PER_ACTION):
-            frontier = linked.join(frontier.select(F.col("id").alias("parent"), F.col("path").alias("__pp")), "parent").select(
-                "id", F.concat("__pp", F.array("id")).alias("path"), "parent_missing"
-            )
-            block.append(frontier)
-        for part in block:
-            reached = reached.unionByName(part)
-        reached = levels_kept.keep(reached)
-        frontier = levels_kept.keep(frontier)
-        if frontier.isEmpty():
+        if state.filter(F.col("next").isNotNull()).isEmpty():
             break
-    reached = reached.withColumn("in_cycle", F.lit(False))
-
-    # Nodes on or below a cycle: walk upwards until the next step would revisit.
-    parents = linked.select(F.col("id").alias("cur"), F.col("parent").alias("__next"))
-    walkers = levels_kept.keep(
-        linked.join(reached.select("id"), "id", "left_anti").select(
-            "id", F.col("id").alias("cur"), F.array("id").alias("up"), "parent_missing"
+        hop = state.select(
+            F.col("id").alias("__hop"),
+            F.col("up").alias("__hop_up"),
+            F.col("next").alias("__hop_next"),
+            F.col("in_cycle").alias("__hop_cycle"),
         )
-    )
-    finished = []
-    steps = 0
-    while not walkers.isEmpty() and steps < MAX_LEVELS:
-        steps += 1
-        moved = levels_kept.keep(walkers.join(parents, "cur", "left"))
-        stop = F.col("__next").isNull() | F.array_contains("up", F.col("__next"))
-        finished.append(moved.filter(stop).select("id", "up", "parent_missing"))
-        walkers = moved.filter(~stop).select(
-            "id", F.col("__next").alias("cur"), F.concat("up", F.array("__next")).alias("up"), "parent_missing"
-        )
-    out = reached
-    for part in finished:
-        out = out.unionByName(
-            part.select("id", F.reverse("up").alias("path"), "parent_missing", F.lit(True).alias("in_cycle"))
+        joined = state.join(hop, F.col("next") == F.col("__hop"), "left")
+        walked = F.concat("up", F.coalesce("__hop_up", F.array().cast(state.schema["up"].dataType)))
+        distinct = F.array_distinct(walked)
+        # A walk revisits when the joined walks overlap, or when the next hop's walk already stopped at a revisit.
+        revisit = (F.size(distinct) < F.size(walked)) | F.coalesce(F.col("__hop_cycle"), F.lit(False))
+        active = F.col("next").isNotNull()
+        state = levels_kept.keep(
+            joined.select(
+                "id",
+                "parent_missing",
+                F.when(active, distinct).otherwise(F.col("up")).alias("up"),
+                F.when(active & ~revisit, F.col("__hop_next")).alias("next"),
+                (F.col("in_cycle") | (active & revisit)).alias("in_cycle"),
+            )
         )
-    result = out.select(
+    result = state.select(
         "id",
-        F.get("path", 0).alias("root"),
-        "path",
+        F.element_at("up", -1).alias("root"),
+        F.reverse("up").alias("path"),
         "in_cycle",
         "parent_missing",
     )

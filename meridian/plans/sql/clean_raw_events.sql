@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (derived_tstamp AT TIME ZONE 'UTC' AS derived_tstamp, collector_tstamp AT TIME ZONE 'UTC' AS collector_tstamp) FROM (
 WITH kept AS (
   SELECT * FROM raw_events
   WHERE app_id IS NOT NULL AND app_id <> 'staging-app' AND NOT COALESCE(starts_with(v_tracker, 'test'), false)
@@ -10,3 +12,4 @@ SELECT event_id, app_id, event, derived_tstamp, collector_tstamp,
 FROM single
 WHERE NOT (contexts IS NOT NULL AND NOT json_valid(contexts))
   AND trim(dvce_created_tstamp) <> '' AND TRY_CAST(dvce_created_tstamp AS TIMESTAMP) IS NOT NULL
+)

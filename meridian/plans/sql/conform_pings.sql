@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (recorded_at AT TIME ZONE 'UTC' AS recorded_at) FROM (
 WITH p AS (SELECT *, CASE WHEN json_valid(stats_payload) THEN stats_payload END AS j FROM pings)
 SELECT ping_id, instance_id, version,
   CASE WHEN regexp_full_match(split_part(version, '.', 1), '[0-9]+') THEN TRY_CAST(split_part(version, '.', 1) AS INTEGER) END AS major_version,
@@ -9,3 +11,4 @@ SELECT ping_id, instance_id, version,
   CASE WHEN json_type(j, '$.settings.ldap_enabled') = 'BOOLEAN' THEN json_extract(j, '$.settings.ldap_enabled')::BOOLEAN END AS ldap_enabled,
   recorded_at
 FROM p
+)

@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (valid_from AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to) FROM (
 WITH v AS (
   SELECT namespace_id, parent_id, owner_id, namespace_name, namespace_path, namespace_type, plan_name,
          visibility_level, shared_runners_minutes_limit, created_at, updated_at,
@@ -20,3 +22,4 @@ w AS (
 )
 SELECT snapshot_date, namespace_id, parent_id, plan_name, visibility_level, valid_from, valid_to FROM days
 QUALIFY ROW_NUMBER() OVER (PARTITION BY namespace_id, snapshot_date ORDER BY valid_from DESC, valid_to DESC NULLS FIRST) = 1
+)

@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (derived_tstamp AT TIME ZONE 'UTC' AS derived_tstamp) FROM (
 WITH v AS (
   SELECT namespace_id, parent_id, owner_id, namespace_name, namespace_path, namespace_type, plan_name,
          visibility_level, shared_runners_minutes_limit, created_at, updated_at,
@@ -39,3 +41,4 @@ SELECT ev.event_id, ev.namespace_id, ev.derived_tstamp, ev.context_plan, h.plan_
 FROM ev LEFT JOIN h ON h.namespace_id = ev.namespace_id AND h.valid_from <= ev.derived_tstamp
   AND (h.valid_to IS NULL OR ev.derived_tstamp < h.valid_to)
 WHERE ev.namespace_id IS NOT NULL
+)

@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (first_touch_at AT TIME ZONE 'UTC' AS first_touch_at) FROM (
 WITH people AS (SELECT record_id, lower(trim(email)) AS email_key FROM contacts WHERE email IS NOT NULL),
 t AS (
   SELECT touchpoint_id, record_id, touchpoint_ts, channel,
@@ -24,3 +26,4 @@ latest AS (
 SELECT f.email_key, f.first_touch_at, f.first_channel, COALESCE(o.opportunities, 0) AS opportunities,
   COALESCE(o.won_opportunities, 0) AS won_opportunities, CAST(COALESCE(o.won_net_arr, 0) AS DECIMAL(18,2)) AS won_net_arr
 FROM firsts f LEFT JOIN opps o USING (email_key)
+)

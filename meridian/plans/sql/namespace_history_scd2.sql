@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (created_at AT TIME ZONE 'UTC' AS created_at, updated_at AT TIME ZONE 'UTC' AS updated_at, valid_from AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to) FROM (
 WITH v AS (
   SELECT namespace_id, parent_id, owner_id, namespace_name, namespace_path, namespace_type, plan_name,
          visibility_level, shared_runners_minutes_limit, created_at, updated_at,
@@ -14,3 +16,4 @@ SELECT w.namespace_id, parent_id, owner_id, namespace_name, namespace_path, name
        COALESCE(nxt - INTERVAL 1 MILLISECOND, CASE WHEN k.key_last <> newest.n THEN k.key_last END) AS valid_to,
        COALESCE(nxt - INTERVAL 1 MILLISECOND, CASE WHEN k.key_last <> newest.n THEN k.key_last END) IS NULL AS is_current
 FROM w JOIN k USING (namespace_id), newest
+)

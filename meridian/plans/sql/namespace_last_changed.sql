@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (first_seen_at AT TIME ZONE 'UTC' AS first_seen_at, last_changed_at AT TIME ZONE 'UTC' AS last_changed_at) FROM (
 WITH d AS (
   SELECT * FROM namespace_extracts
   QUALIFY ROW_NUMBER() OVER (PARTITION BY namespace_id, uploaded_at ORDER BY updated_at DESC, plan_name ASC NULLS FIRST) = 1
@@ -15,3 +17,4 @@ SELECT k.namespace_id, k.first_seen_at, k.last_changed_at,
        (SELECT COUNT(*) FROM d WHERE d.namespace_id = k.namespace_id AND d.uploaded_at >= k.last_changed_at)::INT AS extracts_since_change
 FROM k
 WHERE k.namespace_id IN (SELECT namespace_id FROM namespace_extracts WHERE uploaded_at = (SELECT MAX(uploaded_at) FROM namespace_extracts))
+)

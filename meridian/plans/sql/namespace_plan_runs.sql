@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (run_start AT TIME ZONE 'UTC' AS run_start, run_end AT TIME ZONE 'UTC' AS run_end) FROM (
 WITH d AS (
   SELECT * FROM namespace_extracts
   QUALIFY ROW_NUMBER() OVER (PARTITION BY namespace_id, uploaded_at ORDER BY updated_at DESC, plan_name ASC NULLS FIRST) = 1
@@ -13,3 +15,4 @@ WITH d AS (
 SELECT namespace_id, plan_name, run_start,
        LEAD(run_start) OVER (PARTITION BY namespace_id ORDER BY run) AS run_end, extracts
 FROM g
+)

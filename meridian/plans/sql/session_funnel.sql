@@ -1,3 +1,5 @@
+-- Timestamps are returned as UTC wall-clock values without a zone.
+SELECT * REPLACE (step_pricing_at AT TIME ZONE 'UTC' AS step_pricing_at, step_plan_at AT TIME ZONE 'UTC' AS step_plan_at, step_checkout_at AT TIME ZONE 'UTC' AS step_checkout_at, step_form_at AT TIME ZONE 'UTC' AS step_form_at) FROM (
 WITH kept AS (
   SELECT * FROM raw_events
   WHERE app_id IS NOT NULL AND app_id <> 'staging-app' AND NOT COALESCE(starts_with(v_tracker, 'test'), false)
@@ -17,3 +19,4 @@ SELECT *, (step_pricing_at IS NOT NULL)::INT + (step_plan_at IS NOT NULL)::INT
         + (step_checkout_at IS NOT NULL)::INT + (step_form_at IS NOT NULL)::INT AS steps_reached
 FROM s
 WHERE step_pricing_at IS NOT NULL OR step_plan_at IS NOT NULL OR step_checkout_at IS NOT NULL OR step_form_at IS NOT NULL
+)
