@@ -507,57 +507,70 @@ def _clean_with_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep valid production tracker events, drop every copy of a repeated id, quarantine bad rows; write both by month."""
     use_utc(spark)
     return write_clean_events(spark, Tables(spark, data_dir).raw_events, run_folder(spark, "clean_raw_events"))
 
 
 def event_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page view, namespace, project, plan, environment, user and experiment fields from each clean event's contexts."""
     return _clean_with_contexts(spark, data_dir).select(*CONTEXT_COLUMNS)
 
 
 def page_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per page URL: host, cleaned path, path groups and UTM parameters."""
     use_utc(spark)
     return page_dimension_rows(Tables(spark, data_dir).raw_events)
 
 
 def tag_pages_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page URL with every category whose substring it contains, else 'unclassified'."""
     return tag_urls(Tables(spark, data_dir).raw_events)
 
 
 def page_views_and_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean page views (first event per view) rolled up to one row per session."""
     return sessions_from_page_views(_clean_with_contexts(spark, data_dir))
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First time each session reached each purchase-funnel step; order not enforced."""
     use_utc(spark)
     return session_funnel_rows(clean_events(Tables(spark, data_dir).raw_events))
 
 
 def structured_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly structured events, distinct cookies and sessions by category and action."""
     use_utc(spark)
     return structured_counts(clean_events(Tables(spark, data_dir).raw_events))
 
 
 def experiment_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed and converted cookies per experiment and variant."""
     return experiment_results(_clean_with_contexts(spark, data_dir))
 
 
 def namespace_share_of_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each namespace's monthly share and rank of tracked events, with the previous month's count."""
     return namespace_shares(_clean_with_contexts(spark, data_dir))
 
 
 def adoption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each namespace's monthly share of activity by product area and its dominant area."""
     return adoption_rows(_clean_with_contexts(spark, data_dir))
 
 
 def active_users_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users and namespaces in each month's last 28 days, by plan."""
     return monthly_active_users(_clean_with_contexts(spark, data_dir))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily and trailing 28-day distinct users for every day of the span."""
     return rolling_active_rows(_clean_with_contexts(spark, data_dir))
 
 
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate trailing 28-day distinct cookies per app and day from merged daily sketches."""
     use_utc(spark)
     return approx_rolling_cookies(Tables(spark, data_dir).raw_events)

@@ -127,16 +127,19 @@ def weights_long(touchpoints: DataFrame) -> DataFrame:
 
 
 def classify_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery, product tier and ARR band of each charge by ordered first-match rules."""
     use_utc(spark)
     return classify(Tables(spark, data_dir).charges)
 
 
 def account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account dimension with hashed surrogate keys, cleaned segments and a 'Missing' member."""
     use_utc(spark)
     return account_dim(Tables(spark, data_dir).accounts)
 
 
 def touch_weights_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Touchpoint attribution weights unpivoted to one row per model."""
     use_utc(spark)
     return weights_long(Tables(spark, data_dir).touchpoints)
 

@@ -211,20 +211,24 @@ def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def namespace_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 namespace history from repeated full extracts."""
     return namespace_versions(_extracts(spark, data_dir))
 
 
 def namespace_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Namespace history built by merging each extract into a stored table by changed columns."""
     extracts = _extracts(spark, data_dir)
     table = VersionedTable(spark, run_folder(spark, "namespace_history"))
     return apply_extracts(spark, extracts, table)
 
 
 def latest_namespace_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows of the newest namespace extract."""
     return latest_extract(_extracts(spark, data_dir), "uploaded_at")
 
 
 def daily_namespace_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row per namespace and day: the last version seen that day."""
     days = expand_daily(namespace_versions(_extracts(spark, data_dir)), "namespace_id", to_date_literal(as_of))
     return days.select(
         "snapshot_date", "namespace_id", "parent_id", "plan_name", "visibility_level", "valid_from", "valid_to"
@@ -232,22 +236,27 @@ def daily_namespace_snapshot(spark: SparkSession, data_dir: str, as_of: str = DE
 
 
 def namespace_plan_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive extracts with the same plan per namespace."""
     return plan_runs(_extracts(spark, data_dir))
 
 
 def namespace_last_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each current namespace's tracked attributes last changed."""
     return namespaces_last_changed(_extracts(spark, data_dir))
 
 
 def namespace_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root, path and depth of every namespace in the newest extract, with cycle and missing-parent flags."""
     return namespace_paths(_extracts(spark, data_dir))
 
 
 def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each namespace that started a trial moved to a paid plan, and when."""
     return trial_conversions(_extracts(spark, data_dir))
 
 
 def events_with_plan_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product event with the namespace's plan valid at the event time."""
     use_utc(spark)
     t = Tables(spark, data_dir)
     events = clickstream.with_contexts(clickstream.clean_events(t.raw_events))

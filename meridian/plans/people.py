@@ -173,27 +173,33 @@ def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymise_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts with salted hashes of personal columns; the originals go to a restricted table."""
     public, restricted = pseudonymise(_contacts(spark, data_dir))
     restricted.write.mode("overwrite").parquet(run_folder(spark, "contacts_restricted"))
     return public
 
 
 def mask_contacts(spark: SparkSession, data_dir: str, role: str = "analyst") -> DataFrame:
+    """Contacts with personal columns masked by type for readers without an allowed role."""
     return mask(_contacts(spark, data_dir), role)
 
 
 def golden_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One golden record per person, each field from the highest-priority source that has it."""
     return golden_records(_contacts(spark, data_dir))
 
 
 def classify_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email domain of each contact classified as personal, business or missing, with junk flags."""
     return email_domains(_contacts(spark, data_dir))
 
 
 def checksum_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsigned CRC-32 of each contact's key fields, for change detection."""
     return row_checksums(_contacts(spark, data_dir))
 
 
 def resolve_crm_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-character CRM ids extended to 18 characters and typed by prefix."""
     t = Tables(spark, data_dir)
     return crm_ids(t.touchpoints, t.accounts)

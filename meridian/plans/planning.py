@@ -372,17 +372,20 @@ def propensity(charges: DataFrame, snaps: DataFrame, tickets: DataFrame, train_a
 # ---------------------------------------------------------------------------
 
 def account_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewable ARR, bookings and pipeline per ultimate parent and fiscal year."""
     use_utc(spark)
     t = Tables(spark, data_dir)
     return account_years(t.accounts, t.charges, t.deal_snapshots)
 
 
 def fit_coverage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-segment quartic fit of pipeline coverage against days into the quarter."""
     use_utc(spark)
     return coverage_curves(Tables(spark, data_dir).deal_snapshots)
 
 
 def peer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's sales metrics against peer percentiles after dropping the lowest decile."""
     use_utc(spark)
     return peer_scores(Tables(spark, data_dir).deal_snapshots)
 
@@ -390,6 +393,7 @@ def peer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def propensity_to_expand(
     spark: SparkSession, data_dir: str, train_at: str = "2023-08-01", score_at: str = "2024-02-01"
 ) -> DataFrame:
+    """Probability that each account grows ARR in the next 90 days, from point-in-time features."""
     use_utc(spark)
     t = Tables(spark, data_dir)
     return propensity(

@@ -191,22 +191,26 @@ def scorecard(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the declared data tests on accounts, charges and tickets."""
     use_utc(spark)
     t = Tables(spark, data_dir)
     return run_rules({"accounts": t.accounts, "charges": t.charges, "tickets": t.tickets}, DEFAULT_RULES)
 
 
 def check_volume(spark: SparkSession, data_dir: str, min_rows: int = 1000, n: float = 3.0) -> DataFrame:
+    """Weekdays under the minimum row count and months above mean plus n standard deviations."""
     use_utc(spark)
     return volume_failures(read_table(spark, data_dir, "raw_events"), "collector_tstamp", min_rows, n)
 
 
 def check_source_freshness(spark: SparkSession, data_dir: str, as_of: str = "2024-02-01T00:00:00") -> DataFrame:
+    """Missing columns, newest load and freshness status of each source table."""
     use_utc(spark)
     return freshness(spark, data_dir, dt.datetime.fromisoformat(as_of))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass percentage of each data-quality rule against its threshold."""
     use_utc(spark)
     t = Tables(spark, data_dir)
     return scorecard(t.accounts, t.contacts)

@@ -409,32 +409,38 @@ def monthly_recurring_revenue(spark: SparkSession, data_dir: str, as_of: str = D
 
 
 def arr_mart(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """ARR by month, account, subscription and product, with cohort month and age."""
     use_utc(spark)
     return _mart(Tables(spark, data_dir), as_of)
 
 
 def arr_movement(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Month-over-month ARR change per ultimate parent, classified New, Expansion, Contraction, Churn or No Impact."""
     use_utc(spark)
     t = Tables(spark, data_dir)
     return movement_from_parent_arr(revenue_by_parent(expand_monthly_revenue(t.charges, as_of), t.accounts))
 
 
 def arr_bridge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each subscription's month-over-month ARR change split into seat, price and tier effects."""
     use_utc(spark)
     return build_arr_bridge(Tables(spark, data_dir).charges, as_of)
 
 
 def net_gross_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Twelve-month net and gross ARR retention per ultimate parent and month."""
     use_utc(spark)
     return build_retention(_mart(Tables(spark, data_dir), as_of))
 
 
 def account_arr_segments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Ultimate parents ranked by their latest month's ARR, with ARR and rank bands."""
     use_utc(spark)
     return build_account_segments(_mart(Tables(spark, data_dir), as_of), as_of)
 
 
 def revenue_build_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Nightly build: revenue fact, ARR mart and ARR movement written, tested and published together; returns movement totals."""
     use_utc(spark)
     t = Tables(spark, data_dir)
     root = run_folder(spark, "revenue_build")

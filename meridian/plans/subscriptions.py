@@ -360,39 +360,48 @@ def _charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renewal_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscription's original ancestor, depth and cohort month along renewal links."""
     return renewal_tree(_charges(spark, data_dir))
 
 
 def resolve_account_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's surviving account along merge pointers."""
     use_utc(spark)
     return account_survivors(Tables(spark, data_dir).accounts)
 
 
 def subscription_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per subscription term from its valid versions, with the renewal term's MRR."""
     return terms(_charges(spark, data_dir))
 
 
 def charge_deltas(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per charge segment: change in MRR and seats, reversal when the last segment ends, spread true-ups."""
     return charge_segment_deltas(_charges(spark, data_dir), to_date_literal(as_of))
 
 
 def retention_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscription's year-over-year change labelled with its type and cause."""
     return retention_labels(_charges(spark, data_dir))
 
 
 def available_to_renew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARR up for renewal per fiscal year, with interim rows for multi-year terms."""
     return renewals_due(_charges(spark, data_dir))
 
 
 def discount_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARR per seat and the paid share of list ARR per subscription."""
     return discounts(_charges(spark, data_dir), Tables(spark, data_dir).ledger_lines)
 
 
 def match_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices matched to won deals by amount, falling back to the nearest earlier close."""
     t = Tables(spark, data_dir)
     use_utc(spark)
     return booking_matches(t.ledger_lines, t.deal_snapshots)
 
 
 def frozen_month_end_arr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ARR as known on the 8th day after month end against the current view."""
     return frozen_arr(_charges(spark, data_dir))

@@ -148,20 +148,25 @@ def _tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_priority_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's priority intervals rebuilt from its change log."""
     return priority_intervals(_tickets(spark, data_dir))
 
 
 def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each replied ticket met the first-reply target for the priority in force at reply."""
     return sla_rows(_tickets(spark, data_dir))
 
 
 def nps_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net promoter score and satisfaction share by ticket form."""
     return nps_rows(_tickets(spark, data_dir))
 
 
 def reply_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact first-reply percentiles, mean and deviation by priority and form."""
     return reply_percentiles(_tickets(spark, data_dir))
 
 
 def ticket_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and month: ticket count, sorted tags, tag counts and ticket ids."""
     return tag_sets(_tickets(spark, data_dir))

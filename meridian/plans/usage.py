@@ -275,36 +275,44 @@ def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed usage report fields: version parts, counters (negatives to null) and settings."""
     return conformed_pings(_pings(spark, data_dir))
 
 
 def flatten_ping_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per leaf metric of each usage report payload; invalid payloads are reported apart."""
     rows, invalid = flatten_payloads(_pings(spark, data_dir))
     invalid.write.mode("overwrite").parquet(run_folder(spark, "invalid_ping_payloads"))
     return rows
 
 
 def ping_metric_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counter usage per installation from each month's last report."""
     return monthly_counters(flatten_payloads(_pings(spark, data_dir))[0])
 
 
 def ping_metric_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counter usage per installation, one column per counter."""
     return wide_counters(monthly_counters(flatten_payloads(_pings(spark, data_dir))[0]))
 
 
 def smooth_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter increases spread evenly over the days between reports, scaled to calendar months."""
     return smoothed_counters(flatten_payloads(_pings(spark, data_dir))[0])
 
 
 def estimate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counter usage scaled up from the share of licensed seats that reported."""
     pings = _pings(spark, data_dir)
     monthly = monthly_counters(flatten_payloads(pings)[0])
     return usage_estimates(monthly, pings, Tables(spark, data_dir).charges)
 
 
 def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every licensed self-managed subscription and week, whether a usage report arrived."""
     return weekly_coverage(_pings(spark, data_dir), Tables(spark, data_dir).charges)
 
 
 def seat_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest active against licensed seats per subscription and month."""
     return seat_use(_pings(spark, data_dir))

@@ -272,6 +272,7 @@ def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headcount_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly start, end and average headcount, hires and separations by department."""
     hc = headcount(_staff(spark, data_dir))
     return hc.select(
         "department", "month", "start_headcount", "end_headcount", "average_headcount", "hires", "separations"
@@ -279,20 +280,25 @@ def headcount_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month rolling retention per department."""
     return rolling_retention(headcount(_staff(spark, data_dir)))
 
 
 def promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay change at each promotion against the previous pay in the same currency."""
     return promotion_rows(_staff(spark, data_dir))
 
 
 def ramp_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily Ramping or Active status of each sales representative."""
     return ramp_days(_staff(spark, data_dir))
 
 
 def suppress_small_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department headcount by country with small groups relabelled and small measures blanked."""
     return suppressed_headcount(_staff(spark, data_dir))
 
 
 def manager_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting chain, layer and direct and total reports of each current employee."""
     return management_chain(_staff(spark, data_dir))
