@@ -29,8 +29,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from meridian.functions.events import context_entries, context_entry
 from meridian.plans.clickstream import rolling_distinct
 from meridian.session import run_folder
+from meridian.sources.incremental import upsert
 from meridian.sources.tables import SCHEMAS
-from meridian.sources.versioned import HadoopFS
+from meridian.sources.versioned import HadoopFS, VersionedTable
 
 # The keyed-state function runs in Python workers; ship this module's code with
 # it so workers need not have the package installed.
@@ -280,3 +281,39 @@ def stream_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sessions(spark, data_dir, run_folder(spark, "stream_sessions"), RAW_EVENTS_FILE)
+
+
+# ---------------------------------------------------------------------------
+# Keyed upserts from a stream
+# ---------------------------------------------------------------------------
+
+def run_stream_upsert(
+    spark: SparkSession,
+    stream: DataFrame,
+    table: VersionedTable,
+    key: str,
+    order_col: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Apply a stream of changed rows to a versioned table: latest row per key wins.
+
+    Each micro-batch is merged with the published version (anti-join on the
+    key, then union) and written as a new version; the batch id is published
+    with it, so replaying a batch after a failure is skipped rather than
+    applied twice, and a late overlap of already-applied rows changes nothing.
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        done = table.cursor()
+        if done is not None and int(done) >= batch_id:
+            return
+        current = table.read()
+        if current is None:
+            latest = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+            merged = batch.withColumn("__rn", F.row_number().over(latest)).filter("__rn = 1").drop("__rn")
+        else:
+            merged = upsert(current, batch.select(*current.columns), key, order_col)
+        version = table.write(merged)
+        table.publish(version, cursor=str(batch_id))
+
+    _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
+    return table.read()

@@ -103,3 +103,31 @@ def test_sessions_chain_across_hours_and_midnights(spark):
     )
     got = sorted((r.session_start, r.events) for r in streams.sessions_by_gap(events).collect())
     assert got == [(times[0], 4), (times[4], 2), (times[6], len(times) - 6)]
+
+
+def test_stream_upsert_equals_latest_row_per_key(spark, tiny, tmp_path):
+    from meridian.sources.tables import SCHEMAS
+    from meridian.sources.versioned import VersionedTable
+
+    source = str(tmp_path / "changes")
+    accounts = Tables(spark, tiny).accounts
+    # Deliver the accounts twice, the second copy as newer versions of the same keys.
+    accounts.write.parquet(f"{source}/a")
+    accounts.withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY")).withColumn(
+        "account_name", F.upper("account_name")
+    ).write.parquet(f"{source}/b")
+    stream = spark.readStream.schema(SCHEMAS["accounts"]).option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    out = streams.run_stream_upsert(spark, stream, table, "account_id", "updated_at", str(tmp_path / "cp"))
+    want = accounts.withColumn("account_name", F.upper("account_name")).withColumn(
+        "updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY")
+    )
+    assert rows(out) == rows(want.select(*out.columns))
+
+
+def test_all_matches_gives_empty_arrays(spark):
+    from meridian.functions.text import all_matches
+
+    df = spark.createDataFrame([("see https://a.example/x and https://b.example/y",), ("none",), (None,)], "t string")
+    got = [r.m for r in df.select(all_matches("t", r"https://[^ ]+").alias("m")).collect()]
+    assert got == [["https://a.example/x", "https://b.example/y"], [], []]
