@@ -6,8 +6,9 @@
   page view expires once the watermark passes that lookback.
 * daily activity and sessions: each micro-batch is de-duplicated against the
   event ids already stored, appended to a stored event table (idempotent per
-  batch id), and the affected results are rebuilt from stored rows, so late
-  rows count however late they are.
+  batch id), and only the affected results (days within the trailing window
+  of a touched day, or the touched cookies' sessions) are rebuilt from stored
+  rows, so late rows count however late they are.
 
 Every query keeps its progress in a checkpoint folder; rerunning after a stop
 resumes from the last committed batch.
@@ -168,16 +169,46 @@ def daily_activity(events: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
-def run_event_activity(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet") -> DataFrame:
+def run_event_activity(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet", days: int = 28) -> DataFrame:
+    """Daily events, cookies and trailing cookies per app, updated per micro-batch.
+
+    Each batch touches some (app, day) pairs; only days from the earliest
+    touched day to the latest plus ``days - 1`` (per app) can change, so those
+    are recomputed from the stored events of the same range extended
+    ``days - 1`` back, and replace their rows in a new result version.
+    """
     store = f"{root}/events"
+    fs = HadoopFS(spark)
     stream = event_stream(spark, source, pattern).filter(F.col("app_id").isNotNull())
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store_new_events(spark, batch, batch_id, store)
-        daily_activity(stored_events(spark, store)).write.mode("overwrite").parquet(f"{root}/activity")
+        fresh = store_new_events(spark, batch, batch_id, store)
+        bounds = fresh.groupBy("app_id").agg(
+            F.min(F.to_date("derived_tstamp")).alias("__lo"),
+            F.date_add(F.max(F.to_date("derived_tstamp")), days - 1).alias("__hi"),
+        )
+        day = F.to_date("derived_tstamp")
+        window_rows = stored_events(spark, store).join(bounds, "app_id").filter(
+            (day >= F.date_sub("__lo", days - 1)) & (day <= F.col("__hi"))
+        )
+        rebuilt = (
+            daily_activity(window_rows.drop("__lo", "__hi"), days)
+            .join(bounds, "app_id")
+            .filter(F.col("activity_date").between(F.col("__lo"), F.col("__hi")))
+            .drop("__lo", "__hi")
+        )
+        versions = [n for n in fs.list_names(f"{root}/activity") if n.startswith("v") and n != f"v{batch_id:09d}"]
+        if versions:
+            previous = spark.read.parquet(f"{root}/activity/{versions[-1]}")
+            kept = previous.join(bounds, "app_id", "left").filter(
+                F.col("__lo").isNull() | ~F.col("activity_date").between(F.col("__lo"), F.col("__hi"))
+            ).drop("__lo", "__hi")
+            rebuilt = kept.unionByName(rebuilt)
+        rebuilt.write.mode("overwrite").parquet(f"{root}/activity/v{batch_id:09d}")
 
     _run(stream.writeStream.foreachBatch(each_batch), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/activity")
+    versions = [n for n in fs.list_names(f"{root}/activity") if n.startswith("v")]
+    return spark.read.parquet(f"{root}/activity/{versions[-1]}")
 
 
 def _close_runs(df: DataFrame, keys: list[str], gap_us: int) -> DataFrame:
