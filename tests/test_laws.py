@@ -165,3 +165,17 @@ def test_sla_weekend_allowance(spark):
     )
     got = {r.ticket_id: (r.priority_at_reply, r.target_minutes, r.sla_met) for r in support.sla_rows(t).collect()}
     assert got == {1: ("high", 240 + 2880, True), 2: ("high", 240, False), 3: ("urgent", 30, False)}
+
+
+def test_memo_key_values_parse_lines(spark):
+    from meridian.plans.finance import memo_columns, memo_pairs
+
+    # Made-up memo text with two key lines, a blank value and free text.
+    lines = spark.createDataFrame(
+        [(1, "Invoice ref: INV-9\nPO Number : 4471\nfree text without a colon"), (2, "Owner:\nno pairs here"), (3, None)],
+        "line_id long, memo string",
+    )
+    pairs = sorted((r.line_id, r.memo_key, r.memo_value) for r in memo_pairs(lines).collect())
+    assert pairs == [(1, "invoice ref", "INV-9"), (1, "po number", "4471"), (2, "owner", None)]
+    wide = {r.line_id: r for r in memo_columns(memo_pairs(lines), ["invoice ref", "po number"]).collect()}
+    assert wide[1]["po number"] == "4471"
