@@ -150,6 +150,16 @@ def plan_at_event_time(events: DataFrame, versions: DataFrame) -> DataFrame:
 MERGE_COLUMNS = ["namespace_id", *CHECK_COLUMNS, "valid_from", "valid_to"]
 
 
+def merge_dedupe_order() -> list:
+    """Which copy of a namespace an extract keeps: greatest updated_at, then greatest name;
+    remaining ties (copies differing in other columns) go to the smallest values, nulls first."""
+    return [
+        F.col("updated_at").desc(),
+        F.col("namespace_name").desc(),
+        *[F.col(c).asc_nulls_first() for c in ("plan_name", "parent_id", "visibility_level", "owner_id")],
+    ]
+
+
 def check_history(history: DataFrame) -> None:
     """At most one open row per namespace and no overlapping intervals."""
     w = Window.partitionBy("namespace_id").orderBy("valid_from")
@@ -173,9 +183,9 @@ def apply_extracts(spark: SparkSession, extracts: DataFrame, table: VersionedTab
     so a stopped run resumes after the last published extract and replaying
     an applied extract is a no-op.
     """
-    deduped = dedupe_per_extract(
-        extracts, "namespace_id", "uploaded_at", [F.col("updated_at").desc(), F.col("namespace_name").desc()]
-    ).select("namespace_id", *CHECK_COLUMNS, "uploaded_at")
+    deduped = dedupe_per_extract(extracts, "namespace_id", "uploaded_at", merge_dedupe_order()).select(
+        "namespace_id", *CHECK_COLUMNS, "uploaded_at"
+    )
     cursor = table.cursor()
     pending = deduped.select("uploaded_at").distinct()
     if cursor is not None:

@@ -139,9 +139,7 @@ def test_snapshot_merge_matches_one_pass_history_and_replays_cleanly(spark, smal
     extracts = Tables(spark, small).namespace_extracts
     table = VersionedTable(spark, str(tmp_path / "hist"))
     merged = namespaces.apply_extracts(spark, extracts, table)
-    deduped = namespaces.dedupe_per_extract(
-        extracts, "namespace_id", "uploaded_at", [F.col("updated_at").desc(), F.col("namespace_name").desc()]
-    )
+    deduped = namespaces.dedupe_per_extract(extracts, "namespace_id", "uploaded_at", namespaces.merge_dedupe_order())
     batch = snapshot_history_batch(deduped, "namespace_id", "uploaded_at", namespaces.CHECK_COLUMNS)
     assert rows(merged) == rows(batch.select(*namespaces.MERGE_COLUMNS))
     again = namespaces.apply_extracts(spark, extracts, table)
