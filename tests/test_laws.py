@@ -177,3 +177,15 @@ def test_memo_key_values_parse_lines(spark):
     assert pairs == [(1, "invoice ref", "INV-9"), (1, "po number", "4471"), (2, "owner", None)]
     wide = {r.line_id: r for r in memo_columns(memo_pairs(lines), ["invoice ref", "po number"]).collect()}
     assert wide[1]["po number"] == "4471"
+
+
+def test_checksums_equal_python_crc32(spark, odd):
+    import zlib
+
+    from meridian.plans import people
+
+    contacts = Tables(spark, odd).contacts
+    got = {r.record_id: r.checksum for r in people.checksum_rows(spark, odd).collect()}
+    for r in contacts.collect():
+        text = "|".join("" if v is None else v for v in (r.email, r.first_name, r.last_name, r.country))
+        assert got[r.record_id] == zlib.crc32(text.encode("utf-8"))
