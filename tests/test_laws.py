@@ -189,3 +189,31 @@ def test_checksums_equal_python_crc32(spark, odd):
     for r in contacts.collect():
         text = "|".join("" if v is None else v for v in (r.email, r.first_name, r.last_name, r.country))
         assert got[r.record_id] == zlib.crc32(text.encode("utf-8"))
+
+
+def test_flattened_payloads_equal_python_walk(spark, odd):
+    import json
+
+    from meridian.plans import usage
+
+    def leaves(doc, prefix="", depth=1):
+        for k, v in doc.items():
+            path = f"{prefix}.{k}" if prefix else k
+            if isinstance(v, dict):
+                if depth < usage.MAX_DEPTH:
+                    yield from leaves(v, path, depth + 1)
+            else:
+                is_int = isinstance(v, int) and not isinstance(v, bool)
+                yield path, (0 if v == -1 else v) if is_int else None, is_int and v == -1
+
+    want = set()
+    for r in Tables(spark, odd).pings.select("ping_id", "stats_payload").collect():
+        try:
+            doc = json.loads(r.stats_payload)
+        except (TypeError, ValueError):
+            continue
+        if isinstance(doc, dict):
+            want |= {(r.ping_id, p, v, t) for p, v, t in leaves(doc)}
+    flat, _invalid = usage.flatten_payloads(Tables(spark, odd).pings)
+    got = {(r.ping_id, r.metric_path, r.metric_value, r.is_timed_out) for r in flat.collect()}
+    assert got == want
