@@ -29,7 +29,7 @@ from xxhash import xxh3_64_intdigest
 from meridian.llm.shared import read_table, small_batches
 
 #: Texts are encoded together up to this many bytes.
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 2_000_000
 #: No piece spans two of these parts, so each part has a lattice of its own.
 _PARTS = re.compile(rb" *[^ \n]+| +|\n")
 #: Ends every part; this byte occurs in no UTF-8 text.
@@ -64,6 +64,8 @@ class Vocabulary:
         self.byte_pieces = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         for b, i in enumerate(self.byte_pieces):
             self.texts[i] = bytes([b])
+        self.sizes = np.array([len(text) for text in self.texts])
+        self.offsets, self.letters = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(self.texts), np.uint8)
         self.piece_at = np.array(piece_at)
         inner = [node for node, own in enumerate(children) if own]
         self.row = np.zeros(len(children), np.int32)
@@ -72,9 +74,11 @@ class Vocabulary:
         for node in inner:
             self.next[self.row[node], list(children[node])] = list(children[node].values())
 
-    def decode(self, ids: Sequence[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation, without the space that encoding puts in front."""
-        return b"".join(map(self.texts.__getitem__, ids))[1:].decode()
+        sizes = self.sizes[ids]
+        shift = self.offsets[ids] - np.cumsum(sizes) + sizes
+        return self.letters[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()[1:].decode()
 
 
 class Lattices:
@@ -89,22 +93,23 @@ class Lattices:
         self.begin = np.concatenate([[0], stops[:-1] + 1])
         start, end, piece = self._pieces(data, vocabulary)
         left = np.repeat(stops, stops - self.begin + 1) - np.arange(len(data))
-        order = np.lexsort((start, left[start]))
-        start, end, piece = start[order], end[order], piece[order]
-        share = vocabulary.shares[piece]
-        after = np.zeros(len(data))
+        order = np.argsort(start * (1 << 20) + end - start)
+        self.start, self.end, self.piece = start[order], end[order], piece[order]
+        share = vocabulary.shares[self.piece]
+        left = left[self.start]
+        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
+        start, end, sorted_share, left = self.start[order], self.end[order], share[order], left[order]
         new = np.flatnonzero(np.diff(start, prepend=-1))
-        levels = np.searchsorted(left[start[new]], np.arange(1, left.max() + 2))
+        levels = np.append(np.flatnonzero(np.diff(left[new], prepend=-1)), len(new))
         bounds = np.append(new, len(start))
+        after = np.zeros(len(data))
         for a, b in zip(levels[:-1], levels[1:], strict=True):
             ways = slice(bounds[a], bounds[b])
-            after[start[new[a:b]]] = np.logaddexp.reduceat(share[ways] + after[end[ways]], new[a:b] - bounds[a])
-        order = np.argsort(start, kind="stable")
-        self.start, self.end, self.piece = start[order], end[order], piece[order]
-        self.log = np.minimum(share[order] + after[self.end] - after[self.start], 0.0)
+            after[start[new[a:b]]] = np.logaddexp.reduceat(sorted_share[ways] + after[end[ways]], new[a:b] - bounds[a])
+        self.log = np.minimum(share + after[self.end] - after[self.start], 0.0)
         self.first = np.searchsorted(self.start, np.arange(len(data) + 1))
-        self.running = np.cumsum(np.exp(self.log))
-        self.before = np.concatenate([[0.0], self.running])[self.first]
+        self.ahead = np.concatenate([[0.0], np.cumsum(np.exp(self.log))])
+        self.before = self.ahead[self.first]
         single = np.diff(self.first)[self.start] == 1
         with np.errstate(divide="ignore"):
             self.others = np.where(single, -np.inf, np.log(-np.expm1(self.log)))
@@ -133,15 +138,23 @@ class Lattices:
         found.append((rest, rest + 1, vocabulary.byte_pieces[data[rest]]))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
-    def walk(self, places: np.ndarray, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """From each place to the end of its part: the ways taken, in order, and how many each took."""
+    def walk(self, places: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each place to the end of its part: the ways taken, in order, and how many each took.
+
+        A place's random numbers depend on its seed alone. The last, longest piece is tried first, since
+        it mostly is the likeliest.
+        """
         counts, rounds = np.zeros(len(places), np.int64), []
         going = np.flatnonzero(~self.stop[places])
         places = places[going]
         while len(going):
-            low, high = self.before[places], self.before[places + 1]
-            way = np.searchsorted(self.running, low + draw.random(len(places)) * (high - low), "right")
-            way = np.clip(way, self.first[places], self.first[places + 1] - 1)
+            low = self.before[places]
+            target = low + _uniform(seeds[going], len(rounds)) * (self.before[places + 1] - low)
+            way = self.first[places + 1] - 1
+            late = np.flatnonzero(self.ahead[way] > target)
+            while len(late):
+                way[late] -= 1
+                late = late[(self.ahead[way[late]] > target[late]) & (way[late] > self.first[places[late]])]
             rounds.append((going, way))
             counts[going] += 1
             places = self.end[way]
@@ -153,6 +166,14 @@ class Lattices:
         return ways, counts
 
 
+def _uniform(seeds: np.ndarray, turn: int) -> np.ndarray:
+    """Numbers from 0 up to 1 by hashing each seed with the number of the turn."""
+    x = seeds + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+
+
 class Segmentation(NamedTuple):
     """Piece ids, their log probability, and the log chance that the sample holds this segmentation."""
 
@@ -176,7 +197,7 @@ class _Search:
         shares = before[at:] + lattices.others[ways[at:]]
         if taken:
             left = self._left(ways[at], (*taken, ways[at]), lattices)
-            shares[0] = before[at] + np.log(left[1].sum()) if len(left[0]) else -np.inf
+            shares[0] = before[at] + np.log(left[1].sum()) if left[0] else -np.inf
         highest = shares - np.log(np.exp(shares - self.best) + self.draw.exponential(size=len(shares)))
         wanted = samples - len(self.found) + 1
         top = np.argpartition(-highest, wanted - 1)[:wanted] if wanted < len(highest) else np.arange(len(highest))
@@ -185,9 +206,9 @@ class _Search:
             heappush(self.groups, (-highest[i], len(self.found), at + i, gone, ways))
 
     @staticmethod
-    def _left(way: int, taken: tuple[int, ...], lattices: Lattices) -> tuple[np.ndarray, np.ndarray]:
+    def _left(way: int, taken: tuple[int, ...], lattices: Lattices) -> tuple[list[int], np.ndarray]:
         place = lattices.start[way]
-        ways = np.setdiff1d(np.arange(lattices.first[place], lattices.first[place + 1]), taken)
+        ways = [w for w in range(lattices.first[place], lattices.first[place + 1]) if w not in taken]
         return ways, np.exp(lattices.log[ways])
 
     def open(self, lattices: Lattices) -> tuple[np.ndarray, int, tuple[int, ...]]:
@@ -227,8 +248,15 @@ class Sampler:
 
     @staticmethod
     def _finish(lattices: Lattices, searches: list[_Search], places: list[np.ndarray]) -> list[np.ndarray]:
-        """Walk on from the given places of every text, each with its own random numbers."""
-        return [lattices.walk(own, search.draw)[0] for search, own in zip(searches, places, strict=True)]
+        """Walk on from the given places of every text."""
+        if not searches:
+            return []
+        sizes = [len(own) for own in places]
+        slots = np.concatenate([np.arange(n, dtype=np.uint64) for n in sizes]) * np.uint64(0xD1342543DE82EF95)
+        seeds = np.array([int(search.draw.integers(1 << 63)) for search in searches], np.uint64)
+        ways, counts = lattices.walk(np.concatenate(places), slots + np.repeat(seeds, sizes))
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(sizes)]
+        return np.split(ways, ends[:-1])
 
     @staticmethod
     def _result(search: _Search) -> list[Segmentation]:
@@ -280,7 +308,7 @@ def sampled_segmentations(docs: DataFrame, model_file: str, samples: int = 2, sm
                 own = texts[start:end]
                 found = sampler.sample(own, [xxh3_64_intdigest(f"{seed}:{key}") for key in keys[start:end]], samples)
                 rows = [
-                    (key, number, s.ids, s.log_probability, s.log_inclusion, vocabulary.decode(s.ids.tolist()) == text)
+                    (key, number, s.ids, s.log_probability, s.log_inclusion, vocabulary.decode(s.ids) == text)
                     for key, text, several in zip(keys[start:end], own, found, strict=True)
                     for number, s in enumerate(several, 1)
                 ]
