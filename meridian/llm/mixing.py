@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meridian.llm.shared import read_table, stored
 
 #: About this many documents share one range of random keys, the unit that one task sorts.
-DOCS_PER_RANGE = 5_000
+DOCS_PER_RANGE = 1_000
 SEED = 7
 
 
