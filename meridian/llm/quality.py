@@ -138,7 +138,8 @@ def judged_quality(docs: DataFrame, labels: DataFrame, host: str = "source", pat
     small_batches(docs.sparkSession)
     scored = _with_evidence(docs, LogisticModel(*labelled_features(docs, labels, "quality", text_features)))
     sites = (F.col(f"document.{host}").alias("host"), F.col(f"document.{path}").alias("path"))
-    posteriors = site_posteriors(stored(scored.select(*sites, "evidence"), "evidence")).alias("p")
+    posteriors = site_posteriors(stored(scored.select(*sites, "evidence"), "evidence"))
+    posteriors = stored(posteriors, "posteriors").alias("p")  # a table of known size: texts are not shuffled to meet a small one
     same = scored[f"document.{host}"].eqNullSafe(F.col("p.host")) & scored[f"document.{path}"].eqNullSafe(F.col("p.path"))
     quality = 1 / (1 + F.exp(-(_log_odds(F.col("evidence")) + F.col("shift"))))
     return scored.join(posteriors, same).select("document", "evidence", "host_share", "path_share", quality.alias("quality")).withColumn(
