@@ -48,7 +48,7 @@ class LogisticModel:
         share = labels.mean() if len(labels) else 0.5
         self.weights = np.zeros(width * 2 + 1)
         self.weights[0] = np.log((share + 1e-6) / (1 - share + 1e-6))
-        if not 0 < share < 1:
+        if not len(labels) or not 0 < share < 1:
             return
         x = self._inputs(x)
         for _ in range(STEPS):
