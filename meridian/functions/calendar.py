@@ -75,3 +75,8 @@ def month_floor(value: str | dt.date) -> dt.date:
 def add_months_py(d: dt.date, months: int) -> dt.date:
     idx = d.year * 12 + (d.month - 1) + months
     return dt.date(idx // 12, idx % 12 + 1, 1)
+
+
+def instant(value: dt.datetime) -> Column:
+    """A timestamp literal; a value without a zone is UTC, whatever zone the calling machine uses."""
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))

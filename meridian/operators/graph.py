@@ -77,9 +77,11 @@ def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     state = levels_kept.keep(
         flagged.select("id", "parent_missing", F.array("id").alias("up"), "next", F.lit(False).alias("in_cycle"))
     )
-    for _ in range(MAX_LEVELS):
+    for turn in range(MAX_LEVELS + 1):
         if state.filter(F.col("next").isNotNull()).isEmpty():
             break
+        if turn == MAX_LEVELS:
+            raise RuntimeError(f"walks are still open after {MAX_LEVELS} rounds")
         hop = state.select(
             F.col("id").alias("__hop"),
             F.col("up").alias("__hop_up"),

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meridian.functions.calendar import instant
+
 
 def _null_safe_equal(cols: Sequence[str], left: str, right: str) -> Column:
     cond = F.lit(True)
@@ -99,7 +101,7 @@ def merge_snapshot(
     missing from the extract close (hard delete) and reopen if they return.
     Closed rows pass through untouched.
     """
-    ts = F.lit(at).cast("timestamp")
+    ts = instant(at)
     closed = history.filter(F.col("valid_to").isNotNull())
     open_rows = history.filter(F.col("valid_to").isNull())
     o = open_rows.select(*[F.col(c).alias(f"o_{c}") for c in [key, *check_cols, "valid_from"]])

@@ -73,9 +73,9 @@ def clean_events(raw: DataFrame) -> DataFrame:
 def write_clean_events(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Write clean and quarantined events in one pass, by month; rerunning a month replaces it.
 
-    Both outputs come from one scan and one shuffle: rows are written under
-    ``status=clean`` or ``status=quarantine`` and then ``event_month``, with
-    dynamic partition overwrite so only the months present are replaced.
+    Both outputs come from one scan and one shuffle and lie together in a folder
+    per ``event_month``, told apart by the column ``status``. Dynamic partition
+    overwrite replaces only the months present, and of those always both outputs.
     Range partitioning on (month, event id) keeps files per month few while
     still spreading a large month over several tasks.
     """
@@ -84,14 +84,14 @@ def write_clean_events(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
     (
         flagged.withColumn("status", status)
         .repartitionByRange("event_month", "event_id")
-        .sortWithinPartitions("status", "event_month")
+        .sortWithinPartitions("event_month", "status")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("status", "event_month")
+        .partitionBy("event_month")
         .parquet(f"{root}/events")
     )
-    out = flagged.select(*CLEAN_COLUMNS)
-    return read_back(spark, f"{root}/events/status=clean", out)
+    stored = read_back(spark, f"{root}/events", flagged.select(*CLEAN_COLUMNS, status.alias("status")))
+    return stored.filter("status = 'clean'").drop("status")
 
 
 # ---------------------------------------------------------------------------

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.functions.calendar import to_date_literal
+from meridian.functions.calendar import instant, to_date_literal
 from meridian.operators.checks import DataTestFailed
 from meridian.operators.graph import resolve_paths
 from meridian.operators.history import (
@@ -189,7 +189,7 @@ def apply_extracts(spark: SparkSession, extracts: DataFrame, table: VersionedTab
     cursor = table.cursor()
     pending = deduped.select("uploaded_at").distinct()
     if cursor is not None:
-        pending = pending.filter(F.col("uploaded_at") > F.lit(dt.datetime.fromisoformat(cursor)))
+        pending = pending.filter(F.col("uploaded_at") > instant(dt.datetime.fromisoformat(cursor)))
     # The extract times are a short list of load timestamps (one per load), not data rows.
     times = sorted(r[0] for r in pending.collect())
     history = table.read()

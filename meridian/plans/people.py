@@ -85,9 +85,10 @@ def erase(
     """Erase people whose email hash is in ``hashes`` (column ``email_hash``).
 
     Deletes their contact rows and the touchpoints of those contacts, publishes
-    new versions and removes older versions that still hold erased rows.
-    Returns (remaining contacts, rows removed per table). A dry run only
-    reports counts.
+    new versions and removes the versions that ``contacts`` and ``touchpoints``
+    wrote before in this run. Versions of earlier runs belong to their owner:
+    ``versions_to_delete`` names those that still hold erased rows.
+    Returns (remaining contacts, report per table). A dry run changes nothing.
     """
     wanted = hashes.select(F.col("email_hash").alias("__h")).distinct()
     current = contacts.read()
@@ -96,17 +97,19 @@ def erase(
     kept_contacts = tagged.join(wanted, "__h", "left_anti").drop("__h")
     tp = touchpoints.read()
     kept_touchpoints = tp.join(matched, "record_id", "left_anti")
+    erased = {
+        "contacts": (contacts, lambda old: old.filter(F.col("email").isNotNull()).join(wanted, email_hash() == F.col("__h"), "left_semi")),
+        "touchpoints": (touchpoints, lambda old: old.join(matched, "record_id", "left_semi")),
+    }
     removed = spark.createDataFrame(
         [
-            ("contacts", current.count() - kept_contacts.count()),
-            ("touchpoints", tp.count() - kept_touchpoints.count()),
+            (name, find(table.read()).count(), [v for v in table.versions_of_earlier_runs() if not find(table.read(v)).isEmpty()])
+            for name, (table, find) in erased.items()
         ],
-        "table_name string, rows_removed long",
+        "table_name string, rows_removed long, versions_to_delete array<string>",
     )
     if dry_run:
         return current, removed
-    removed = removed.cache()
-    removed.count()
     versions = [(table, table.write(kept)) for table, kept in ((contacts, kept_contacts), (touchpoints, kept_touchpoints))]
     for table, version in versions:
         table.publish(version)

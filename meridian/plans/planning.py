@@ -99,14 +99,18 @@ def attainment(snaps: DataFrame, contacts: DataFrame, targets: DataFrame) -> Dat
         .groupBy(fiscal_quarter_label("updated_at").alias("fiscal_quarter"))
         .agg(F.count("*").alias("qualified_leads"))
     )
-    # Open pipeline closing in each of the next three quarters, seen at each quarter's start.
-    snaps_q = snaps.distinct().withColumn("__q", fiscal_quarter_start("snapshot_date"))
-    start_view = snaps_q.filter(F.col("snapshot_date") == F.col("__q"))
+    # Open pipeline closing within three quarters, as the latest snapshot up to each quarter's start shows it.
+    dates = snaps.select("snapshot_date").distinct()
+    this_quarter = fiscal_quarter_start("snapshot_date")
+    next_start = F.when(this_quarter == F.col("snapshot_date"), this_quarter).otherwise(F.add_months(this_quarter, 3))
+    views = dates.groupBy(next_start.alias("__q")).agg(F.max("snapshot_date").alias("snapshot_date"))
     forward = (
-        start_view.filter(is_open(F.col("stage_name")))
+        snaps.distinct().join(views, "snapshot_date").filter(is_open(F.col("stage_name")))
         .filter((F.col("close_date") >= F.col("__q")) & (F.col("close_date") < F.add_months("__q", 9)))
-        .groupBy(fiscal_quarter_label("__q").alias("fiscal_quarter"))
-        .agg(F.sum("net_arr").cast(MONEY).alias("forward_pipeline"))
+        .withColumn("fiscal_quarter", fiscal_quarter_label("__q"))
+        .rollup("fiscal_quarter", "sales_segment")
+        .agg(F.sum("net_arr").cast(MONEY).alias("forward_pipeline"), F.grouping("sales_segment").alias("__ft"))
+        .select(F.col("fiscal_quarter").alias("__fq"), F.col("sales_segment").alias("__fs"), "__ft", "forward_pipeline")
     )
     t = targets.groupBy(fiscal_quarter_label("month").alias("fiscal_quarter"), "sales_segment").agg(
         F.sum("target").alias("target")
@@ -117,7 +121,11 @@ def attainment(snaps: DataFrame, contacts: DataFrame, targets: DataFrame) -> Dat
         .join(t, ["fiscal_quarter", "sales_segment"], "left")
         .join(t_total, "fiscal_quarter", "left")
         .join(leads, "fiscal_quarter", "left")
-        .join(forward, "fiscal_quarter", "left")
+        .join(
+            forward,
+            (F.col("fiscal_quarter") == F.col("__fq")) & F.col("sales_segment").eqNullSafe(F.col("__fs")) & (F.col("__total") == F.col("__ft")),
+            "left",
+        )
     )
     target = F.when(F.col("__total") == 1, F.col("__tt")).otherwise(F.col("target"))
     return out.select(

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meridian.functions.calendar import instant
 from meridian.operators.checks import Rule, run_rules
 from meridian.session import use_utc
 from meridian.sources.tables import SCHEMAS, Tables, read_table, table_path
@@ -131,7 +132,7 @@ def freshness(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    age = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("newest_at")) / 3_600_000_000).cast("long")
+    age = F.floor((F.unix_micros(instant(as_of)) - F.unix_micros("newest_at")) / 3_600_000_000).cast("long")
     status = (
         F.when((F.size("missing_columns") > 0) | (F.col("age_hours") > ERROR_HOURS) | F.col("age_hours").isNull(), "error")
         .when(F.col("age_hours") > WARN_HOURS, "warn")

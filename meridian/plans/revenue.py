@@ -351,7 +351,7 @@ def run_revenue_build(
     (key unique and not null) before the next step starts. A step whose
     folder is complete and passes its test is reused, so rerunning a stopped
     build resumes at the first unfinished step. After all three pass, the
-    build is published with one pointer swap (``root/_CURRENT``); a failed
+    build is published with one new pointer file (``root/_CURRENT.*``); a failed
     test leaves the previously published build in place.
     """
     fs = HadoopFS(spark)
@@ -382,7 +382,7 @@ def run_revenue_build(
         outputs[step] = result
         if stop_after == step:
             raise DataTestFailed(f"build stopped after {step}")
-    fs.write_text_atomic(f"{root}/_CURRENT", build)
+    fs.add_pointer(root, build)
     return movement_summary(outputs["arr_movement"])
 
 

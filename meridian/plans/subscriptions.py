@@ -90,8 +90,8 @@ def account_survivors(accounts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def valid_versions(charges: DataFrame) -> DataFrame:
-    """Subscription versions not superseded by a later version starting no later."""
-    versions = charges.groupBy("subscription_name", "subscription_version").agg(
+    """Subscription versions that are no drafts and not superseded by a later version starting no later."""
+    versions = charges.filter("subscription_status <> 'Draft'").groupBy("subscription_name", "subscription_version").agg(
         F.min("term_start_date").alias("term_start_date"),
         F.max("term_end_date").alias("term_end_date"),
         F.sum(F.when(F.col("charge_type") == "Recurring", F.col("mrr"))).alias("term_mrr"),
@@ -150,14 +150,19 @@ def charge_segment_deltas(charges: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def retention_labels(charges: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Year-over-year comparison of each subscription's MRR, seats and product."""
-    mrr = expand_monthly_revenue(charges, as_of, keep=("tier_rank",))
+    """Each subscription's MRR against that of a year later, and what the change is made of.
+
+    The seat effect is the change in seats at the old price per seat. What remains
+    comes from the rate: it counts as a product effect if the product changed, else
+    as a price effect. The cause is the effect that is not zero, or "mixed" if
+    several are; a cancelled or unchanged subscription has none.
+    """
+    mrr = expand_monthly_revenue(charges, as_of)
     tier = first_match(F.lower(F.trim("product_name")), TIER_RULES, TIER_DEFAULT)
     monthly = mrr.groupBy("subscription_name", "mrr_month").agg(
         F.sum("mrr").alias("mrr"),
         F.sum("quantity").alias("seats"),
-        F.max_by(tier, "mrr").alias("product_category"),
-        F.coalesce(F.max("tier_rank"), F.lit(0)).alias("product_ranking"),
+        F.max_by(tier, F.struct("mrr", tier)).alias("product_category"),
     )
     later = monthly.select(
         "subscription_name",
@@ -165,64 +170,32 @@ def retention_labels(charges: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFram
         F.col("mrr").alias("new_mrr"),
         F.col("seats").alias("new_seats"),
         F.col("product_category").alias("new_category"),
-        F.col("product_ranking").alias("new_ranking"),
     )
     last_month = mrr.agg(F.max("mrr_month")).scalar()
     base = monthly.filter((F.col("mrr") > 0) & (F.add_months("mrr_month", 12) <= last_month))
     j = base.join(later, ["subscription_name", "mrr_month"], "left")
-    o_mrr, n_mrr = F.col("mrr"), F.coalesce("new_mrr", F.lit(0))
-    o_seat, n_seat = F.col("seats"), F.coalesce("new_seats", F.lit(0))
-    o_cat, n_cat = F.col("product_category"), F.col("new_category")
-    o_rank, n_rank = F.col("product_ranking"), F.coalesce("new_ranking", F.lit(0))
-    o_pps = F.when(o_seat != 0, o_mrr / o_seat)
-    n_pps = F.when(n_seat != 0, n_mrr / n_seat)
-    same_cat = o_cat == n_cat
-    retention_type = (
-        F.when((n_mrr == 0) & (o_mrr > 0), "Cancelled")
-        .when((n_mrr < o_mrr) & (n_mrr > 0), "Downgraded")
-        .when(n_mrr > o_mrr, "Upgraded")
-        .when(n_mrr == o_mrr, "Maintained")
-        .otherwise("Other")
-    )
-    reason = (
-        F.when((n_mrr == 0) & (o_mrr > 0), "Cancelled")
-        .when((o_mrr > n_mrr) & same_cat & (o_seat > n_seat) & (o_pps > n_pps), "Price Change/Seat Change Mix")
-        .when((o_mrr < n_mrr) & same_cat & (o_seat < n_seat) & (o_pps < n_pps), "Price Change/Seat Change Mix")
-        .when((o_mrr > n_mrr) & same_cat & (o_seat > n_seat), "Seat Change")
-        .when((o_mrr < n_mrr) & same_cat & (o_seat < n_seat), "Seat Change")
-        .when((o_mrr != n_mrr) & same_cat, "Price Change")
-        .when(~same_cat & (o_seat == n_seat), "Product Change")
-        .when(~same_cat & (o_seat != n_seat), "Product Change/Seat Change Mix")
-        .otherwise("Unknown")
-    )
-    plan_change = (
-        F.when((n_mrr == 0) & (o_mrr > 0), "Cancelled")
-        .when((o_rank == 0) | (n_rank == 0), "Not Valid")
-        .when(o_rank == n_rank, "Maintained")
-        .when(o_rank > n_rank, "Downgraded")
-        .otherwise("Upgraded")
-    )
-    seat_change = (
-        F.when((n_mrr == 0) & (o_mrr > 0), "Cancelled")
-        .when(o_seat == n_seat, "Maintained")
-        .when(o_seat > n_seat, "Contraction")
-        .otherwise("Expansion")
-    )
+    before, after = F.col("mrr"), F.coalesce("new_mrr", F.lit(0))
+    seats, new_seats = F.coalesce("seats", F.lit(0)), F.coalesce("new_seats", F.lit(0))
+    price = F.when(seats != 0, before / seats)
+    by_seats = F.round(F.coalesce((new_seats - seats) * price, F.lit(0)), 2)
+    by_rate = F.round(after - before, 2) - by_seats
+    moved = ~F.col("product_category").eqNullSafe(F.col("new_category"))
+    effects = {"seats": by_seats, "price": F.when(~moved, by_rate).otherwise(0), "product": F.when(moved, by_rate).otherwise(0)}
+    causes = F.array_compact(F.array(*[F.when(F.abs(effect) >= 0.01, name) for name, effect in effects.items()]))
+    direction = F.get(F.array(F.lit("Downgraded"), F.lit("Maintained"), F.lit("Upgraded")), (F.signum(after - before) + 1).cast("int"))
     return j.select(
         "subscription_name",
         F.col("mrr_month").alias("original_month"),
         F.add_months("mrr_month", 12).alias("retention_month"),
-        o_mrr.cast(MONEY).alias("original_mrr"),
-        n_mrr.cast(MONEY).alias("new_mrr"),
-        o_seat.cast("long").alias("original_seats"),
-        n_seat.cast("long").alias("new_seats"),
-        o_cat.alias("original_product_category"),
-        n_cat.alias("new_product_category"),
-        retention_type.alias("retention_type"),
-        reason.alias("retention_reason"),
-        plan_change.alias("plan_change"),
-        seat_change.alias("seat_change"),
-        F.round(n_pps - o_pps, 2).cast(MONEY).alias("monthly_price_per_seat_change"),
+        before.cast(MONEY).alias("original_mrr"),
+        after.cast(MONEY).alias("new_mrr"),
+        seats.cast("long").alias("original_seats"),
+        new_seats.cast("long").alias("new_seats"),
+        F.col("product_category").alias("original_product_category"),
+        F.col("new_category").alias("new_product_category"),
+        F.when(after == 0, "Cancelled").otherwise(direction).alias("retention_type"),
+        *[F.when(after != 0, effect).cast(MONEY).alias(f"{name}_effect") for name, effect in effects.items()],
+        F.when((after != 0) & (F.size(causes) > 0), F.when(F.size(causes) == 1, causes[0]).otherwise("mixed")).alias("cause"),
     )
 
 
@@ -230,8 +203,8 @@ def renewals_due(charges: DataFrame) -> DataFrame:
     """ARR up for renewal per fiscal year from the last valid version of each term.
 
     Recurring charges ending with the term carry its ARR. Terms snap to whole
-    years; a multi-year term yields one renewal row per year boundary, each
-    carrying an equal share of the term's ARR.
+    years; a multi-year term yields one renewal row per year boundary, and at
+    each of them the term's whole ARR is up for renewal.
     """
     t = terms(charges).filter(F.col("term_end_date").isNotNull())
     ending = charges.filter((F.col("charge_type") == "Recurring") & F.col("mrr").isNotNull()).select(
@@ -262,7 +235,7 @@ def renewals_due(charges: DataFrame) -> DataFrame:
         renewal_date.alias("renewal_date"),
         fiscal_year(renewal_date).alias("fiscal_year"),
         (F.col("renewal_number") < F.col("__years")).alias("is_interim"),
-        (F.col("term_arr") / F.col("__years")).cast(MONEY).alias("arr_up_for_renewal"),
+        F.col("term_arr").cast(MONEY).alias("arr_up_for_renewal"),
     )
 
 
@@ -272,11 +245,9 @@ def discounts(charges: DataFrame, lines: DataFrame) -> DataFrame:
     Invoice lines carry the customer account, not the subscription, so each
     account's invoiced USD is shared among its subscriptions by ARR.
     """
-    latest = charges.withColumn(
-        "__rn",
-        F.row_number().over(Window.partitionBy("subscription_name").orderBy(F.col("subscription_version").desc())),
-    )
-    recurring = latest.filter((F.col("__rn") == 1) & (F.col("charge_type") == "Recurring") & (F.col("subscription_status") != "Draft"))
+    signed = charges.filter("subscription_status <> 'Draft'")
+    latest = signed.groupBy("subscription_name").agg(F.max("subscription_version").alias("subscription_version"))
+    recurring = signed.join(latest, ["subscription_name", "subscription_version"]).filter("charge_type = 'Recurring'")
     subs = recurring.groupBy("subscription_name", "account_id").agg(
         (F.sum("mrr") * 12).alias("arr"),
         F.sum("quantity").alias("seats"),
@@ -304,36 +275,32 @@ def discounts(charges: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def booking_matches(lines: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Match invoices to won deals on account and amount, else on the nearest earlier close."""
+    """Match invoices to won deals of the same account by value, the nearest close first.
+
+    The invoiced amount is looked up among the deals' amounts, and if there is none
+    among their changes in contract value (net ARR). Invoices of another value stay
+    unmatched. Both sides meet on account and value, so an account with many invoices
+    and deals does not pair them all.
+    """
     invoices = (
-        lines.filter((F.col("transaction_type") == "Invoice") & F.col("entity_id").isNotNull())
+        lines.filter((F.col("transaction_type") == "Invoice") & F.col("entity_id").isNotNull() & (F.col("account_type") == "AcctRec"))
         .groupBy("transaction_id", F.col("entity_id").alias("account_id"))
         .agg(F.sum("amount").alias("invoice_amount"), F.min("transaction_date").alias("invoice_date"))
+        .withColumn("value", F.abs("invoice_amount").cast(MONEY))
     )
-    won = latest_snapshots(snaps).filter(F.col("stage_name") == "Closed Won").select(
-        "opportunity_id", "account_id", "close_date", "amount", "net_arr"
+    won = latest_snapshots(snaps).filter("stage_name = 'Closed Won'").select("opportunity_id", "account_id", "close_date", "amount", "net_arr")
+    values = won.select(
+        "opportunity_id", "account_id", "close_date",
+        F.stack(F.lit(2), F.lit("invoice_amount"), F.col("amount"), F.lit("contract_value_change"), F.col("net_arr")).alias("match_type", "value"),
+    ).withColumn("value", F.abs("value").cast(MONEY)).filter("value > 0")
+    order = F.struct(
+        F.col("match_type") != "invoice_amount", F.abs(F.datediff("invoice_date", "close_date")), "opportunity_id"
+    )
+    best = invoices.join(values, ["account_id", "value"]).groupBy("transaction_id", "account_id").agg(
+        F.min_by("opportunity_id", order).alias("opportunity_id"), F.min_by("match_type", order).alias("match_type")
     )
-    candidates = invoices.join(won, "account_id")
-    exact = F.abs(F.col("invoice_amount")) == F.abs(F.col("amount"))
-    ranked = candidates.withColumn(
-        "__rank",
-        F.struct(
-            F.when(exact, 0).otherwise(1).alias("kind"),
-            F.abs(F.datediff("invoice_date", "close_date")).alias("gap"),
-            F.col("opportunity_id").alias("id"),
-        ),
-    ).filter(exact | (F.col("close_date") <= F.col("invoice_date")))
-    best = ranked.groupBy("transaction_id", "account_id").agg(F.min_by(F.struct("opportunity_id", "__rank"), "__rank").alias("b"))
     return invoices.join(best, ["transaction_id", "account_id"], "left").select(
-        "transaction_id",
-        "account_id",
-        F.col("invoice_amount").cast(MONEY).alias("invoice_amount"),
-        "invoice_date",
-        F.col("b.opportunity_id").alias("opportunity_id"),
-        F.when(F.col("b").isNull(), F.lit(None))
-        .when(F.col("b.__rank.kind") == 0, "invoice_amount")
-        .otherwise("contract_value_change")
-        .alias("match_type"),
+        "transaction_id", "account_id", F.col("invoice_amount").cast(MONEY).alias("invoice_amount"), "invoice_date", "opportunity_id", "match_type"
     )
 
 
@@ -396,7 +363,7 @@ def discount_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices matched to won deals by amount, falling back to the nearest earlier close."""
+    """Invoices matched to won deals by amount, falling back to the change in contract value."""
     t = Tables(spark, data_dir)
     use_utc(spark)
     return booking_matches(t.ledger_lines, t.deal_snapshots)

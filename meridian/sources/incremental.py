@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meridian.functions.calendar import instant
 from meridian.sources.versioned import HadoopFS, VersionedTable
 
 OVERLAP = dt.timedelta(minutes=30)
@@ -58,7 +59,7 @@ def sync_incremental(
     start, end = extract_window(target, cursor_col, as_of, overlap)
     window = F.col(cursor_col) <= F.lit(end)
     if start is not None:
-        window = window & (F.col(cursor_col) >= F.lit(start))
+        window = window & (F.col(cursor_col) >= instant(start))
     changes = source.filter(window)
     merged = changes if target is None else upsert(target.select(*source.columns), changes, key, cursor_col)
     version = table.write(merged.select(*source.columns))
@@ -108,7 +109,7 @@ def resync_on_drift(
     current = table.read()
     if current is not None and column_set(current.columns, [load_col]) == column_set(source.columns, [load_col]):
         return current, False
-    reload = source.withColumn(load_col, F.lit(as_of).cast("timestamp"))
+    reload = source.withColumn(load_col, instant(as_of))
     version = table.write(reload)
     table.publish(version, cursor=as_of.isoformat())
     return table.read(version), True

@@ -2,10 +2,12 @@
 
 Plain Parquet has no transactions, so a table is a folder of immutable
 version folders (``v000001``, ``v000002`` ...) plus a small ``_CURRENT``
-pointer file naming the published one. A job writes a new version next to
-the one readers use, tests it, then replaces the pointer with a single
-rename. Readers never see a half-written version, a failed test leaves the
-previous version published, and a rerun simply writes another version.
+pointer files (``_CURRENT.000001`` ...), the last of which names the published
+one. A job writes a new version next to the one readers use, tests it, then
+adds the next pointer with a single rename; nothing is replaced, so a stop at
+any moment leaves a published version. Readers never see a half-written
+version, a failed test leaves the previous version published, and a rerun
+simply writes another version.
 
 File-system calls go through Hadoop's ``FileSystem`` API so the same code
 works on HDFS, object stores and local disks.
@@ -59,22 +61,31 @@ class HadoopFS:
         finally:
             stream.close()
 
-    def write_text_atomic(self, path: str, text: str) -> None:
-        """Write a small file to a temporary name, then rename it into place."""
-        fs = self._fs(path)
-        parent = path.rsplit("/", 1)[0]
-        tmp = f"{parent}/._tmp_{uuid.uuid4().hex}"
+    def pointers(self, folder: str) -> list[str]:
+        return [n for n in self.list_names(folder) if n.startswith(f"{POINTER}.")]
+
+    def read_pointer(self, folder: str) -> str | None:
+        """Text of the last pointer file in ``folder``."""
+        names = self.pointers(folder)
+        return self.read_text(f"{folder}/{names[-1]}") if names else None
+
+    def add_pointer(self, folder: str, text: str) -> None:
+        """Write the next pointer to a temporary name, then rename it into place."""
+        names = self.pointers(folder)
+        path = f"{folder}/{POINTER}.{int(names[-1].rsplit('.', 1)[1]) + 1 if names else 1:09d}"
+        fs = self._fs(folder)
+        tmp = f"{folder}/._tmp_{uuid.uuid4().hex}"
         out = fs.create(self._path(tmp), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        target = self._path(path)
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(self._path(tmp), target):
+        if fs.exists(self._path(path)) or not fs.rename(self._path(tmp), self._path(path)):
             raise OSError(f"could not publish {path}")
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
+
     def delete_tree(self, path: str) -> None:
         self._fs(path).delete(self._path(path), True)
 
@@ -94,7 +105,7 @@ class VersionedTable:
         return [n for n in names if self.fs.exists(f"{self.path}/{n}/_SUCCESS")]
 
     def _pointer(self) -> list[str]:
-        text = self.fs.read_text(f"{self.path}/{POINTER}")
+        text = self.fs.read_pointer(self.path)
         return text.strip().split("\n") if text else []
 
     def current(self) -> str | None:
@@ -135,7 +146,7 @@ class VersionedTable:
         """Make ``version`` the one readers see, with an optional progress cursor."""
         if not self.fs.exists(f"{self.version_path(version)}/_SUCCESS"):
             raise RuntimeError(f"version {version} of {self.path} is incomplete")
-        self.fs.write_text_atomic(f"{self.path}/{POINTER}", version + ("\n" + cursor if cursor else ""))
+        self.fs.add_pointer(self.path, version + ("\n" + cursor if cursor else ""))
 
     def drop_superseded_written_here(self) -> list[str]:
         """Remove versions this object wrote earlier in the run, except the published one.
@@ -152,6 +163,10 @@ class VersionedTable:
                 removed.append(name)
         return removed
 
+    def versions_of_earlier_runs(self) -> list[str]:
+        """Versions that this object has not written."""
+        return [v for v in self.versions() if v not in self.written_here]
+
     def versions_before_current(self) -> list[str]:
         current = self.current()
         return [v for v in self.versions() if current is None or v < current]

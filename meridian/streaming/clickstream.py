@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meridian.functions.events import context_entries, context_entry
 from meridian.plans.clickstream import rolling_distinct
-from meridian.session import run_folder
+from meridian.session import run_folder, use_utc
 from meridian.sources.incremental import upsert
 from meridian.sources.tables import SCHEMAS
 from meridian.sources.versioned import HadoopFS, VersionedTable
@@ -298,20 +298,27 @@ def run_sessions(spark: SparkSession, source: str, root: str, pattern: str = "*.
 # Registered jobs: the raw event table read as a stream
 # ---------------------------------------------------------------------------
 
-RAW_EVENTS_FILE = "raw_events.parquet"
+def _raw_events(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the raw event table, which may be one file or a folder of files."""
+    use_utc(spark)
+    table = f"{data_dir}/raw_events.parquet"
+    return (table, "*.parquet") if HadoopFS(spark).is_folder(table) else (data_dir, "raw_events.parquet")
 
 
 def stream_dedupe_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_page_views")
-    return run_page_view_dedupe(spark, data_dir, f"{root}/sink", f"{root}/checkpoint", RAW_EVENTS_FILE)
+    source, pattern = _raw_events(spark, data_dir)
+    return run_page_view_dedupe(spark, source, f"{root}/sink", f"{root}/checkpoint", pattern)
 
 
 def stream_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_event_activity(spark, data_dir, run_folder(spark, "stream_activity"), RAW_EVENTS_FILE)
+    source, pattern = _raw_events(spark, data_dir)
+    return run_event_activity(spark, source, run_folder(spark, "stream_activity"), pattern)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_sessions(spark, data_dir, run_folder(spark, "stream_sessions"), RAW_EVENTS_FILE)
+    source, pattern = _raw_events(spark, data_dir)
+    return run_sessions(spark, source, run_folder(spark, "stream_sessions"), pattern)
 
 
 # ---------------------------------------------------------------------------
