@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions import json as J
@@ -59,31 +59,27 @@ def conformed_pings(pings: DataFrame) -> DataFrame:
     )
 
 
+def _entries(value: Column, prefix: Column | None = None) -> Column:
+    """Members of an object as an array of path and value."""
+    path = (lambda key: F.concat_ws(".", prefix, key)) if prefix is not None else (lambda key: key)
+    return F.transform(F.map_entries(J.members(value)), lambda e: F.struct(path(e["key"]).alias("path"), e["value"].alias("value")))
+
+
+def _leaves(doc: Column, max_depth: int) -> Column:
+    """All values of a document that are no objects, down to ``max_depth``, from one pass over it."""
+    level = _entries(doc)
+    for _ in range(max_depth - 1):
+        level = F.flatten(
+            F.transform(level, lambda x: F.when(J.members(x["value"]).isNull(), F.array(x)).otherwise(_entries(x["value"], x["path"])))
+        )
+    return F.filter(level, lambda x: J.members(x["value"]).isNull())
+
+
 def flatten_payloads(pings: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
     """(one row per leaf path, pings whose payload is not valid JSON)."""
     parsed = pings.select("ping_id", "instance_id", "recorded_at", "stats_payload", J.parse("stats_payload").alias("doc"))
     invalid = parsed.filter(F.col("doc").isNull()).select("ping_id", "instance_id", "recorded_at")
-    level = parsed.filter(F.col("doc").isNotNull()).select(
-        "ping_id", "instance_id", "recorded_at", F.explode(J.members(F.col("doc"))).alias("metric_path", "value")
-    )
-    leaves = []
-    for depth in range(1, max_depth + 1):
-        obj = J.members(F.col("value"))
-        leaves.append(level.filter(obj.isNull()))
-        if depth == max_depth:
-            break
-        level = level.filter(obj.isNotNull()).select(
-            "ping_id", "instance_id", "recorded_at", "metric_path", F.explode(obj).alias("__k", "value")
-        ).select(
-            "ping_id",
-            "instance_id",
-            "recorded_at",
-            F.concat_ws(".", "metric_path", "__k").alias("metric_path"),
-            "value",
-        )
-    rows = leaves[0]
-    for part in leaves[1:]:
-        rows = rows.unionByName(part)
+    rows = parsed.select("ping_id", "instance_id", "recorded_at", F.inline(_leaves(F.col("doc"), max_depth)).alias("metric_path", "value"))
     as_int = J.integer(F.col("value"))
     timed_out = F.coalesce(as_int == -1, F.lit(False))
     return (

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.plans import clickstream, finance, operations, people, planning, subscriptions
+from meridian.plans import clickstream, finance, operations, people, planning, subscriptions, usage
 from meridian.sources.files import deterministic_sample, expire_partitions
 from meridian.sources.tables import SCHEMAS, Tables
 from meridian.sources.versioned import VersionedTable
@@ -27,7 +27,7 @@ def table(spark, name, *rows, **common):
 def charges(spark, *rows):
     return table(
         spark, "charges", *rows, charge_id=1, charge_number="C", subscription_id=1, subscription_name="S", subscription_version=1,
-        subscription_status="Active", account_id=1, product_name="Premium", rate_plan_name="P", charge_type="Recurring", tier_rank=1,
+        subscription_status="Active", account_id=1, product_name="Team", rate_plan_name="P", charge_type="Recurring", tier_rank=1,
         effective_start_date=DAY(2022, 3, 1), effective_end_date=DAY(2024, 3, 1), mrr=Decimal(100), quantity=10,
         term_start_date=DAY(2022, 3, 1), term_end_date=DAY(2024, 3, 1), updated_at=dt.datetime(2022, 3, 1),
     )
@@ -53,7 +53,7 @@ def test_discounts_count_all_charges_of_the_latest_version(spark):
         ({"quantity": 20, "mrr": Decimal(200)}, "Upgraded", "seats"),
         ({"mrr": Decimal(80)}, "Downgraded", "price"),
         ({"quantity": 5, "mrr": Decimal(60)}, "Downgraded", "mixed"),
-        ({"product_name": "Ultimate", "mrr": Decimal(300)}, "Upgraded", "product"),
+        ({"product_name": "Enterprise", "mrr": Decimal(300)}, "Upgraded", "product"),
         ({}, "Maintained", None),
     ],
 )
@@ -186,3 +186,9 @@ def test_streams_read_a_table_stored_as_a_folder(spark, tiny, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         found = sorted(map(str, job(spark, str(tmp_path)).drop("event_id", "collector_tstamp", "derived_tstamp", "page_url", "domain_sessionid").collect()))
         assert found and found == sorted(map(str, job(spark, tiny).drop("event_id", "collector_tstamp", "derived_tstamp", "page_url", "domain_sessionid").collect()))
+
+
+def test_payloads_are_read_and_parsed_once(spark, tiny):
+    flat, _ = usage.flatten_payloads(Tables(spark, tiny).pings)
+    plan = flat._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and plan.count("Generate") == 1
