@@ -57,7 +57,7 @@ def sync_incremental(
     """One incremental run: window from the target's cursor, upsert, publish."""
     target = table.read()
     start, end = extract_window(target, cursor_col, as_of, overlap)
-    window = F.col(cursor_col) <= F.lit(end)
+    window = F.col(cursor_col) <= instant(end)
     if start is not None:
         window = window & (F.col(cursor_col) >= instant(start))
     changes = source.filter(window)

@@ -106,6 +106,27 @@ SCHEMAS: dict[str, T.StructType] = {
         ("amount", MONEY), ("currency", S), ("exchange_rate", RATE), ("memo", S),
         ("is_reversal", B),
     ),
+    "users": _struct(
+        ("user_id", L), ("user_name", S), ("user_state", S), ("contact_record_id", L), ("created_at", TS),
+    ),
+    "ci_pipelines": _struct(
+        ("pipeline_id", L), ("project_id", L), ("namespace_id", L), ("user_id", L), ("source", S), ("status", S),
+        ("failure_reason", S), ("created_at", TS), ("finished_at", TS),
+        ("jobs", T.ArrayType(_struct(
+            ("job_id", L), ("runner_id", L), ("runner_type", I), ("stage_name", S), ("job_name", S),
+            ("status", S), ("created_at", TS), ("started_at", TS), ("finished_at", TS)))),
+    ),
+    "work_items": _struct(
+        ("work_item_id", L), ("item_type", S), ("project_id", L), ("namespace_id", L), ("author_id", L),
+        ("title", S), ("description", S), ("state", S), ("labels", T.ArrayType(S)), ("weight", I),
+        ("created_at", TS), ("merged_at", TS), ("closed_at", TS),
+        ("notes", T.ArrayType(_struct(
+            ("note_id", L), ("author_id", L), ("note", S), ("is_system", B), ("created_at", TS)))),
+    ),
+    "account_changes": _struct(
+        ("change_id", L), ("account_id", L), ("operation", S), ("account_name", S), ("sales_segment", S),
+        ("billing_country", S), ("changed_at", TS),
+    ),
 }
 
 

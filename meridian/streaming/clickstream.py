@@ -298,26 +298,26 @@ def run_sessions(spark: SparkSession, source: str, root: str, pattern: str = "*.
 # Registered jobs: the raw event table read as a stream
 # ---------------------------------------------------------------------------
 
-def _raw_events(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Folder and file pattern of the raw event table, which may be one file or a folder of files."""
+def table_source(spark: SparkSession, data_dir: str, name: str = "raw_events") -> tuple[str, str]:
+    """Folder and file pattern of a table to stream, which may be one file or a folder of files."""
     use_utc(spark)
-    table = f"{data_dir}/raw_events.parquet"
-    return (table, "*.parquet") if HadoopFS(spark).is_folder(table) else (data_dir, "raw_events.parquet")
+    table = f"{data_dir}/{name}.parquet"
+    return (table, "*.parquet") if HadoopFS(spark).is_folder(table) else (data_dir, f"{name}.parquet")
 
 
 def stream_dedupe_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_page_views")
-    source, pattern = _raw_events(spark, data_dir)
+    source, pattern = table_source(spark, data_dir)
     return run_page_view_dedupe(spark, source, f"{root}/sink", f"{root}/checkpoint", pattern)
 
 
 def stream_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    source, pattern = _raw_events(spark, data_dir)
+    source, pattern = table_source(spark, data_dir)
     return run_event_activity(spark, source, run_folder(spark, "stream_activity"), pattern)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    source, pattern = _raw_events(spark, data_dir)
+    source, pattern = table_source(spark, data_dir)
     return run_sessions(spark, source, run_folder(spark, "stream_sessions"), pattern)
 
 
@@ -335,8 +335,8 @@ def run_stream_upsert(
 ) -> DataFrame:
     """Apply a stream of changed rows to a versioned table: latest row per key wins.
 
-    Each micro-batch is merged with the published version (anti-join on the
-    key, then union) and written as a new version; the batch id is published
+    Each micro-batch is merged with the published version and written as a new
+    version; a stored row that is later than the batch's row stays; the batch id is published
     with it, so replaying a batch after a failure is skipped rather than
     applied twice, and a late overlap of already-applied rows changes nothing.
     """
@@ -349,9 +349,31 @@ def run_stream_upsert(
             latest = Window.partitionBy(key).orderBy(F.col(order_col).desc())
             merged = batch.withColumn("__rn", F.row_number().over(latest)).filter("__rn = 1").drop("__rn")
         else:
-            merged = upsert(current, batch.select(*current.columns), key, order_col)
+            changes = batch.select(*current.columns)
+            stored = current.join(changes.select(key), key, "left_semi").select(*current.columns)
+            merged = upsert(current, changes.unionByName(stored), key, order_col)
         version = table.write(merged)
         table.publish(version, cursor=str(batch_id))
 
     _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
     return table.read()
+
+
+def run_account_changes(spark: SparkSession, source: str, root: str, pattern: str = "*.parquet") -> DataFrame:
+    """The accounts that a feed of changes leaves, each with its latest state.
+
+    The latest change of an account is the one made last, whatever order changes arrive in. Deletes
+    stay in the stored copy, so an older change that arrives after one has no effect.
+    """
+    changes = spark.readStream.schema(SCHEMAS["account_changes"]).option("pathGlobFilter", pattern).parquet(source)
+    changes = changes.withColumn("made", F.struct("changed_at", "change_id"))
+    latest = run_stream_upsert(spark, changes, VersionedTable(spark, f"{root}/accounts"), "account_id", "made", f"{root}/checkpoint")
+    return latest.filter("operation <> 'delete'").select(
+        "account_id", "account_name", "sales_segment", "billing_country", "changed_at", "change_id"
+    )
+
+
+def stream_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account changes applied as a stream to a versioned copy of the accounts."""
+    source, pattern = table_source(spark, data_dir, "account_changes")
+    return run_account_changes(spark, source, run_folder(spark, "account_changes"), pattern)
