@@ -126,6 +126,43 @@ def merge_snapshot(
     return closed.select(*cols).unionByName(kept_or_closed).unionByName(opened)
 
 
+def merge_by_update_time(
+    history: DataFrame, current: DataFrame, key: str, columns: Sequence[str], at: dt.datetime, updated: str = "updated_at"
+) -> DataFrame:
+    """Merge one extract into a type-2 history by the rows' own update time.
+
+    A version opens if its key has no open one, or if ``updated`` moved on; other changes alone open
+    none. It starts at ``updated``, or at ``at`` where that lies after the extract or within stored
+    history. A replaced version ends where the next starts; keys missing from the extract close at ``at``.
+    ``columns`` includes ``updated``.
+    """
+    ts = instant(at)
+    is_open = F.col("valid_to").isNull()
+    stored = history.groupBy(key).agg(
+        F.max(F.greatest("valid_from", "valid_to")).alias("__latest"),
+        F.bool_or(is_open).alias("__open"),
+        F.max(F.when(is_open, F.col(updated))).alias("__known"),
+    )
+    moved = F.col(updated).isNotNull() & (F.col("__known").isNull() | (F.col(updated) > F.col("__known")))
+    was_open, present = F.coalesce("__open", F.lit(False)), F.coalesce("__present", F.lit(False))
+    fits = (F.col(updated) <= ts) & (F.col("__latest").isNull() | (F.col(updated) > F.col("__latest")))
+    changes = (
+        stored.join(current.select(key, *columns, F.lit(True).alias("__present")), key, "full")
+        .withColumn("__opens", present & (~was_open | moved))
+        .withColumn("__start", F.when(fits, F.col(updated)).otherwise(ts))
+    )
+    opened = changes.filter("__opens").select(
+        key, *columns, F.col("__start").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")
+    )
+    ends = changes.filter(was_open & (~present | F.col("__opens"))).select(
+        key, F.when(present, F.col("__start")).otherwise(ts).alias("__end")
+    )
+    kept = history.join(ends, key, "left").select(
+        key, *columns, "valid_from", F.coalesce("valid_to", "__end").alias("valid_to")
+    )
+    return kept.unionByName(opened)
+
+
 def snapshot_history_batch(
     extracts: DataFrame, key: str, loaded_at: str, check_cols: Sequence[str]
 ) -> DataFrame:

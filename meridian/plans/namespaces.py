@@ -6,6 +6,7 @@ plan in force at event time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from meridian.operators.history import (
     expand_daily,
     last_changed,
     latest_extract,
+    merge_by_update_time,
     merge_snapshot,
     scd2_from_extracts,
 )
@@ -148,6 +150,7 @@ def plan_at_event_time(events: DataFrame, versions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 MERGE_COLUMNS = ["namespace_id", *CHECK_COLUMNS, "valid_from", "valid_to"]
+UPDATE_TIME_COLUMNS = ["parent_id", "plan_name", "visibility_level", "namespace_name", "updated_at"]
 
 
 def merge_dedupe_order() -> list:
@@ -176,16 +179,30 @@ def check_history(history: DataFrame) -> None:
         raise DataTestFailed("namespace history has overlapping or repeated open rows")
 
 
-def apply_extracts(spark: SparkSession, extracts: DataFrame, table: VersionedTable) -> DataFrame:
+def update_time_order() -> list:
+    """Which copy of a namespace an extract keeps when histories follow ``updated_at``: the last updated
+    one, then the smallest values, nulls first."""
+    return [F.col("updated_at").desc(), *[F.col(c).asc_nulls_first() for c in UPDATE_TIME_COLUMNS[:-1]]]
+
+
+def apply_extracts(
+    spark: SparkSession,
+    extracts: DataFrame,
+    table: VersionedTable,
+    columns: Sequence[str] = CHECK_COLUMNS,
+    merge: Callable[..., DataFrame] = merge_snapshot,
+    order: Callable[[], list] = merge_dedupe_order,
+) -> DataFrame:
     """Merge every extract newer than the table's cursor, one extract per version.
 
     The cursor (last applied extract time) is published with each version,
     so a stopped run resumes after the last published extract and replaying
     an applied extract is a no-op.
     """
-    deduped = dedupe_per_extract(extracts, "namespace_id", "uploaded_at", merge_dedupe_order()).select(
-        "namespace_id", *CHECK_COLUMNS, "uploaded_at"
+    deduped = dedupe_per_extract(extracts, "namespace_id", "uploaded_at", order()).select(
+        "namespace_id", *columns, "uploaded_at"
     )
+    stored_columns = ["namespace_id", *columns, "valid_from", "valid_to"]
     cursor = table.cursor()
     pending = deduped.select("uploaded_at").distinct()
     if cursor is not None:
@@ -194,21 +211,21 @@ def apply_extracts(spark: SparkSession, extracts: DataFrame, table: VersionedTab
     times = sorted(r[0] for r in pending.collect())
     history = table.read()
     if history is None:
-        empty_schema = deduped.select("namespace_id", *CHECK_COLUMNS).schema
+        empty_schema = deduped.select("namespace_id", *columns).schema
         history = spark.createDataFrame([], empty_schema).select(
-            *[F.col(c) for c in ["namespace_id", *CHECK_COLUMNS]],
+            *[F.col(c) for c in ["namespace_id", *columns]],
             F.lit(None).cast("timestamp").alias("valid_from"),
             F.lit(None).cast("timestamp").alias("valid_to"),
         )
     for t in times:
         current = deduped.filter(F.col("uploaded_at") == F.lit(t)).drop("uploaded_at")
-        merged = merge_snapshot(history, current, "namespace_id", CHECK_COLUMNS, t).select(*MERGE_COLUMNS)
+        merged = merge(history, current, "namespace_id", columns, t).select(*stored_columns)
         version = table.write(merged)
         written = table.read(version)
         check_history(written)
         table.publish(version, cursor=t.isoformat())
         history = written
-    return history.select(*MERGE_COLUMNS)
+    return history.select(*stored_columns)
 
 
 # ---------------------------------------------------------------------------
@@ -237,6 +254,13 @@ def latest_namespace_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_extract(_extracts(spark, data_dir), "uploaded_at")
 
 
+def timestamp_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extract merged into a stored history whose versions follow the namespaces' own update time."""
+    extracts = _extracts(spark, data_dir)
+    table = VersionedTable(spark, run_folder(spark, "namespace_update_history"))
+    return apply_extracts(spark, extracts, table, UPDATE_TIME_COLUMNS, merge_by_update_time, update_time_order)
+
+
 def daily_namespace_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per namespace and day: the last version seen that day."""
     days = expand_daily(namespace_versions(_extracts(spark, data_dir)), "namespace_id", to_date_literal(as_of))

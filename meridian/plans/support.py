@@ -92,6 +92,23 @@ def nps_rows(tickets: DataFrame) -> DataFrame:
     )
 
 
+def trailing_satisfaction(tickets: DataFrame, months: int = 3) -> DataFrame:
+    """Share of good ratings over each rated month and the rated months before it, ``months`` in all.
+
+    The ratio is taken from the sums, so busy months weigh more. The window runs over monthly totals only.
+    """
+    monthly = (
+        tickets.filter(F.col("satisfaction_rating").isin("good", "bad"))
+        .groupBy(month_start("created_at").alias("month"))
+        .agg(F.count("*").alias("rated"), F.count_if(F.col("satisfaction_rating") == "good").alias("good"))
+    )
+    w = Window.orderBy("month").rowsBetween(1 - months, 0)
+    rated, good = f"rated_{months}m", f"good_{months}m"
+    return monthly.withColumns({rated: F.sum("rated").over(w), good: F.sum("good").over(w)}).withColumn(
+        f"satisfaction_{months}m", F.round(F.col(good) / F.col(rated), 4)
+    )
+
+
 def reply_percentiles(tickets: DataFrame) -> DataFrame:
     m = F.col("first_reply_minutes")
     return (
@@ -162,6 +179,11 @@ def nps_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return nps_rows(_tickets(spark, data_dir))
 
 
+def rolling_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support satisfaction per month over the last three months with ratings."""
+    return trailing_satisfaction(_tickets(spark, data_dir))
+
+
 def reply_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact first-reply percentiles, mean and deviation by priority and form."""
     return reply_percentiles(_tickets(spark, data_dir))
