@@ -9,7 +9,7 @@ can turn them back.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, datetime, timedelta
 from hashlib import blake2b
 from math import isqrt
@@ -69,19 +69,35 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
 
+#: Characters of an account number (IBAN) by country. Other lengths count only if this one fails its check.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _MONTH = "|".join(MONTHS)
-#: Formats in the order in which they are tried at a position.
+#: Formats in the order in which they are tried at a position. Cards in their usual groups come early;
+#: digits in any other groups are read as a card only where nothing else fits.
 FORMATS = {
     "email": r"(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+",
     "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "card": r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]|\.[0-9])",
+    "card": r"(?<![\w.+-])(?:[0-9]{13,19}|[0-9]{4}(?:(?: [0-9]{4}){3}|(?:-[0-9]{4}){3}| [0-9]{6} [0-9]{4,5}|-[0-9]{6}-[0-9]{4,5}))(?!\w|-(?![0-9])|\.[0-9])",
     "address": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])",
-    "date": r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\6[0-9]{4}|[1-9][0-9]? (?:MONTH) [0-9]{4})(?![\w/-]|\.[0-9])",
+    "date": r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:\.[0-9]{2}\.|/[0-9]{2}/)[0-9]{4}|[1-9][0-9]? (?:MONTH) [0-9]{4})(?![\w/-]|\.[0-9])",
     "social": r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])",
     "phone": r"(?<![\w+(])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3}[ .-]?[0-9]{4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5})(?![\w-])",
+    "digits": r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,18}(?!\w|-(?![0-9])|\.[0-9])",
 }
-ANY_FORMAT = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FORMATS.items()).replace("MONTH", _MONTH))
-SOCIAL = re.compile(FORMATS["social"])
+PATTERNS = {name: re.compile(pattern.replace("MONTH", _MONTH)) for name, pattern in FORMATS.items()}
+ANY_FORMAT = re.compile("|".join(pattern.pattern for pattern in PATTERNS.values()))
+SOCIAL = PATTERNS["social"]
+#: Formats that end a longer run of digits where they start inside it.
+INNER = ("card", "address", "date", "social", "phone")
 
 
 class Pseudonyms:
@@ -91,7 +107,44 @@ class Pseudonyms:
         self.key, self.undo, self.cached = blake2b(key.encode()).digest(), undo, {}
 
     def replace(self, text: str) -> str:
-        return ANY_FORMAT.sub(lambda m: getattr(self, f"_{m.lastgroup}")(m[0]), text) if re.search(r"[0-9@]", text) else text
+        if not re.search(r"[0-9@]", text):
+            return text
+        out, done, at = [], 0, 0
+        while found := ANY_FORMAT.search(text, at):
+            start = found.start()
+            value = self._value(text, start, FORMATS)
+            if value:
+                out += text[done:start], value[1]
+                done = at = value[0]
+            else:
+                at = start + 1
+        return "".join([*out, text[done:]])
+
+    def _value(self, text: str, start: int, formats: Iterable[str]) -> tuple[int, str] | None:
+        """End and pseudonym of the value that starts at ``start``, if one passes the checks of its format."""
+        for name in formats:
+            found = PATTERNS[name].match(text, start)
+            for end in self._ends(name, found) if found else ():
+                new = getattr(self, f"_{name}")(text[start:end])
+                if new is not None:
+                    return end, new
+        return None
+
+    def _ends(self, name: str, found: re.Match[str]) -> Iterator[int]:
+        """Where a value of the format may end: at the end of the match or at a separator in it."""
+        text, start, end = found.string, found.start(), found.end()
+        if name == "iban":
+            ends = [end, *(i for i in range(end - 1, start, -1) if text[i] == " ")]
+            usual = IBAN_LENGTHS.get(text[start : start + 2])
+            yield from sorted(ends, key=lambda i: len(text[start:i].replace(" ", "")) != usual)
+        elif name == "digits":
+            if not any(self._value(text, i, INNER) for i in _group_starts(text, start, end)):
+                yield from (i for i in range(end, start + 12, -1) if i == end or text[i] in " -")
+        elif name == "phone" and text[start] == "+":
+            inner = (i - 1 for i in _group_starts(text, start, end) if self._value(text, i, INNER[:-1]))
+            yield next((i for i in inner if PATTERNS["phone"].fullmatch(text[start:i])), end)
+        else:
+            yield end
 
     def _permuted(self, kind: str, size: int, value: int) -> int:
         found = self.cached.get((kind, size))
@@ -121,34 +174,37 @@ class Pseudonyms:
         name, _, domain = text.partition("@")
         return f"{self._characters('email', name)}@{domain}"
 
-    def _iban(self, text: str) -> str:
+    def _iban(self, text: str) -> str | None:
         plain = text.replace(" ", "")
         if not 15 <= len(plain) <= 34 or _iban_check(plain[:2], plain[4:]) != plain[2:4]:
-            return text
+            return None
         account = self._characters(f"iban {plain[:2]}", plain[4:])
         return _laid_out(plain[:2] + _iban_check(plain[:2], account) + account, text)
 
-    def _card(self, text: str) -> str:
+    def _card(self, text: str) -> str | None:
         digits = re.sub("[ -]", "", text)
         if _check_digit(digits[:-1]) != digits[-1]:
-            return text
+            return None
         number = self._characters("card", digits[:-1])
         return _laid_out(number + _check_digit(number), text)
 
-    def _address(self, text: str) -> str:
+    def _digits(self, text: str) -> str | None:
+        return self._card(text) if len(re.sub("[ -]", "", text)) >= 13 else None
+
+    def _address(self, text: str) -> str | None:
         parts = [int(x) for x in text.split(".")]
         if max(parts) > 255:
-            return text
+            return None
         return ".".join(map(str, self._permuted("address", 1 << 32, int.from_bytes(parts, "big")).to_bytes(4, "big")))
 
-    def _date(self, text: str) -> str:
+    def _date(self, text: str) -> str | None:
         layout = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y" if text[2] in "./" else "%d %B %Y"
         try:
             day = (datetime.strptime(text, layout).date() - FIRST_DAY).days
         except ValueError:
-            return text
+            return None
         if not 0 <= day < DAYS:
-            return text
+            return None
         found = (FIRST_DAY + timedelta(self._permuted("date", DAYS, day))).strftime(layout)
         return found.lstrip("0") if " " in text else found
 
@@ -163,6 +219,11 @@ class Pseudonyms:
         return self._characters("phone", text, country.end())
 
 
+def _group_starts(text: str, start: int, end: int) -> list[int]:
+    """Places after ``start`` and before ``end`` where a group of digits follows a blank or hyphen."""
+    return [i for i in range(start + 1, end) if text[i - 1] in " -" and text[i].isdigit()]
+
+
 def _laid_out(characters: str, layout: str) -> str:
     """``characters`` with the spaces and hyphens of ``layout``."""
     left = iter(characters)
@@ -175,7 +236,8 @@ def pseudonymised(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
     Covered are e-mail names, payment cards with a valid check digit, account numbers (IBAN) with
     valid check digits, IPv4 addresses, phone and social security numbers, and existing dates from
     1900 to 2099. Mail domains and country codes stay. Text that only looks like such a value but
-    fails its check is left alone. ``n_chars`` changes only with the length of addresses and of
+    fails its check is left alone. Values may stand side by side: each is read by itself, so it has the
+    same pseudonym there as alone. Of a card and a short number after it, the number stays. ``n_chars`` changes only with the length of addresses and of
     written months, and is brought up to date if the table has it.
 
     Null and empty texts stay as they are; repeated rows are treated alike; an empty table gives an

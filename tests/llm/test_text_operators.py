@@ -146,6 +146,27 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     assert sorted(map(str, shown.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_neighbouring_values_are_replaced_like_lone_ones():
+    # Invented people and numbers.
+    values = [
+        "2024-01-15", "2024-02-20", "123-45-6789", "555-123-4567", "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005",
+        "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00", "+44 20 7946 0958", "10.2.3.4", "ann@example.com", "5 May 2023",
+    ]
+    hide, show = pseudonyms.Pseudonyms("key"), pseudonyms.Pseudonyms("key", undo=True)
+    alone = {v: hide.replace(v) for v in values}
+    assert all(v != new for v, new in alone.items())
+    for a in values:
+        for b in [*values, "12/27", "123", "EUR", "PAID NOW"]:
+            text = f"{a} {b}"
+            if a[0] == "+" and b in ("12/27", "123"):  # more digits may belong to an international number
+                continue
+            assert hide.replace(text) == f"{alone[a]} {alone.get(b, b)}"
+            assert show.replace(hide.replace(text)) == text
+    for before in ("27", "123", "12/27"):
+        assert hide.replace(f"{before} 4111 1111 1111 1111") == f"{before} {alone['4111 1111 1111 1111']}"
+    assert hide.replace("4111-1111-1111-1111-123").endswith("-123")
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 997):
         p = pseudonyms.Permutation(b"key", "test", size)
