@@ -27,7 +27,9 @@ CENTROID_ROWS = 10_000
 #: stretch within which a detour over a closer neighbour makes a link superfluous.
 CANDIDATES, LONG_LINKS, DEGREE, STRETCH = 40, 8, 24, 1.2
 BEAM, GREEDY_STEPS, QUERIES_AT_ONCE = 16, 40, 500
-AUDITED, LEAST_RECALL = 200, 0.95
+#: Vectors to audit among those with many links, and among those with at most ``FEW`` links found, where most have
+#: none at all; the average recall that both kinds must reach.
+AUDITED, AUDITED_FEW, FEW, LEAST_RECALL = 200, 2_000, 20, 0.95
 
 
 def _unit(rows: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -227,22 +229,35 @@ def _found_links(points: DataFrame, centroids: np.ndarray, overlap: int, least:
 
 
 def audited_recall(points: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of the links of about ``AUDITED`` vectors that were found, by comparing these with all vectors."""
-    total = points.count()
-    chosen = points.filter(F.pmod(F.xxhash64("rep", F.lit(1)), F.lit(total)) < AUDITED).toArrow()
+    """Average share of a vector's links that were found, by comparing a sample of vectors with all vectors.
+
+    Every vector with links weighs the same, however many it has. Those with few links and those with
+    many are averaged apart, and the lower average is returned, so neither kind can hide losses of the other.
+    """
+    found = points.join(links.groupBy("rep").agg(F.sum("n").alias("n")), "rep", "left").fillna(0, ["n"])
+    few = F.col("n") <= FEW
+    sizes = found.agg(F.count_if(few), F.count_if(~few)).first()
+    turn = F.xxhash64("rep", F.lit(1))
+    chosen = found.filter(
+        F.when(few, F.pmod(turn, F.lit(max(sizes[0], 1))) < AUDITED_FEW).otherwise(F.pmod(turn, F.lit(max(sizes[1], 1))) < AUDITED)
+    ).toArrow()
     if not chosen.num_rows:
         return 1.0
     ids, x = chosen["rep"].to_numpy(), _unit(chosen["vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        true = np.zeros(len(ids))
         for batch in batches:
             near = (_unit(batch.column(2)) @ x.T >= least) & (batch.column(0).to_numpy()[:, None] != ids)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(batch.column(1).to_numpy() @ near)], ["rep", "true"])
-
-    true = points.mapInArrow(compare, "rep long, true long").groupBy("rep").agg(F.sum("true").alias("true"))
-    both = true.join(links.groupBy("rep").agg(F.sum("n").alias("n")), "rep", "left").fillna(0)
-    row = both.agg(F.sum(F.least("n", "true")), F.sum("true")).first()
-    return row[0] / row[1] if row[1] else 1.0
+            row, column = np.nonzero(near)
+            true += np.bincount(column, batch.column(1).to_numpy()[row], len(ids))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(true.astype(np.int64))], ["rep", "true"])
+
+    counted = points.mapInArrow(compare, "rep long, true long").groupBy("rep").agg(F.sum("true").alias("true")).toArrow()
+    true = counted["true"].to_numpy()[np.argsort(counted["rep"].to_numpy())]
+    n = chosen["n"].to_numpy()[np.argsort(ids)]
+    kinds = [(true > 0) & (true <= FEW), true > FEW]
+    return min((float(np.minimum(n[k] / true[k], 1).mean()) for k in kinds if k.any()), default=1.0)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:

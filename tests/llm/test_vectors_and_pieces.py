@@ -53,6 +53,18 @@ def test_vector_links_match_brute_force(spark):
     assert 0.95 * (near.sum() - 600) <= counted <= near.sum() - 600
 
 
+def test_audit_notices_lost_pairs_beside_a_large_group(spark):
+    # 300 vectors close together, all found, and 50 pairs, all lost.
+    draw = np.random.default_rng(3)
+    pairs = draw.normal(size=(50, 64))
+    x = np.vstack([np.ones((300, 64)) + draw.normal(size=(300, 64)) * 0.01, pairs, pairs * 1.5 + draw.normal(size=(50, 64)) * 0.01])
+    points = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "rep long, weight long, vector array<double>")
+    links = spark.createDataFrame([(i, None, 299) for i in range(300)], "rep long, other long, n long")
+    assert vector_duplicates.audited_recall(points, links, 0.9) == 0
+    both = links.union(spark.createDataFrame([(i, None, 1) for i in range(300, 400)], links.schema))
+    assert vector_duplicates.audited_recall(points, both, 0.9) == 1
+
+
 def test_empty_vectors(spark):
     none = vectors(spark, np.empty((0, 8)), []).filter("false")
     assert vector_search.nearest_vectors(none).count() == 0
