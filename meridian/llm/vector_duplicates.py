@@ -260,6 +260,19 @@ def audited_recall(points: DataFrame, links: DataFrame, least: float) -> float:
     return min((float(np.minimum(n[k] / true[k], 1).mean()) for k in kinds if k.any()), default=1.0)
 
 
+def _links(points: DataFrame, total: int, least: float) -> DataFrame:
+    """Links among ``total`` vectors of one length, searched with more overlap until the audit passes."""
+    sample = points.filter(F.pmod(F.xxhash64("rep"), F.lit(total)) < CENTROID_ROWS).select("vector").toArrow()
+    sample = sample if sample.num_rows else points.limit(1).select("vector").toArrow()
+    centroids = fit_centroids(_unit(sample["vector"]), min(MOST_SHARDS, OVERLAP * total // PART_ROWS + 1))
+    overlap = min(OVERLAP, len(centroids))
+    links = _found_links(points, centroids, overlap, least)
+    while overlap < len(centroids) and audited_recall(points, links, least) < LEAST_RECALL:
+        overlap = min(2 * overlap, len(centroids))
+        links = _found_links(points, centroids, overlap, least)
+    return links
+
+
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``embeddings``.
 
@@ -269,27 +282,16 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
     If the audit finds too few links, the search is repeated with more overlap between shards.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, have no links, nor do
-    rows without an id, which are kept. Rows that share an id count as one vector. Vectors are expected
-    to have one length; those of another length than most rows have no links. An empty table gives
-    an empty result.
+    rows without an id, which are kept. Rows that share an id count as one vector. Vectors are compared
+    with those of their own length only. An empty table gives an empty result.
     """
     spark = embeddings.sparkSession
-    vectors = usable_vectors(embeddings)
-    length = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    vectors = stored(vectors.filter(F.size("vector") == (length["n"] if length else 0)), "vectors")
+    vectors = stored(usable_vectors(embeddings), "vectors")
     points = stored(vectors.groupBy("vector").agg(F.min("vec_id").alias("rep"), F.count("*").alias("weight")).select("rep", "weight", "vector"), "points")
-    total = points.count()
-    if total:
-        sample = points.filter(F.pmod(F.xxhash64("rep"), F.lit(total)) < CENTROID_ROWS).select("vector").toArrow()
-        sample = sample if sample.num_rows else points.limit(1).select("vector").toArrow()
-        centroids = fit_centroids(_unit(sample["vector"]), min(MOST_SHARDS, OVERLAP * total // PART_ROWS + 1))
-        overlap = min(OVERLAP, len(centroids))
-        links = _found_links(points, centroids, overlap, least)
-        while overlap < len(centroids) and audited_recall(points, links, least) < LEAST_RECALL:
-            overlap = min(2 * overlap, len(centroids))
-            links = _found_links(points, centroids, overlap, least)
-    else:
-        links = spark.createDataFrame([], "rep long, other long, n long")
+    lengths = points.groupBy(F.size("vector").alias("length")).count().filter("count > 1").orderBy("length").collect()
+    links = spark.createDataFrame([], "rep long, other long, n long")
+    for row in lengths:
+        links = links.union(_links(points.filter(F.size("vector") == row["length"]), row["count"], least))
     components = connected_components(links.select(F.col("rep").alias("a"), F.col("other").alias("b")))
     counts = links.groupBy("rep").agg(F.sum("n").alias("n"))
     grouped = points.join(counts, "rep", "left").join(components.withColumnRenamed("node", "rep"), "rep", "left")

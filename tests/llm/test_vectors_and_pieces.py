@@ -65,6 +65,12 @@ def test_audit_notices_lost_pairs_beside_a_large_group(spark):
     assert vector_duplicates.audited_recall(points, both, 0.9) == 1
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [1.0, 0.1, 0.0]), (7, [1.0])]
+    found = vector_duplicates.near_duplicate_vectors(vectors(spark, [], rows)).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(1, 1), (1, 1), (0, 3), (2, 4), (2, 4), (2, 4), (0, 7)]
+
+
 def test_empty_vectors(spark):
     none = vectors(spark, np.empty((0, 8)), []).filter("false")
     assert vector_search.nearest_vectors(none).count() == 0
