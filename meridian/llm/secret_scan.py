@@ -6,7 +6,9 @@ lengths of the pieces between and of the matches themselves add up to each match
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log2
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +23,19 @@ LEAST_VALUE = 8
 
 WINDOW = 20
 #: Character classes of candidate strings: name, pattern, alphabet, and the least entropy in bits of
-#: the best window. A window of 20 characters holds 4.32 bits at most.
+#: the best window. A window of 20 characters holds 4.32 bits at most. Fewer symbols repeat more often, so
+#: each limit lies near the lowest hundredth of random windows over the class's own symbols; for upper case
+#: these are the 32 of base32. The mixed class leaves strings of a narrower class to that one.
 CLASSES = (
     ("entropy_hex", r"(?<![0-9A-Za-z])(?:[0-9a-f]{20,}|[0-9A-F]{20,})(?![0-9A-Za-z])", "0123456789abcdefABCDEF", 2.9),
     (
         "entropy_mixed",
-        r"(?<![0-9A-Za-z+/_-])[0-9A-Za-z+/_-]{20,}",
+        r"(?<![0-9A-Za-z+/_-])(?!(?:[0-9a-z]++|[0-9A-Z]++)(?![0-9A-Za-z+/_-]))[0-9A-Za-z+/_-]{20,}",
         "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-",
         3.7,
     ),
+    ("entropy_lower", r"(?<![0-9A-Za-z])(?=[0-9a-f]*+[g-z])[0-9a-z]{20,}(?![0-9A-Za-z])", "0123456789abcdefghijklmnopqrstuvwxyz", 3.4),
+    ("entropy_upper", r"(?<![0-9A-Za-z])(?=[0-9A-F]*+[G-Z])[0-9A-Z]{20,}(?![0-9A-Za-z])", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 3.3),
 )
 #: Candidates that are no secrets: without a digit or without a letter, UUIDs, runs of an alphabet, and
 #: plain words or numbers joined by separators.
@@ -120,17 +126,21 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     scanned = scanned.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
 
     def hidden(name: str, alphabet: str, least: float) -> Column:
+        known = ["base", "entropy_mixed"] if name in ("entropy_lower", "entropy_upper") else ["base"]
+
         def new(x: Column) -> Column:
-            known = F.exists("base", lambda b: (b["start"] < x["finish"]) & (x["start"] < b["finish"]))
-            return ~x["found"].rlike(ALLOWED) & ~known & (window_entropy(x["found"], alphabet) >= least)
+            seen = [F.exists(spans, lambda b: (b["start"] < x["finish"]) & (x["start"] < b["finish"])) for spans in known]
+            return ~x["found"].rlike(ALLOWED) & ~reduce(or_, seen) & (window_entropy(x["found"], alphabet) >= least)
 
         return F.filter(name, new)
 
+    limits = {name: (alphabet, least) for name, _, alphabet, least in CLASSES}
+    scanned = scanned.withColumn("entropy_mixed", hidden("entropy_mixed", *limits.pop("entropy_mixed")))
     return scanned.select(
         "doc_id",
         *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-        _listed(F.array_sort(F.concat("base", *[hidden(name, alphabet, least) for name, _, alphabet, least in CLASSES]))).alias("spans"),
+        _listed(F.array_sort(F.concat("base", "entropy_mixed", *[hidden(name, *limit) for name, limit in limits.items()]))).alias("spans"),
     )
 
 

@@ -108,6 +108,18 @@ def test_random_strings_are_found_and_harmless_ones_allowed(spark):
     assert [r.spans for r in rows] == ["entropy_mixed:4:28", "", "", ""]
 
 
+def test_random_strings_of_few_symbols_are_found(spark):
+    # Invented keys: lower case with digits, and base32.
+    draw, texts = random.Random(6), []
+    for alphabet in ("abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"):
+        texts += [f"key {''.join(draw.choices(alphabet, k=20))} end" for _ in range(300)]
+    texts.append("key sk-" + "k3vq9xlw7tbn2ryp8hd4mf6z")
+    rows = secret_scan.scan_secrets(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert sum(r.spans == "entropy_lower:4:24" for r in rows[:300]) >= 285
+    assert sum(r.spans == "entropy_upper:4:24" for r in rows[300:600]) >= 285
+    assert rows[600].spans == "entropy_mixed:4:31"
+
+
 def test_mix_meets_every_target(spark):
     draw = random.Random(3)
     rows = [(i, " ".join(draw.choices(WORDS, k=draw.randint(0, 40))), draw.choice("aaaaaabcd")) for i in range(3000)]
