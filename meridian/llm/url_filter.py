@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import unquote_plus
 
 import ahocorasick
 import pyarrow as pa
@@ -33,6 +34,11 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host.translate(_UPPER_TO_LOWER), slash + path
 
 
+def query_string(url: str | None) -> str:
+    """Decoded query string, without the fragment; empty without ``://``."""
+    return unquote_plus((url or "").partition("://")[2].partition("#")[0].partition("?")[2])
+
+
 class HostRules:
     """The longest rule that fits an address: its host or a parent domain, and the start of its path."""
 
@@ -72,20 +78,23 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = RULES) -> Da
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every address.
 
     ``pages`` needs ``page_id`` and ``url``; other columns are ignored. The longest fitting rule
-    decides. Without one, the terms in host and path do: a strict term, or ``REJECT_AT`` different
-    soft ones, block. A null address, or one without ``://``, has an empty host and path and is
+    decides. Without one, terms do: a strict term in host, path or query string, or ``REJECT_AT``
+    different soft ones in host and path, block. Query strings are full of harmless short words, so soft
+    terms don't count there. A null address, or one without ``://``, has an empty host and path and is
     allowed. Repeated rows are judged each; an empty table gives an empty result.
     """
     rules = tuple(rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = HostRules(rules)
-        terms = Vocabulary(dict.fromkeys(SOFT_TERMS, 1) | dict.fromkeys(STRICT_TERMS, REJECT_AT))
+        strict = dict.fromkeys(STRICT_TERMS, REJECT_AT)
+        terms, query_terms = Vocabulary(dict.fromkeys(SOFT_TERMS, 1) | strict), Vocabulary(strict)
         for batch in batches:
             rows = []
             for url in batch.column(1).to_pylist():
                 host, path = split_url(url)
-                rule, verdict = known.find(host, path) or (None, "block" if terms.weigh(host + path) >= REJECT_AT else "allow")
+                weight = max(terms.weigh(host + path), query_terms.weigh(query_string(url)))
+                rule, verdict = known.find(host, path) or (None, "block" if weight >= REJECT_AT else "allow")
                 rows.append((host, path, rule, verdict))
             columns = zip(*rows, strict=True) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays(

@@ -196,6 +196,10 @@ def test_urls(spark):
         "http://occasinos.example.com/": ("occasinos.example.com", "/", None, "allow"),
         "http://free.example.com/free": ("free.example.com", "/free", None, "allow"),
         "http://free.example.com/bonus": ("free.example.com", "/bonus", None, "block"),
+        "http://a.example.com/search?q=porn": ("a.example.com", "/search", None, "block"),
+        "http://b.example.com?q=free%20Porn#x": ("b.example.com", "", None, "block"),
+        "http://a.example.com/search?ref=x&free=bonus": ("a.example.com", "/search", None, "allow"),
+        "http://a.example.com/search?q=a#?q=porn": ("a.example.com", "/search", None, "allow"),
         "nonsense": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
