@@ -6,9 +6,8 @@ lengths of the pieces between and of the matches themselves add up to each match
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 from math import log2
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,34 +37,68 @@ CLASSES = (
     ("entropy_upper", r"(?<![0-9A-Za-z])(?=[0-9A-F]*+[G-Z])[0-9A-Z]{20,}(?![0-9A-Za-z])", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 3.3),
 )
 #: Candidates that are no secrets: without a digit or without a letter, UUIDs, runs of an alphabet, and
-#: plain words or numbers joined by separators.
+#: plain words or numbers joined by separators, in which no letter ever stands next to a digit.
 ALLOWED = (
     r"^[^0-9]*$|^[^A-Za-z]*$"
     r"|^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"
     r"|0123456789|(?i:abcdefghij)"
-    r"|^([A-Za-z]+|[0-9]+)([+/_-]+([A-Za-z]+|[0-9]+))*[+/_-]*$"
+    r"|^(?=[0-9A-Za-z])(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))"
 )
 KINDS = ("assign", "access", "hex", *(name for name, *_ in CLASSES))
 _SPAN = "struct<start:int,rank:int,finish:int,found:string,value:string>"
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` over each element and all before it.
+
+    Each pass reaches twice as far back as the one before, so an array of n elements takes log2(n) passes.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+
+    def reach(so_far: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(so_far, lambda x, i: combine(x, F.get(so_far, i - back)))
+
+    return F.aggregate(passes, values, reach)
+
+
 def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
     """The leftmost non-overlapping matches of ``pattern``: offsets, the match and its value."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("found"), values.alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("out"))
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["before"])
-        finish = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), finish.alias("finish"), part["found"].alias("found"), part["value"].alias("value")
-        )
-        return F.struct(finish.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
+    parts = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("found"), values.alias("value")), 1, F.size(found))
+    finishes = _running(F.transform(parts, lambda p: F.length(p["before"]) + F.length(p["found"])), lambda x, before: x + F.coalesce(before, F.lit(0)))
+    spans = F.transform(
+        F.arrays_zip(parts.alias("part"), finishes.alias("finish")),
+        lambda x: F.struct(
+            (x["finish"] - F.length(x["part"]["found"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), x["finish"].alias("finish"),
+            x["part"]["found"].alias("found"), x["part"]["value"].alias("value"),
+        ),
+    )
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
-    spans = F.aggregate(parts, empty, step, lambda state: F.filter(state["out"], lambda x: x["found"].isNotNull()))
-    return F.when(text.rlike(pattern), spans).otherwise(empty["out"])
+
+def _apart(candidates: Column, known: Column) -> Column:
+    """The candidates that overlap none of the known spans.
+
+    In order of start, a span can only touch a known one that reaches furthest among those before it or
+    that starts next after it.
+    """
+    tagged = F.array_sort(
+        F.concat(
+            F.transform(known, lambda x: F.struct(x["start"].alias("start"), F.lit(0).alias("new"), x.alias("span"))),
+            F.transform(candidates, lambda x: F.struct(x["start"].alias("start"), F.lit(1).alias("new"), x.alias("span"))),
+        )
+    )
+    reached = _running(F.transform(tagged, lambda x: F.when(x["new"] == 0, x["span"]["finish"])), F.greatest)
+    coming = F.reverse(_running(F.transform(F.reverse(tagged), lambda x: F.when(x["new"] == 0, x["start"])), F.least))
+    free = F.filter(
+        F.arrays_zip(tagged.alias("x"), reached.alias("reached"), coming.alias("coming")),
+        lambda z: (z["x"]["new"] == 1)
+        & (F.coalesce(z["reached"], F.lit(0)) <= z["x"]["start"])
+        & (F.coalesce(z["coming"], z["x"]["span"]["finish"]) >= z["x"]["span"]["finish"]),
+    )
+    return F.when(F.size(candidates) > 0, F.transform(free, lambda z: z["x"]["span"])).otherwise(candidates)
 
 
 def window_entropy(value: Column, alphabet: str) -> Column:
@@ -126,13 +159,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     scanned = scanned.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
 
     def hidden(name: str, alphabet: str, least: float) -> Column:
-        known = ["base", "entropy_mixed"] if name in ("entropy_lower", "entropy_upper") else ["base"]
-
-        def new(x: Column) -> Column:
-            seen = [F.exists(spans, lambda b: (b["start"] < x["finish"]) & (x["start"] < b["finish"])) for spans in known]
-            return ~x["found"].rlike(ALLOWED) & ~reduce(or_, seen) & (window_entropy(x["found"], alphabet) >= least)
-
-        return F.filter(name, new)
+        known = F.concat("base", "entropy_mixed") if name in ("entropy_lower", "entropy_upper") else F.col("base")
+        likely = F.filter(name, lambda x: ~x["found"].rlike(ALLOWED))
+        return F.filter(_apart(likely, known), lambda x: window_entropy(x["found"], alphabet) >= least)
 
     limits = {name: (alphabet, least) for name, _, alphabet, least in CLASSES}
     scanned = scanned.withColumn("entropy_mixed", hidden("entropy_mixed", *limits.pop("entropy_mixed")))

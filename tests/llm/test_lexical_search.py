@@ -47,7 +47,10 @@ def run(spark, docs: list[tuple], items: list[tuple], **settings) -> set[tuple]:
 def test_equals_a_plain_search(spark, settings):
     draw = random.Random(3)
     vocabulary = ["the", "THE", "of", "Straße", "straße", "x1", "été", "ÉTÉ", "日本", "a\x85b", *[f"w{i}" for i in range(40)]]
-    some = lambda n: "".join(draw.choice(vocabulary) + draw.choice([" ", ", ", "\n", "_"]) for _ in range(n))
+
+    def some(n: int) -> str:
+        return "".join(draw.choice(vocabulary) + draw.choice([" ", ", ", "\n", "_"]) for _ in range(n))
+
     docs = [(i, some(draw.randint(0, 30)), 1, 1) for i in range(300)]
     docs += [(1000 - i, "the same words w1 w2 here", 0, 0) for i in range(40)]  # ties across one large class
     docs += [(2000 + i, "w2 w1 the other words here", 0, 0) for i in range(5)]

@@ -35,7 +35,9 @@ def root_and_proofs(nodes: list[str]) -> tuple[str, list[str]]:
 
 def plain_manifest(rows: list[tuple]) -> dict[str, tuple]:
     """By leaf: subroot, root and digest of the proof."""
-    nulls_first = lambda v: (v is not None, v)
+    def nulls_first(value):
+        return value is not None, value
+
     trees = {}
     for lang in sorted({r[1] for r in rows}, key=nulls_first):
         own = sorted((r for r in rows if r[1] == lang), key=lambda r: (nulls_first(r[0]), leaf(r)))

@@ -254,3 +254,13 @@ def test_empty_tables(spark):
     assert toxicity.toxicity(docs, labels).count() == 0
     assert quality.judged_quality(docs, labels).count() == 0
     assert pseudonyms.pseudonymised(docs, "key").count() == 0
+
+
+def test_long_texts_with_many_matches_or_separators(spark):
+    # Made-up strings: 100,000 separators, 100,000 hex strings and 100,000 assignments in one text each.
+    hashes = " ".join(f"{i * 7919**7:032x}" for i in range(100_000))
+    texts = ["a-1-" * 25_000, hashes, "password=abcdefgh1 " * 100_000]
+    rows = secret_scan.scan_secrets(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in rows] == [(0, 0, 0), (0, 0, 100_000), (100_000, 0, 0)]
+    assert rows[0].spans == ""
+    assert rows[1].spans == ",".join(f"hex:{33 * i}:{33 * i + 32}" for i in range(100_000))
