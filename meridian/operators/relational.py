@@ -98,6 +98,14 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k
     return df.withColumn("__rank", rank).filter(F.col("__rank") <= k).drop("__rank")
 
 
+def top(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows by ``order``, with their ``position`` from 1.
+
+    Every task keeps its own first ``n`` rows, so only these are brought together and numbered.
+    """
+    return df.orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
 def fill(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], direction: str = "forward") -> DataFrame:
     """Carry the last non-null value forward (or the next one backward) within each key."""
     if direction == "forward":

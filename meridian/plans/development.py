@@ -1,17 +1,25 @@
-"""Activity of development teams: CI jobs by owner and runner, and who was assigned to merge requests."""
+"""Activity of development teams: CI jobs by owner and runner, merge requests, and who works with whom."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.functions.calendar import month_start
+from meridian.functions.calendar import instant, month_start
+from meridian.functions.text import all_matches
+from meridian.operators.relational import top
+from meridian.plans.namespaces import namespace_paths
 from meridian.session import use_utc
 from meridian.sources.tables import Tables
 
 UNKNOWN = -1
 MENTION = r"@([^\s,]*)"
 REMOVAL = "unassigned "
+NAMED = r"@([^\s,@]*)"
+TASK = r"[-+*.0-9] \[[%s]\]"
+REPORT_END = dt.datetime(2024, 2, 1)
 
 
 def job_totals(pipelines: DataFrame, extracts: DataFrame, users: DataFrame) -> DataFrame:
@@ -77,6 +85,60 @@ def assignments(items: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def merge_request_report(items: DataFrame, users: DataFrame) -> DataFrame:
+    """Hours to merge, labels and checklist progress of every merge request, without those of blocked users.
+
+    Hours count from the full hour of creation to the full hour of the merge.
+    """
+    blocked = users.filter("user_state = 'blocked'").select(F.col("user_id").alias("author_id"))
+    known = F.filter("labels", lambda x: x.isNotNull())
+    labels = F.coalesce(F.array_sort(F.array_distinct(F.transform(known, F.lower))), F.array().cast("array<string>"))
+
+    def hour(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / 3600)
+
+    text = F.coalesce("description", F.lit(""))
+    return items.filter("item_type = 'MergeRequest'").join(blocked, "author_id", "left_anti").select(
+        F.col("work_item_id").alias("merge_request_id"), "project_id", "author_id",
+        (hour("merged_at") - hour("created_at")).alias("hours_to_merge"),
+        F.array_join(labels, "|").alias("labels"),
+        F.array_contains(labels, "community contribution").alias("is_community_contribution"),
+        F.regexp_count(text, F.lit(TASK % " xX")).cast("long").alias("total_tasks"),
+        F.regexp_count(text, F.lit(TASK % "xX")).cast("long").alias("completed_tasks"),
+    )
+
+
+def mentions(items: DataFrame, users: DataFrame) -> DataFrame:
+    """Comments in which each author names each user, the work items they belong to, and the first and last time."""
+    notes = items.select("work_item_id", F.explode("notes").alias("note")).filter("NOT note.is_system")
+    names = F.transform(all_matches("note.note", NAMED, 1), lambda name: F.rtrim(name, F.lit(".:;!?)")))
+    people = users.select(F.col("user_id").alias("mentioned_user_id"), F.col("user_name").alias("name"))
+    at = F.col("note.created_at").alias("at")
+    found = notes.select("work_item_id", F.col("note.author_id").alias("author_id"), at, F.explode(F.array_distinct(names)).alias("name"))
+    per_item = found.join(people, "name").groupBy("author_id", "mentioned_user_id", "work_item_id").agg(
+        F.count("*").alias("comments"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
+    )
+    return per_item.groupBy("author_id", "mentioned_user_id").agg(
+        F.sum("comments").alias("comments"), F.count("*").alias("work_items"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )
+
+
+def ci_time_by_namespace(pipelines: DataFrame, extracts: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Seconds, number and users of the jobs started in a period, by top-level namespace, with the share of all seconds."""
+    jobs = pipelines.select("namespace_id", "user_id", F.explode("jobs").alias("job")).filter(
+        (F.col("job.started_at") >= instant(start)) & (F.col("job.started_at") < instant(end)) & F.col("job.finished_at").isNotNull()
+    )
+    seconds = F.sum(F.unix_seconds("job.finished_at") - F.unix_seconds("job.started_at")).alias("job_seconds")
+    by_user = jobs.groupBy("namespace_id", "user_id").agg(seconds, F.count("*").alias("jobs"))
+    tops = namespace_paths(extracts).select("namespace_id", "ultimate_parent_id")
+    top = F.coalesce("ultimate_parent_id", "namespace_id").alias("top_namespace_id")
+    totals = by_user.join(tops, "namespace_id", "left").groupBy(top).agg(
+        F.sum("job_seconds").alias("job_seconds"), F.sum("jobs").alias("jobs"), F.count_distinct("user_id").alias("users")
+    )
+    everything = by_user.agg(F.sum("job_seconds")).scalar()
+    return totals.withColumn("share", F.try_divide("job_seconds", everything))
+
+
 def job_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly seconds of finished CI jobs by namespace, user and runner, for runner cost and capacity."""
     use_utc(spark)
@@ -89,3 +151,26 @@ def assignment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, data_dir)
     return assignments(t.work_items, t.users)
+
+
+def change_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge request report: hours to merge, labels, community contributions and finished checklist items."""
+    use_utc(spark)
+    t = Tables(spark, data_dir)
+    return merge_request_report(t.work_items, t.users)
+
+
+def mention_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who names whom in comments on issues and merge requests."""
+    use_utc(spark)
+    t = Tables(spark, data_dir)
+    return mentions(t.work_items, t.users)
+
+
+def top_ci_consumers(spark: SparkSession, data_dir: str, end: dt.datetime = REPORT_END, days: int = 30, n: int = 100) -> DataFrame:
+    """The ``n`` top-level namespaces with the most CI time in the days before ``end``."""
+    use_utc(spark)
+    t = Tables(spark, data_dir)
+    totals = ci_time_by_namespace(t.ci_pipelines, t.namespace_extracts, end - dt.timedelta(days=days), end)
+    most = top(totals, [F.col("job_seconds").desc(), F.col("top_namespace_id")], n)
+    return most.select("position", "top_namespace_id", "job_seconds", "jobs", "users", "share")

@@ -122,6 +122,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("created_at", TS), ("merged_at", TS), ("closed_at", TS),
         ("notes", T.ArrayType(_struct(
             ("note_id", L), ("author_id", L), ("note", S), ("is_system", B), ("created_at", TS)))),
+        ("request_links", T.ArrayType(_struct(
+            ("link_id", L), ("link_type", S), ("opportunity_id", S), ("account_id", L), ("ticket_id", L),
+            ("request_priority", I), ("updated_at", TS)))),
     ),
     "account_changes": _struct(
         ("change_id", L), ("account_id", L), ("operation", S), ("account_name", S), ("sales_segment", S),

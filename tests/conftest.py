@@ -13,7 +13,7 @@ from meridian.session import ensure_checkpoint_dir
 
 TABLES = (
     "accounts", "charges", "namespace_extracts", "members", "raw_events", "pings", "deal_snapshots",
-    "touchpoints", "contacts", "staff_history", "tickets", "ledger_lines",
+    "touchpoints", "contacts", "staff_history", "tickets", "ledger_lines", "users", "ci_pipelines", "work_items",
 )
 
 
