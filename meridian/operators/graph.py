@@ -1,4 +1,4 @@
-"""Parent-pointer forests: roots, paths, depths and cycle handling.
+"""Parent-pointer forests (roots, paths, depths, cycles) and groups of records linked by shared keys.
 
 Paths are found by pointer doubling: each round joins every node's walk so
 far with the walk of the node it reaches next, so the number of rounds (and
@@ -111,3 +111,28 @@ def resolve_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
         "parent_missing",
     )
     return levels_kept.keep_result(result)
+
+
+def linked_groups(links: DataFrame, node: str, key: str) -> DataFrame:
+    """For each ``node`` the least node that shared keys link it to, directly or through others (``group``).
+
+    ``links`` holds a row for each node and key. Every node points at the least node known so far. In each
+    round nodes learn, through their keys, where their neighbours' pointers lead, pass it on to the node they
+    point at, and skip ahead along their own pointer. That takes about log2 rounds of the longest
+    chain. Nodes meet at their keys, never in pairs.
+    """
+    kept = _Levels()
+    pairs = kept.keep(links.select(F.col(node).alias("node"), F.col(key).alias("key")).filter("node IS NOT NULL AND key IS NOT NULL").distinct())
+    state = kept.keep(pairs.select("node", F.col("node").alias("to")).distinct())
+    before = None
+    for _ in range(MAX_LEVELS):
+        ahead = state.join(state.select(F.col("node").alias("to"), F.col("to").alias("next")), "to")
+        least = pairs.join(ahead, "node").groupBy("key").agg(F.min("next").alias("least"))
+        seen = pairs.join(least, "key").groupBy("node").agg(F.min("least").alias("least"))
+        learned = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("to")) for a, b in (("to", "least"), ("node", "least"), ("node", "next"))])
+        state = kept.keep(ahead.join(seen, "node").select(F.inline(learned)).groupBy("node").agg(F.min("to").alias("to")))
+        total = state.agg(F.sum(F.col("to").cast("decimal(38,0)"))).first()[0]  # pointers only ever go down
+        if total == before:
+            return kept.keep_result(state.select(F.col("node").alias(node), F.col("to").alias("group")))
+        before = total
+    raise RuntimeError(f"groups still grow after {MAX_LEVELS} rounds")

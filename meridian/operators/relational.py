@@ -40,16 +40,30 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_t
 
 
 def intersect_intervals(
-    a: DataFrame, b: DataFrame, key: str, start: str = "valid_from", end: str = "valid_to"
+    a: DataFrame, b: DataFrame, key: str, start: str = "valid_from", end: str = "valid_to", days: int = 30
 ) -> DataFrame:
-    """Pairs of overlapping intervals of the same key with their intersection (null end = open)."""
+    """Pairs of overlapping intervals of the same key with their intersection (null end = open).
+
+    Intervals meet in the time buckets of ``days`` that they touch, so a key with very many versions
+    compares only those that are close in time. A pair counts in the bucket where its intersection starts.
+    """
     far = F.lit("9999-12-31 00:00:00").cast("timestamp")
-    aa = a.select(*[F.col(c).alias(f"a_{c}") for c in a.columns])
-    bb = b.select(*[F.col(c).alias(f"b_{c}") for c in b.columns])
+    latest = F.greatest(a.agg(F.max(start)).scalar(), b.agg(F.max(start)).scalar())  # no intersection starts later
+
+    def bucket(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time) / (86_400 * days))
+
+    def spread(df: DataFrame, side: str) -> DataFrame:
+        rows = df.filter(F.col(end).isNull() | (F.col(start) < F.col(end)))
+        touched = F.sequence(bucket(F.col(start)), bucket(F.least(F.coalesce(end, latest), latest, far)))
+        touched = F.when(F.col(start) <= latest, touched)
+        return rows.select(*[F.col(c).alias(f"{side}_{c}") for c in df.columns], F.explode(touched).alias(f"__{side}"))
+
     lo = F.greatest(F.col(f"a_{start}"), F.col(f"b_{start}"))
     hi = F.least(F.coalesce(F.col(f"a_{end}"), far), F.coalesce(F.col(f"b_{end}"), far))
-    joined = aa.join(bb, F.col(f"a_{key}") == F.col(f"b_{key}")).filter(lo < hi)
-    return joined.withColumn(start, lo).withColumn(end, F.when(hi != far, hi))
+    near = (F.col(f"a_{key}") == F.col(f"b_{key}")) & (F.col("__a") == F.col("__b"))
+    joined = spread(a, "a").join(spread(b, "b"), near).filter((lo < hi) & (F.col("__a") == bucket(lo)))
+    return joined.drop("__a", "__b").withColumn(start, lo).withColumn(end, F.when(hi != far, hi))
 
 
 def match_any_key(
@@ -115,6 +129,37 @@ def fill(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], di
     return df.select(*[F.first(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
+def fill_across_ranges(df: DataFrame, keys: Sequence[str], ranges: str, order: Sequence[str], col: str) -> DataFrame:
+    """Carry the last non-null ``col`` forward within each key, however many rows the key has.
+
+    ``ranges`` divides each key's rows in order, for example by day. A first pass takes the last value of
+    every range and hands it to the ranges after it; a second one fills inside each range. So one task
+    sorts no more than a range. ``keys`` and ``ranges`` hold no nulls.
+    """
+    last = df.filter(F.col(col).isNotNull()).groupBy(*keys, ranges).agg(F.max_by(col, F.struct(*order)).alias("__last"))
+    present = df.select(*keys, ranges).distinct().join(last, [*keys, ranges], "left")
+    earlier = Window.partitionBy(*keys).orderBy(ranges).rowsBetween(Window.unboundedPreceding, -1)
+    handed = present.select(*keys, ranges, F.last("__last", ignorenulls=True).over(earlier).alias("__handed"))
+    inside = Window.partitionBy(*keys, ranges).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = F.coalesce(F.last(col, ignorenulls=True).over(inside), "__handed")
+    return df.join(handed, [*keys, ranges]).withColumn(col, filled).select(*df.columns)
+
+
+def running_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str], member: Sequence[str], name: str) -> DataFrame:
+    """Distinct members at each step of ``order`` (``name``) and at that or an earlier step (``name_to_date``).
+
+    A member adds to the running count where it first appears, so the count is a sum over steps and no set
+    of members is ever held. ``keys`` and ``order`` hold no nulls.
+    """
+    seen = df.select(*keys, *order, *member).distinct()
+    here = seen.groupBy(*keys, *order).agg(F.count("*").alias(name))
+    first = seen.groupBy(*keys, *member).agg(F.min(F.struct(*order)).alias("__first"))
+    new = first.groupBy(*keys, *[F.col(f"__first.{c}").alias(c) for c in order]).agg(F.count("*").alias("__new"))
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(F.coalesce("__new", F.lit(0))).over(so_far)
+    return here.join(new, [*keys, *order], "left").withColumn(f"{name}_to_date", total).drop("__new")
+
+
 def share_of_total(df: DataFrame, keys: Sequence[str], value: str, name: str = "share") -> DataFrame:
     """Each row's share of its group's total (RATIO_TO_REPORT); null when the total is 0."""
     total = F.sum(value).over(Window.partitionBy(*keys))

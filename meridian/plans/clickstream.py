@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.calendar import month_start
 from meridian.functions.events import anchored, context_entries, context_entry, ipv4_number, is_valid_json
+from meridian.operators.relational import fill_across_ranges
 from meridian.session import run_folder, use_utc
 from meridian.sources.tables import Tables
 from meridian.sources.versioned import read_back
@@ -128,6 +129,13 @@ CONTEXT_COLUMNS = [
 # Pages
 # ---------------------------------------------------------------------------
 
+def url_parameter(url: Column, name: str) -> Column:
+    """The value of a query parameter, null if the URL doesn't hold it."""
+    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+    value = F.regexp_extract(query, rf"(?:^|&){name}=([^&]*)", 1)
+    return F.when(query.rlike(rf"(?:^|&){name}="), value)
+
+
 def page_dimension_rows(urls: DataFrame) -> DataFrame:
     """Host, cleaned path, path groups and UTM parameters per distinct URL."""
     url = F.col("page_url")
@@ -138,12 +146,6 @@ def page_dimension_rows(urls: DataFrame) -> DataFrame:
     )
     segments = F.filter(F.split(F.col("clean_path"), "/"), lambda s: s != "")
 
-    def param(name: str) -> Column:
-        query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
-        value = F.regexp_extract(query, rf"(?:^|&){name}=([^&]*)", 1)
-        present = query.rlike(rf"(?:^|&){name}=")
-        return F.when(present, value)
-
     return (
         urls.select("page_url")
         .distinct()
@@ -159,9 +161,9 @@ def page_dimension_rows(urls: DataFrame) -> DataFrame:
             "clean_path",
             F.get(segments, 0).alias("path_group_1"),
             F.get(segments, 1).alias("path_group_2"),
-            param("utm_source").alias("utm_source"),
-            param("utm_medium").alias("utm_medium"),
-            param("utm_campaign").alias("utm_campaign"),
+            url_parameter(url, "utm_source").alias("utm_source"),
+            url_parameter(url, "utm_medium").alias("utm_medium"),
+            url_parameter(url, "utm_campaign").alias("utm_campaign"),
         )
     )
 
@@ -497,6 +499,27 @@ def addresses_to_country(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
     return matched.select("user_ipaddress", "ip_number", "country")
 
 
+def campaign_sessions(events: DataFrame) -> DataFrame:
+    """Sessions with the visitor's last known campaign at their start, and the form submissions it gets credit for.
+
+    A campaign holds from the event that names it until the visitor's next one, across sessions.
+    """
+    named = F.nullif(url_parameter(F.col("page_url"), "utm_campaign"), F.lit(""))
+    rows = events.select(
+        "domain_userid", "domain_sessionid", "derived_tstamp", "event_id", F.to_date("derived_tstamp").alias("day"),
+        F.coalesce(F.col("unstruct_event").contains("submit_form"), F.lit(False)).alias("submits"),
+        F.when(named.isNotNull(), F.struct(named.alias("name"), F.col("derived_tstamp").alias("at"))).alias("campaign"),
+    )
+    order = ["derived_tstamp", "event_id"]
+    carried = fill_across_ranges(rows, ["domain_userid"], "day", order, "campaign")
+    first = F.min_by(F.struct("campaign"), F.struct(*order))["campaign"]
+    return carried.groupBy("domain_userid", "domain_sessionid").agg(
+        F.min("derived_tstamp").alias("session_start"), first["name"].alias("campaign"), first["at"].alias("campaign_at"),
+        F.count("*").alias("events"), F.count_if("submits").alias("form_submissions"),
+        F.count_if(F.col("submits") & F.col("campaign").isNotNull()).alias("credited_submissions"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Registered jobs
 # ---------------------------------------------------------------------------
@@ -506,6 +529,12 @@ def _clean_with_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_contexts(clean_events(Tables(spark, data_dir).raw_events))
 
 
+def session_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and form submissions credited to the visitor's last known campaign."""
+    use_utc(spark)
+    return campaign_sessions(clean_events(Tables(spark, data_dir).raw_events))
+
+
 def clean_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep valid production tracker events, drop every copy of a repeated id, quarantine bad rows; write both by month."""
     use_utc(spark)

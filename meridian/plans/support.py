@@ -8,13 +8,17 @@ row with no shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.calendar import month_start
+from meridian.operators.relational import intersect_intervals
 from meridian.session import use_utc
 from meridian.sources.tables import Tables
 
+BACKLOG_END = dt.date(2024, 1, 31)
 SLA_TARGET_MINUTES = {"urgent": 30, "high": 240, "normal": 480, "low": 1440}
 WEEKEND_ALLOWANCE_MINUTES = 2880
 FRIDAY_CUTOFF_HOUR = {"high": 20, "normal": 16}  # UTC hour from which Friday tickets get the allowance
@@ -34,6 +38,36 @@ def priority_intervals(tickets: DataFrame) -> DataFrame:
     )
 
 
+def field_history(tickets: DataFrame, field: str) -> DataFrame:
+    """The values a ticket's field has had since the ticket was created, null before its first change."""
+    changes = F.filter(
+        F.transform("audits", lambda a, i: F.struct(a["audit_at"].alias("at"), i.alias("pos"), a["field"].alias("field"), a["new_value"].alias("value"))),
+        lambda a: (a["field"] == field) & a["at"].isNotNull(),
+    )
+    unset = F.struct(F.lit(None).cast("timestamp").alias("at"), F.lit(-1).alias("pos"), F.lit(field).alias("field"), F.lit(None).cast("string").alias("value"))
+    rows = tickets.select("ticket_id", "created_at", F.inline(F.concat(F.array(unset), changes)))
+    began = F.greatest("created_at", F.coalesce("at", "created_at"))
+    w = Window.partitionBy("ticket_id").orderBy(F.col("at").asc_nulls_first(), "pos")
+    return rows.select("ticket_id", F.col("value").alias(field), began.alias("valid_from"), F.lead(began).over(w).alias("valid_to"))
+
+
+def backlog_by_day(tickets: DataFrame, until: dt.date) -> DataFrame:
+    """Open tickets and their age at the end of each day, by the priority and service policy then in force.
+
+    Tickets that share values, days and age are counted before they are spread over the days.
+    """
+    both = intersect_intervals(field_history(tickets, "priority"), field_history(tickets, "sla_policy"), "ticket_id")
+    spans = both.join(tickets.select(F.col("ticket_id").alias("a_ticket_id"), "created_at", "solved_at"), "a_ticket_id")
+    first = F.to_date("valid_from").alias("first_day")
+    last = F.least(F.date_sub(F.to_date(F.least("valid_to", "solved_at")), 1), F.lit(until)).alias("last_day")
+    counted = spans.groupBy(F.col("a_priority").alias("priority"), F.col("b_sla_policy").alias("sla_policy"), first, last, F.to_date("created_at").alias("created")).count()
+    days = counted.filter("first_day <= last_day").withColumn("backlog_date", F.explode(F.sequence("first_day", "last_day")))
+    age = F.date_diff("backlog_date", "created")
+    return days.groupBy("backlog_date", "priority", "sla_policy").agg(
+        F.sum("count").alias("open_tickets"), F.sum(age * F.col("count")).alias("total_age_days"), F.max(age).alias("oldest_age_days")
+    )
+
+
 def sla_rows(tickets: DataFrame) -> DataFrame:
     replied = tickets.filter(F.col("first_reply_minutes").isNotNull())
     reply_at = F.col("created_at") + F.make_dt_interval(mins=F.col("first_reply_minutes"))
@@ -169,6 +203,12 @@ def ticket_priority_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return priority_intervals(_tickets(spark, data_dir))
 
 
+def ticket_backlog_daily(spark: SparkSession, data_dir: str, until: dt.date = BACKLOG_END) -> DataFrame:
+    """Open tickets at the end of each day, by the priority and service policy in force."""
+    use_utc(spark)
+    return backlog_by_day(Tables(spark, data_dir).tickets, until)
+
+
 def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each replied ticket met the first-reply target for the priority in force at reply."""
     return sla_rows(_tickets(spark, data_dir))

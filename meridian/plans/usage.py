@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions import json as J
 from meridian.functions.calendar import month_start, week_start_sunday
+from meridian.operators.relational import running_distinct
 from meridian.plans.revenue import expand_monthly_revenue
 from meridian.session import run_folder, use_utc
 from meridian.sources.tables import Tables
@@ -32,13 +33,14 @@ WIDE_COUNTERS = (
 )
 
 
+def version_part(i: int) -> Column:
+    """The ``i``-th number of a version such as 16.3.1-ee, null if it isn't a number."""
+    part = F.get(F.split("version", r"\."), i)
+    return F.when(part.rlike(r"^[0-9]+$"), part.try_cast("int"))
+
+
 def conformed_pings(pings: DataFrame) -> DataFrame:
     doc = J.parse("stats_payload")
-    parts = F.split("version", r"\.")
-
-    def version_part(i: int):
-        p = F.get(parts, i)
-        return F.when(p.rlike(r"^[0-9]+$"), p.try_cast("int"))
 
     def count(name: str):
         v = J.integer(J.field(doc, f"$.counts.{name}"))
@@ -75,11 +77,11 @@ def _leaves(doc: Column, max_depth: int) -> Column:
     return F.filter(level, lambda x: J.members(x["value"]).isNull())
 
 
-def flatten_payloads(pings: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
-    """(one row per leaf path, pings whose payload is not valid JSON)."""
-    parsed = pings.select("ping_id", "instance_id", "recorded_at", "stats_payload", J.parse("stats_payload").alias("doc"))
+def flatten_payloads(pings: DataFrame, max_depth: int = MAX_DEPTH, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(one row per leaf path with the ``keep`` columns of its ping, pings whose payload is not valid JSON)."""
+    parsed = pings.select("ping_id", "instance_id", "recorded_at", *keep, J.parse("stats_payload").alias("doc"))
     invalid = parsed.filter(F.col("doc").isNull()).select("ping_id", "instance_id", "recorded_at")
-    rows = parsed.select("ping_id", "instance_id", "recorded_at", F.inline(_leaves(F.col("doc"), max_depth)).alias("metric_path", "value"))
+    rows = parsed.select("ping_id", "instance_id", "recorded_at", *keep, F.inline(_leaves(F.col("doc"), max_depth)).alias("metric_path", "value"))
     as_int = J.integer(F.col("value"))
     timed_out = F.coalesce(as_int == -1, F.lit(False))
     return (
@@ -91,11 +93,25 @@ def flatten_payloads(pings: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[Data
             F.when(timed_out, F.lit(0).cast("long")).otherwise(as_int).alias("metric_value"),
             J.as_text(F.col("value")).alias("raw_value"),
             timed_out.alias("is_timed_out"),
+            *keep,
         ),
         invalid,
     )
 
 
+def metric_adoption(pings: DataFrame) -> DataFrame:
+    """Installations that report each metric, by edition and product version, and between which versions it exists."""
+    line, version = ["metric_path", "edition", "is_pre_release"], ["major_version", "minor_version"]
+    known = pings.withColumns(
+        {"major_version": version_part(0), "minor_version": version_part(1), "is_pre_release": F.col("version").contains("-pre")}
+    ).filter("major_version IS NOT NULL AND minor_version IS NOT NULL")
+    reported = flatten_payloads(known, keep=["host_id", *line[1:], *version])[0].filter("raw_value IS NOT NULL")
+    counted = running_distinct(reported, line, version, ["instance_id", "host_id"], "installations")
+    name = F.concat_ws(".", *version)
+    whole = Window.partitionBy(*line).orderBy(*version).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counted.withColumns({"first_version": F.first(name).over(whole), "last_version": F.last(name).over(whole)})
+
+
 def valid_counters(flat: DataFrame) -> DataFrame:
     return flat.filter(
         F.col("metric_path").startswith("counts.") & F.col("metric_value").isNotNull() & ~F.col("is_timed_out")
@@ -282,6 +298,11 @@ def flatten_ping_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def metric_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each usage metric, edition and version, how many installations report it there and up to there."""
+    return metric_adoption(_pings(spark, data_dir))
+
+
 def ping_metric_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counter usage per installation from each month's last report."""
     return monthly_counters(flatten_payloads(_pings(spark, data_dir))[0])
