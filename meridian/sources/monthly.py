@@ -49,6 +49,7 @@ class MonthlyTable:
             (
                 rows.filter(F.col(self.month).isin([dt.date.fromisoformat(m) for m in months]))
                 .withColumn("digest", digests[F.col(self.month)])
+                .hint("rebalance", self.month)  # few files for small months, several tasks for large ones
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy(self.month, "digest").parquet(self.path)
             )
