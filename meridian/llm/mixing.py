@@ -84,16 +84,14 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The rows of the mix with the columns of ``docs``: a document appears once per epoch that takes it.
 
     Texts stay whole, so the document at a source's cut may exceed the budget by part of its words.
-    ``settings`` are those of :func:`mix_sources`.
+    ``settings`` are those of :func:`mix_sources`. Every row counts by itself, whether its id is null,
+    repeated or its own.
     """
-    copies = (
-        mix_sources(docs, **settings).filter("taken > 0")
-        .groupBy("doc_id", "source", "size").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).alias("copies"))
-        .select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), "copies")
-    )
-    same = docs["doc_id"].eqNullSafe(copies["mix_id"]) & docs["source"].eqNullSafe(copies["mix_source"])
-    rows = docs.join(copies, same).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return rows.select(*[docs[c] for c in docs.columns])
+    rows = stored(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mix-rows")
+    taken = mix_sources(rows.select(F.col("mix_row").alias("doc_id"), "text", "source"), **settings).filter("taken > 0")
+    copies = taken.select(F.col("doc_id").alias("mix_row"), F.ceil(F.col("taken") / F.col("size")).alias("copies"))
+    repeated = rows.join(copies, "mix_row").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*docs.columns)
 
 
 def mix_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ can turn them back.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterable, Iterator
 from datetime import date, datetime, timedelta
 from hashlib import blake2b
@@ -96,6 +97,10 @@ FORMATS = {
 PATTERNS = {name: re.compile(pattern.replace("MONTH", _MONTH)) for name, pattern in FORMATS.items()}
 ANY_FORMAT = re.compile("|".join(pattern.pattern for pattern in PATTERNS.values()))
 SOCIAL = PATTERNS["social"]
+#: Country codes of phone numbers: those of one and two digits, and three digits for all others.
+COUNTRY_CODE = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3}")
+#: The session setting that holds the key.
+KEY_SETTING = "spark.meridian.pseudonymKey"
 #: Formats that end a longer run of digits where they start inside it.
 INNER = ("card", "address", "date", "social", "phone")
 
@@ -172,7 +177,9 @@ class Pseudonyms:
 
     def _email(self, text: str) -> str:
         name, _, domain = text.partition("@")
-        return f"{self._characters('email', name)}@{domain}"
+        small = "".join(c.lower() if c.isascii() else c for c in name)
+        new = "".join(c.upper() if "A" <= old <= "Z" else c for c, old in zip(self._characters("email", small), name, strict=True))
+        return f"{new}@{domain}"
 
     def _iban(self, text: str) -> str | None:
         plain = text.replace(" ", "")
@@ -215,8 +222,9 @@ class Pseudonyms:
         return text
 
     def _phone(self, text: str) -> str:
-        country = re.match(r"\+[0-9]{1,3}(?=[^0-9])|\+[0-9]{2}|", text)
-        return self._characters("phone", text, country.end())
+        digits = re.sub("[^0-9]", "", text)
+        country = COUNTRY_CODE.match(digits)[0] if text[0] == "+" else ""
+        return _laid_out(country + self._characters(f"phone {country}", digits[len(country) :]), text)
 
 
 def _group_starts(text: str, start: int, end: int) -> list[int]:
@@ -225,9 +233,9 @@ def _group_starts(text: str, start: int, end: int) -> list[int]:
 
 
 def _laid_out(characters: str, layout: str) -> str:
-    """``characters`` with the spaces and hyphens of ``layout``."""
+    """``characters`` with the spaces and punctuation of ``layout``."""
     left = iter(characters)
-    return "".join(c if c in " -" else next(left) for c in layout)
+    return "".join(next(left) if c.isalnum() else c for c in layout)
 
 
 def pseudonymised(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
@@ -237,7 +245,7 @@ def pseudonymised(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
     valid check digits, IPv4 addresses, phone and social security numbers, and existing dates from
     1900 to 2099. Mail domains and country codes stay. Text that only looks like such a value but
     fails its check is left alone. Values may stand side by side: each is read by itself, so it has the
-    same pseudonym there as alone. Of a card and a short number after it, the number stays. ``n_chars`` changes only with the length of addresses and of
+    same pseudonym there as alone. A phone number keeps its pseudonym in every layout, and an e-mail name in either case. Of a card and a short number after it, the number stays. ``n_chars`` changes only with the length of addresses and of
     written months, and is brought up to date if the table has it.
 
     Null and empty texts stay as they are; repeated rows are treated alike; an empty table gives an
@@ -260,6 +268,11 @@ def pseudonymised(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
     return done.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.coalesce(F.length("text"), F.lit(0)).cast(kind)))
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key from the setting ``spark.meridian.pseudonymKey``; without it a new one that nobody knows."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex()
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their personal data replaced by pseudonyms of the same format."""
-    return pseudonymised(read_table(spark, data_dir, "documents"), "corpus")
+    return pseudonymised(read_table(spark, data_dir, "documents"), session_key(spark))

@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meridian.llm.shared import read_table
 
-#: One strict term rejects an address by itself.
-STRICT_TERMS = ("casino", "porn", "porno", "xxx", "viagra", "escort", "spam", "hentai", "jackpot", "torrent")
-#: Terms that also occur in harmless addresses; several different ones reject.
+#: Address terms of adult, gambling, pill and loan sites, and their weights. A strict term rejects an address by
+#: itself; of the soft ones, which harmless addresses hold too, several different ones reject.
+REJECT_AT = 2
+STRICT_TERMS = (
+    "blowjob", "camgirls", "casino", "casinos", "cialis", "escorts", "gangbang", "hentai", "levitra", "milf", "porn", "porno", "sexcam", "sportsbook",
+    "viagra", "xxx",
+)
 SOFT_TERMS = (
-    "ads", "adult", "bet", "bets", "bonus", "cheap", "click", "deal", "farm", "free", "loan", "pills", "poker", "sexy", "slots", "track",
-    "win", "x",
+    "adult", "amateur", "babes", "bet", "bets", "betting", "bonus", "cheap", "dating", "deposit", "free", "gambling", "girls", "hookup", "hot", "jackpot",
+    "loans", "lottery", "nude", "odds", "payday", "pharmacy", "pills", "poker", "prescription", "replica", "roulette", "sex", "sexy", "singles",
+    "slots", "webcam", "win",
 )
-REJECT_AT = 2
+TERMS = dict.fromkeys(SOFT_TERMS, 1) | dict.fromkeys(STRICT_TERMS, REJECT_AT)
 #: Host rules: verdict and rule, read as host and start of the path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 _UPPER_TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -66,6 +71,8 @@ class Vocabulary:
         self.search.make_automaton()
 
     def weigh(self, text: str) -> int:
+        if not len(self.search):  # a search without terms can't run
+            return 0
         text = text.translate(_UPPER_TO_LOWER)
         hits = {}
         for last, (term, weight) in self.search.iter(text):
@@ -74,26 +81,26 @@ class Vocabulary:
         return sum(hits.values())
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = RULES, terms: Mapping[str, int] = TERMS) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every address.
 
     ``pages`` needs ``page_id`` and ``url``; other columns are ignored. The longest fitting rule
-    decides. Without one, terms do: a strict term in host, path or query string, or ``REJECT_AT``
-    different soft ones in host and path, block. Query strings are full of harmless short words, so soft
-    terms don't count there. A null address, or one without ``://``, has an empty host and path and is
+    decides. Without one, ``terms`` do: an address is blocked if the weights of the different terms in
+    its host and path add up to ``REJECT_AT``. In the query string, which is full of harmless short words,
+    only terms that reach this by themselves count. A null address, or one without ``://``, has an empty host and path and is
     allowed. Repeated rows are judged each; an empty table gives an empty result.
     """
-    rules = tuple(rules)
+    rules, terms = tuple(rules), dict(terms)
+    strict = {term: weight for term, weight in terms.items() if weight >= REJECT_AT}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = HostRules(rules)
-        strict = dict.fromkeys(STRICT_TERMS, REJECT_AT)
-        terms, query_terms = Vocabulary(dict.fromkeys(SOFT_TERMS, 1) | strict), Vocabulary(strict)
+        listed, listed_strict = Vocabulary(terms), Vocabulary(strict)
         for batch in batches:
             rows = []
             for url in batch.column(1).to_pylist():
                 host, path = split_url(url)
-                weight = max(terms.weigh(host + path), query_terms.weigh(query_string(url)))
+                weight = max(listed.weigh(host + path), listed_strict.weigh(query_string(url)))
                 rule, verdict = known.find(host, path) or (None, "block" if weight >= REJECT_AT else "allow")
                 rows.append((host, path, rule, verdict))
             columns = zip(*rows, strict=True) if rows else [()] * 4

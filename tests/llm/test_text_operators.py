@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 from math import log2
 
 import pytest
@@ -264,3 +265,39 @@ def test_long_texts_with_many_matches_or_separators(spark):
     assert [(r.n_assign, r.n_access, r.n_hex) for r in rows] == [(0, 0, 0), (0, 0, 100_000), (100_000, 0, 0)]
     assert rows[0].spans == ""
     assert rows[1].spans == ",".join(f"hex:{33 * i}:{33 * i + 32}" for i in range(100_000))
+
+
+def test_every_row_of_a_mix_counts_by_itself(spark):
+    # Every source gives all it has twice: rows without an id, with a shared id, and exact copies.
+    rows = [(None, "one two", "a")] * 3 + [(None, "x y z", "a"), (7, "p q", "b"), (7, "r s", "b"), (8, "t", None), (9, "", "b"), (10, None, "b")]
+    mixed = mixing.mixed_documents(documents(spark, rows), share=2.0).select("doc_id", "text", "source").collect()
+    assert Counter(map(tuple, mixed)) == Counter([r for r in rows if r[1]] * 2)
+
+
+def test_pseudonyms_are_the_same_in_every_layout():
+    names = pseudonyms.Pseudonyms("test key")
+
+    def digits(text: str) -> str:
+        return re.sub("[^0-9]", "", names.replace(text))
+
+    assert digits("555-123-4567") == digits("(555) 123-4567") == digits("555.123.4567") != "5551234567"
+    assert digits("+44 20 7946 0958") == digits("+442079460958") != "442079460958"
+    assert digits("+1 555 123 4567") == digits("+15551234567")
+    assert names.replace("Ann.Lee@x.com").lower() == names.replace("ann.lee@x.com") != "ann.lee@x.com"
+    back = pseudonyms.Pseudonyms("test key", undo=True)
+    for text in ("(555) 123-4567", "+44 20 7946 0958", "+15551234567", "Ann.LEE@x.com"):
+        assert back.replace(names.replace(text)) == text
+
+
+def test_unseen_addresses_are_judged_by_general_terms(spark):
+    urls = {
+        "https://royal-casino.example.io/": "block", "http://cheap-pharmacy.example.io/pills": "block", "http://a.io/hot/girls/webcam": "block",
+        "http://payday.example.io/cheap-loans": "block", "https://a.io/search?q=porn+videos": "block",
+        "https://a.io/click/track/1": "allow", "https://a.io/wiki/Spam_(food)": "allow", "https://a.io/x/free-software": "allow",
+        "https://farm.example.io/ads": "allow", "https://a.io/essex/alphabets": "allow", "https://a.io/?q=free&sort=hot": "allow",
+    }
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()} == dict(enumerate(urls.values()))
+    own = url_filter.judge_urls(pages, terms={"farm": 1, "ads": 1}).filter("verdict = 'block'").collect()
+    assert [r.host for r in own] == ["farm.example.io"]
+    assert url_filter.judge_urls(pages.limit(0)).collect() == []
