@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meridian.llm.mixing import mixed_documents
 from meridian.llm.near_duplicates import unique_documents
-from meridian.llm.pseudonyms import pseudonymised
+from meridian.llm.pseudonyms import pseudonymised, session_key
 from meridian.llm.quality import good_documents
 from meridian.llm.segmentation import default_model, sampled_segmentations
 from meridian.llm.shared import read_table, stored
@@ -28,7 +28,7 @@ def keep_unique(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
-    return pseudonymised(docs, "corpus")
+    return pseudonymised(docs, session_key(spark))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

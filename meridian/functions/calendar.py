@@ -77,6 +77,15 @@ def add_months_py(d: dt.date, months: int) -> dt.date:
     return dt.date(idx // 12, idx % 12 + 1, 1)
 
 
+def collected_time(value: dt.datetime | None) -> dt.datetime | None:
+    """A time that Spark handed to Python, in UTC and without a zone.
+
+    Collected times are in the zone of the machine that runs the driver, so they must pass through here
+    before they are stored, compared or handed back with :func:`instant`.
+    """
+    return value and value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
 def instant(value: dt.datetime) -> Column:
     """A timestamp literal; a value without a zone is UTC, whatever zone the calling machine uses."""
     return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.functions.calendar import instant, to_date_literal
+from meridian.functions.calendar import collected_time, instant, to_date_literal
 from meridian.operators.checks import DataTestFailed
 from meridian.operators.graph import resolve_paths
 from meridian.operators.history import (
@@ -208,7 +208,7 @@ def apply_extracts(
     if cursor is not None:
         pending = pending.filter(F.col("uploaded_at") > instant(dt.datetime.fromisoformat(cursor)))
     # The extract times are a short list of load timestamps (one per load), not data rows.
-    times = sorted(r[0] for r in pending.collect())
+    times = sorted(collected_time(r[0]) for r in pending.collect())
     history = table.read()
     if history is None:
         empty_schema = deduped.select("namespace_id", *columns).schema
@@ -218,7 +218,7 @@ def apply_extracts(
             F.lit(None).cast("timestamp").alias("valid_to"),
         )
     for t in times:
-        current = deduped.filter(F.col("uploaded_at") == F.lit(t)).drop("uploaded_at")
+        current = deduped.filter(F.col("uploaded_at") == instant(t)).drop("uploaded_at")
         merged = merge(history, current, "namespace_id", columns, t).select(*stored_columns)
         version = table.write(merged)
         written = table.read(version)

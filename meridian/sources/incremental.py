@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.functions.calendar import instant
+from meridian.functions.calendar import collected_time, instant
 from meridian.sources.versioned import HadoopFS, VersionedTable
 
 OVERLAP = dt.timedelta(minutes=30)
@@ -27,11 +27,9 @@ class InvertedWindow(ValueError):
 
 def extract_window(target: DataFrame | None, cursor_col: str, as_of: dt.datetime, overlap: dt.timedelta = OVERLAP):
     """(start, end): start = target's greatest cursor minus ``overlap``; end = ``as_of``."""
-    newest = target.agg(F.max(cursor_col)).first()[0] if target is not None else None
+    newest = collected_time(target.agg(F.max(cursor_col)).first()[0]) if target is not None else None
     if newest is None:
         return None, as_of
-    if newest.tzinfo is not None:
-        newest = newest.replace(tzinfo=None)
     start = newest - overlap
     if start > as_of:
         raise InvertedWindow(f"extraction window starts at {start}, after its end {as_of}")
@@ -64,7 +62,7 @@ def sync_incremental(
     merged = changes if target is None else upsert(target.select(*source.columns), changes, key, cursor_col)
     version = table.write(merged.select(*source.columns))
     written = table.read(version)
-    new_cursor = written.agg(F.max(cursor_col)).first()[0]
+    new_cursor = collected_time(written.agg(F.max(cursor_col)).first()[0])
     table.publish(version, cursor=new_cursor.isoformat() if new_cursor else None)
     return written
 

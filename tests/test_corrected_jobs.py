@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.plans import clickstream, finance, operations, people, planning, subscriptions, usage
+from meridian.plans import clickstream, finance, namespaces, operations, people, planning, subscriptions, usage
 from meridian.sources.files import deterministic_sample, expire_partitions
+from meridian.sources.incremental import extract_window
 from meridian.sources.tables import SCHEMAS, Tables
 from meridian.sources.versioned import VersionedTable
 from meridian.streaming import clickstream as streams
@@ -192,3 +194,41 @@ def test_payloads_are_read_and_parsed_once(spark, tiny):
     flat, _ = usage.flatten_payloads(Tables(spark, tiny).pings)
     plan = flat._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 1 and plan.count("Generate") == 1
+
+
+def test_equity_keeps_the_rate_of_its_lines(spark):
+    equity = {"account_number": 3000, "account_type": "Equity"}
+    later = {**equity, "posting_period": DAY(2023, 2, 1), "transaction_date": DAY(2023, 2, 3), "amount": Decimal(100), "exchange_rate": Decimal(2)}
+    unrated = {**equity, "amount": Decimal(10), "exchange_rate": None}
+    found = finance.balance_rows(lines(spark, equity, unrated, later)).orderBy("posting_period").collect()
+    assert [r.balance_usd for r in found] == [510, 710]  # 500 and 10 at rate 1, then 100 at rate 2
+
+
+@pytest.fixture(params=["America/New_York", "Asia/Tokyo"])
+def elsewhere(request, monkeypatch):
+    """The driver's machine in another time zone; the session stays in UTC."""
+    monkeypatch.setenv("TZ", request.param)
+    time.tzset()
+    yield
+    monkeypatch.undo()
+    time.tzset()
+
+
+def history_of(spark, tiny):
+    df = namespaces.namespace_snapshot_merge(spark, tiny)
+    return sorted(map(tuple, df.select(*[F.col(c).cast("string") for c in df.columns]).collect()), key=repr)
+
+
+@pytest.fixture(scope="module")
+def history_in_utc(spark, tiny):
+    return history_of(spark, tiny)
+
+
+def test_histories_do_not_depend_on_the_drivers_zone(spark, tiny, history_in_utc, elsewhere):
+    assert history_of(spark, tiny) == history_in_utc
+
+
+def test_extract_windows_do_not_depend_on_the_drivers_zone(spark, elsewhere):
+    target = spark.sql("SELECT TIMESTAMP '2023-03-12 12:00:00' AS updated_at")
+    as_of = dt.datetime(2023, 3, 12, 13)
+    assert extract_window(target, "updated_at", as_of) == (dt.datetime(2023, 3, 12, 11, 30), as_of)
