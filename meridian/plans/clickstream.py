@@ -55,8 +55,9 @@ def flag_raw_events(raw: DataFrame) -> DataFrame:
         & (F.col("app_id") != "staging-app")
         & ~F.coalesce(F.col("v_tracker").startswith("test"), F.lit(False))
     )
-    copies = F.count("*").over(Window.partitionBy("event_id"))
-    single = kept.withColumn("__copies", copies).filter("__copies = 1").drop("__copies")
+    # Only ids are shuffled to find the repeated ones; these are few, so whole events mostly stay where they are.
+    repeated = kept.groupBy(F.col("event_id").alias("__repeated")).count().filter("count > 1").select("__repeated")
+    single = kept.join(repeated, F.col("event_id").eqNullSafe(F.col("__repeated")), "left_anti")
     device_time = F.col("dvce_created_tstamp")
     reason = (
         F.when(F.col("contexts").isNotNull() & ~is_valid_json("contexts"), "invalid_contexts_json")

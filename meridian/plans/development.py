@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.calendar import instant, month_start
@@ -139,6 +139,37 @@ def ci_time_by_namespace(pipelines: DataFrame, extracts: DataFrame, start: dt.da
     return totals.withColumn("share", F.try_divide("job_seconds", everything))
 
 
+def running_jobs(pipelines: DataFrame) -> DataFrame:
+    """Peak and total load of CI jobs by full hour and runner type.
+
+    Jobs are cut at the hours they run through. Within an hour, starts count up and ends count down in order of
+    time, so no job is compared with another, and jobs that start or end together are summed first.
+    """
+    jobs = pipelines.select(F.explode("jobs").alias("job")).select("job.runner_type", "job.started_at", "job.finished_at").filter("started_at < finished_at")
+    tick = F.expr("INTERVAL 1 MICROSECOND")
+    hours = F.sequence(F.date_trunc("hour", "started_at"), F.date_trunc("hour", F.col("finished_at") - tick), F.expr("INTERVAL 1 HOUR"))
+    parts = jobs.withColumn("hour_start", F.explode(hours)).select(
+        "hour_start", "runner_type", F.greatest("started_at", "hour_start").alias("start"),
+        F.least(F.col("finished_at"), F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("finish"),
+    )
+    keys = ["hour_start", "runner_type"]
+    seconds = (F.unix_micros("finish") - F.unix_micros("start")) / 1e6
+    changes = parts.select(
+        *keys,
+        F.inline(
+            F.array(
+                F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), seconds.alias("seconds")),
+                F.struct(F.col("finish").alias("at"), F.lit(-1).alias("change"), F.lit(0.0).alias("seconds")),
+            )
+        ),
+    )
+    moments = changes.groupBy(*keys, "at").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("jobs"), F.sum("seconds").alias("seconds"))
+    so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return moments.withColumn("running", F.sum("change").over(so_far)).groupBy(*keys).agg(
+        F.max("running").alias("peak_jobs"), F.sum("jobs").alias("jobs"), F.sum("seconds").alias("running_seconds")
+    )
+
+
 def job_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly seconds of finished CI jobs by namespace, user and runner, for runner cost and capacity."""
     use_utc(spark)
@@ -167,6 +198,12 @@ def mention_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions(t.work_items, t.users)
 
 
+def runner_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly peak and total load of CI jobs per runner type, for sizing runner fleets."""
+    use_utc(spark)
+    return running_jobs(Tables(spark, data_dir).ci_pipelines)
+
+
 def top_ci_consumers(spark: SparkSession, data_dir: str, end: dt.datetime = REPORT_END, days: int = 30, n: int = 100) -> DataFrame:
     """The ``n`` top-level namespaces with the most CI time in the days before ``end``."""
     use_utc(spark)

@@ -281,13 +281,17 @@ def _bands(col: F.Column, bands, top: str) -> F.Column:
 def descending_rank(df: DataFrame, value: str, name: str) -> DataFrame:
     """SQL RANK() by ``value`` descending over the whole table.
 
-    Ranks are computed over the distinct values with their multiplicities
-    (rank = 1 + rows with a larger value), so only the distinct values pass
-    through the single ordered window, not every row.
+    The distinct values are sorted into ranges. A value's rank is one more than the
+    rows of all higher ranges and those with a larger value in its own, so no task
+    sorts more than a range.
     """
     counts = df.groupBy(value).agg(F.count("*").alias("__c"))
-    w = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(value, (F.coalesce(F.sum("__c").over(w), F.lit(0)) + 1).cast("int").alias(name))
+    ranges = counts.repartitionByRange(F.col(value).desc()).withColumn("__range", F.spark_partition_id()).checkpoint()
+    higher = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = ranges.groupBy("__range").agg(F.sum("__c").alias("__n")).select("__range", F.coalesce(F.sum("__n").over(higher), F.lit(0)).alias("__start"))
+    larger = Window.partitionBy("__range").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.col("__start") + F.coalesce(F.sum("__c").over(larger), F.lit(0)) + 1
+    ranks = ranges.join(starts, "__range").select(value, rank.cast("int").alias(name))
     return df.join(ranks, value, "left")
 
 

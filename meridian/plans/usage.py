@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from meridian.functions import json as J
 from meridian.functions.calendar import month_start, week_start_sunday
 from meridian.operators.relational import running_distinct
-from meridian.plans.revenue import expand_monthly_revenue
+from meridian.plans.revenue import arr_mart, expand_monthly_revenue
 from meridian.session import run_folder, use_utc
 from meridian.sources.tables import Tables
 
 MAX_DEPTH = 5
+STAGE_ACTIVITY = ("plan.issues_created", "create.merge_requests_authored", "verify.ci_pipelines_run")
 ROUNDING_GUARD = 1e-9
 WIDE_COUNTERS = (
     "counts.issues",
@@ -112,6 +113,34 @@ def metric_adoption(pings: DataFrame) -> DataFrame:
     return counted.withColumns({"first_version": F.first(name).over(whole), "last_version": F.last(name).over(whole)})
 
 
+def health_feed(pings: DataFrame, mart: DataFrame) -> DataFrame:
+    """Each licensed installation's last report of every month, with licence use, activity and the subscription's ARR.
+
+    Every installation of a subscription carries its whole ARR.
+    """
+    doc = J.parse("stats_payload")
+
+    def activity(path: str) -> Column:
+        value = J.integer(J.field(doc, f"$.usage_activity_by_stage_monthly.{path}"))
+        return F.when(value >= 0, value)
+
+    keys = ["subscription_name", "instance_id", "host_id"]
+    measures = {name.split(".")[1]: activity(name) for name in STAGE_ACTIVITY}
+    read = pings.filter("subscription_name IS NOT NULL").select(
+        *keys, month_start("recorded_at").alias("report_month"), "recorded_at", "ping_id", "active_user_count", "license_user_count",
+        *[value.alias(name) for name, value in measures.items()],
+    )
+    last = F.max_by(F.struct("ping_id", "active_user_count", "license_user_count", *measures), F.struct("recorded_at", "ping_id"))
+    latest = read.groupBy("report_month", *keys).agg(last.alias("last")).select("report_month", *keys, "last.*")
+    arr = mart.groupBy("subscription_name", F.col("mrr_month").alias("report_month")).agg(F.sum("arr").alias("arr"))
+    used, licensed = F.col("active_user_count"), F.col("license_user_count")
+    share = F.when(F.coalesce(licensed, F.lit(0)) == 0, 0.0).otherwise(F.round(used / licensed, 4))
+    return latest.join(arr, ["subscription_name", "report_month"], "left").select(
+        "report_month", *keys, "ping_id", "active_user_count", "license_user_count", share.alias("license_utilisation"), *measures,
+        F.coalesce("arr", F.lit(0)).cast("decimal(18,2)").alias("subscription_arr"),
+    )
+
+
 def valid_counters(flat: DataFrame) -> DataFrame:
     return flat.filter(
         F.col("metric_path").startswith("counts.") & F.col("metric_value").isNotNull() & ~F.col("is_timed_out")
@@ -303,6 +332,11 @@ def metric_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_adoption(_pings(spark, data_dir))
 
 
+def customer_health_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly feed for customer success: licence use, feature activity and ARR of each licensed installation."""
+    return health_feed(_pings(spark, data_dir), arr_mart(spark, data_dir))
+
+
 def ping_metric_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counter usage per installation from each month's last report."""
     return monthly_counters(flatten_payloads(_pings(spark, data_dir))[0])

@@ -64,15 +64,17 @@ def attribute_at(points: DataFrame, rows: DataFrame, date_col: str, attrs: dict[
     )
 
 
-def _span_months() -> Column:
-    return F.sequence(F.lit(SPAN_START), F.lit(SPAN_END.replace(day=1)), F.expr("INTERVAL 1 MONTH"))
+def staff_span(staff: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last day of the months that the staff history covers."""
+    first, last = staff.agg(F.trunc(F.min("hire_date"), "month"), F.last_day(F.max("effective_date"))).first()
+    return first or SPAN_START, last or SPAN_END
 
 
-def headcount(staff: DataFrame, split_country: bool = False) -> DataFrame:
-    """Monthly start, end and average headcount, hires and separations by department."""
+def headcount(staff: DataFrame, split_country: bool = False, span: tuple[dt.date, dt.date] = (SPAN_START, SPAN_END)) -> DataFrame:
+    """Monthly start, end and average headcount, hires and separations by department, from the first to the last day of ``span``."""
     rows = dedupe_staff(staff)
     spells = employment_spells(rows)
-    lo, hi = F.lit(SPAN_START), F.lit(SPAN_END)
+    lo, hi = map(F.lit, span)
     overlapping = spells.filter((F.col("spell_start") <= hi) & (F.col("spell_end").isNull() | (F.col("spell_end") >= lo)))
     months = overlapping.select(
         "employee_id",
@@ -135,7 +137,7 @@ def headcount(staff: DataFrame, split_country: bool = False) -> DataFrame:
         grid = groups.distinct()
     else:
         grid = rows.select(F.col("department_key").alias("department")).distinct().select(
-            "department", F.explode(_span_months()).alias("month")
+            "department", F.explode(F.sequence(month_start(lo), month_start(hi), F.expr("INTERVAL 1 MONTH"))).alias("month")
         )
     out = grid
     for p in parts:

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.plans import clickstream, finance, namespaces, operations, people, planning, subscriptions, usage
+from meridian.plans import clickstream, finance, namespaces, operations, people, planning, subscriptions, usage, workforce
 from meridian.sources.files import deterministic_sample, expire_partitions
 from meridian.sources.incremental import extract_window
 from meridian.sources.tables import SCHEMAS, Tables
@@ -232,3 +232,12 @@ def test_extract_windows_do_not_depend_on_the_drivers_zone(spark, elsewhere):
     target = spark.sql("SELECT TIMESTAMP '2023-03-12 12:00:00' AS updated_at")
     as_of = dt.datetime(2023, 3, 12, 13)
     assert extract_window(target, "updated_at", as_of) == (dt.datetime(2023, 3, 12, 11, 30), as_of)
+
+
+def test_plan_covers_the_whole_staff_history(spark, tiny):
+    staff = Tables(spark, tiny).staff_history
+    first, last = workforce.staff_span(staff)
+    plan = spark.createDataFrame([("nobody", first, 1, Decimal(1))], "department string, month date, planned_headcount long, planned_promotion_spend decimal(18,2)")
+    months = operations.plan_versus_actual(staff, plan).agg(F.min("month"), F.max("month"), F.sum("actual_headcount")).first()
+    assert (months[0], months[1]) == (first, last.replace(day=1)) and first < workforce.SPAN_START < workforce.SPAN_END <= last
+    assert months[2] == workforce.headcount(staff, span=(first, last)).agg(F.sum("end_headcount")).first()[0] > 0

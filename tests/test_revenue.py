@@ -33,3 +33,15 @@ def test_build_resumes_after_stop(spark, small, tmp_path):
     resumed = revenue.run_revenue_build(spark, t.charges, t.accounts, root, "b1")
     fresh = revenue.run_revenue_build(spark, t.charges, t.accounts, str(tmp_path / "other"), "b1")
     assert sorted(resumed.collect()) == sorted(fresh.collect())
+
+
+def test_ranks_over_several_ranges_equal_a_plain_rank(spark):
+    values = [None, None, *[i * 37 % 101 for i in range(300)]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = revenue.descending_rank(df, "v", "r").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = {r.id: r.r for r in ranked if r.v is not None}
+    assert found == {i: 1 + sum(w is not None and w > v for w in values) for i, v in enumerate(values) if v is not None}
