@@ -144,6 +144,42 @@ def retention_by_cohort(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def qualified_leads(events: DataFrame, extracts: DataFrame, members: DataFrame, users: DataFrame) -> DataFrame:
+    """Top-level groups that started a trial: the stages they used before paying and the people who joined.
+
+    Groups that paid before their trial, and groups whose owner isn't active, are left out.
+    """
+    newest = extracts.agg(F.max("uploaded_at")).scalar()
+    latest = F.min_by(
+        F.struct("owner_id", "created_at", "namespace_type"), F.struct(-F.unix_micros("updated_at"), "owner_id", "created_at", "namespace_type")
+    )
+    groups = extracts.filter(F.col("uploaded_at") == newest).groupBy("namespace_id").agg(latest.alias("last")).select("namespace_id", "last.*")
+    tops = namespace_paths(extracts).filter("namespace_id = ultimate_parent_id").select("namespace_id")
+    trials = extracts.filter("plan_name = 'trial'").groupBy("namespace_id").agg(F.min("uploaded_at").alias("trial_seen_at"))
+    paid = plan_runs(extracts).filter(F.col("plan_name").isin(*PAID_PLANS)).groupBy("namespace_id").agg(F.min("run_start").alias("paid_at"))
+    owners = users.filter("user_state = 'active'").select(F.col("user_id").alias("owner_id"))
+    leads = groups.filter("namespace_type = 'Group'").join(owners, "owner_id").join(tops, "namespace_id").join(trials, "namespace_id")
+    leads = leads.join(paid, "namespace_id", "left").filter("paid_at IS NULL OR paid_at >= trial_seen_at")
+
+    first, day = F.to_date("created_at"), F.to_date("event_created_at")
+    in_time = day.between(first, F.date_add(first, 365)) & (F.col("paid_at").isNull() | (day <= F.to_date("paid_at")))
+    free = events.filter(F.col("plan_at_event").isin("free", "trial")).select(F.col("top_namespace_id").alias("namespace_id"), "stage_name", "event_created_at")
+    stages = free.join(leads, "namespace_id").filter(in_time).groupBy("namespace_id").agg(F.array_sort(F.collect_set("stage_name")).alias("stages"))
+    joined = members.filter("requested_at IS NULL AND user_id IS NOT NULL").select("namespace_id", "user_id").join(leads.select("namespace_id", "owner_id"), "namespace_id")
+    people = joined.filter("user_id <> owner_id").groupBy("namespace_id").agg(F.count_distinct("user_id").alias("joined"))
+    used = F.coalesce("stages", F.array().cast("array<string>"))
+    return leads.join(stages, "namespace_id", "left").join(people, "namespace_id", "left").select(
+        "namespace_id", "owner_id", "trial_seen_at", "paid_at", used.alias("stages"), F.size(used).alias("stage_count"),
+        (1 + F.coalesce("joined", F.lit(0))).alias("users"),
+    )
+
+
+def product_qualified_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales-ready groups on trial, with the product stages they adopted before paying."""
+    t = Tables(spark, data_dir)
+    return qualified_leads(product_log(spark, data_dir), t.namespace_extracts, t.members, t.users)
+
+
 def product_kpi_monthly(spark: SparkSession, data_dir: str, before: dt.date = REPORT_END) -> DataFrame:
     """Monthly active users and namespaces in total, per stage and per event, for all, free and paid namespaces."""
     return monthly_kpis(product_log(spark, data_dir), before)
