@@ -91,62 +91,30 @@ def headcount(staff: DataFrame, split_country: bool = False, span: tuple[dt.date
     def in_spell(day: Column) -> Column:
         return (F.col("spell_start") <= day) & (F.col("spell_end").isNull() | (F.col("spell_end") >= day))
 
-    attrs = {"department": "department_key"}
-    first_day = months.filter(in_spell(F.col("month"))).select("employee_id", "month", F.col("month").alias("day")).distinct()
-    last_day = months.filter(in_spell(F.last_day("month"))).select(
-        "employee_id", "month", F.last_day("month").alias("day")
-    ).distinct()
-    start_rows = attribute_at(first_day, rows, "day", attrs)
-    end_rows = attribute_at(last_day, rows, "day", {**attrs, **({"country": "country"} if split_country else {})})
-    hire_pts = spells.filter(F.col("spell_start").between(lo, hi)).select(
-        "employee_id", month_start("spell_start").alias("month"), F.col("spell_start").alias("day")
-    )
-    sep_pts = spells.filter(F.col("spell_end").between(lo, hi)).select(
-        "employee_id", month_start("spell_end").alias("month"), F.col("spell_end").alias("day")
-    )
-    if split_country:
-        # Country of each employee's latest row on the month's last day, for every measure.
-        country_at_end = attribute_at(
-            _month_end_points(hire_pts.unionByName(sep_pts)), rows, "day", {"country": "country"}
-        )
-        hire_rows = attribute_at(hire_pts, rows, "day", attrs)
-        sep_rows = attribute_at(sep_pts, rows, "day", attrs)
-        hire_rows = hire_rows.join(country_at_end.drop("day"), ["employee_id", "month"], "left")
-        sep_rows = sep_rows.join(country_at_end.drop("day"), ["employee_id", "month"], "left")
-    else:
-        hire_rows = attribute_at(hire_pts, rows, "day", attrs)
-        sep_rows = attribute_at(sep_pts, rows, "day", attrs)
-    keys = ["department", "month"] + (["country"] if split_country else [])
-
-    def count(df: DataFrame, name: str, distinct: bool) -> DataFrame:
-        agg = F.countDistinct("employee_id") if distinct else F.count("*")
-        return df.groupBy(*keys).agg(agg.alias(name))
-
-    if split_country:
-        start_rows = start_rows.withColumn("country", F.lit(None).cast("string"))
-    parts = [
-        count(start_rows, "start_headcount", True),
-        count(end_rows, "end_headcount", True),
-        count(hire_rows, "hires", False),
-        count(sep_rows, "separations", False),
-    ]
+    def point(measure: str, day: Column) -> Column:
+        return F.struct(F.lit(measure).alias("measure"), day.alias("day"))
+
+    # Every employee who counts somewhere, with the day that decides on the department: one lookup serves all.
+    first, last = F.col("month"), F.last_day("month")
+    present = F.array(F.when(in_spell(first), point("start_headcount", first)), F.when(in_spell(last), point("end_headcount", last)))
+    moved = F.array(point("hires", F.col("spell_start")), point("separations", F.col("spell_end")))
+    changes = spells.select("employee_id", F.inline(moved)).filter(F.col("day").between(lo, hi)).select("employee_id", month_start("day").alias("month"), "measure", "day")
+    stays = months.select("employee_id", "month", F.inline(F.filter(present, lambda x: x.isNotNull())))
+    points = stays.unionByName(changes).distinct()
+    placed = attribute_at(points, rows, "day", {"department": "department_key"})
+    keys = ["department", "month"]
     if split_country:
-        groups = parts[1].select(*keys)
-        for p in parts[2:]:
-            groups = groups.unionByName(p.select(*keys))
-        grid = groups.distinct()
-    else:
-        grid = rows.select(F.col("department_key").alias("department")).distinct().select(
-            "department", F.explode(F.sequence(month_start(lo), month_start(hi), F.expr("INTERVAL 1 MONTH"))).alias("month")
-        )
-    out = grid
-    for p in parts:
-        out = out.join(p, keys, "left")
+        # The country is that of the month's last day for every measure; it isn't known yet at the month's start.
+        placed = placed.filter("measure <> 'start_headcount'")
+        country = attribute_at(_month_end_points(placed), rows, "day", {"country": "country"}).drop("day")
+        placed, keys = placed.join(country, ["employee_id", "month"], "left"), [*keys, "country"]
     measures = ["start_headcount", "end_headcount", "hires", "separations"]
-    out = out.select(*keys, *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in measures])
-    return out.withColumn(
-        "average_headcount", ((F.col("start_headcount") + F.col("end_headcount")) / 2).cast("double")
-    )
+    out = placed.groupBy(*keys).agg(*[F.count_if(F.col("measure") == m).alias(m) for m in measures])
+    if not split_country:
+        every_month = F.explode(F.sequence(month_start(lo), month_start(hi), F.expr("INTERVAL 1 MONTH"))).alias("month")
+        grid = rows.select(F.col("department_key").alias("department")).distinct().select("department", every_month)
+        out = grid.join(out, keys, "left").fillna(0, measures)
+    return out.select(*keys, *measures, ((F.col("start_headcount") + F.col("end_headcount")) / 2).cast("double").alias("average_headcount"))
 
 
 def _month_end_points(points: DataFrame) -> DataFrame:
