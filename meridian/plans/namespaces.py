@@ -159,7 +159,7 @@ def merge_dedupe_order() -> list:
     return [
         F.col("updated_at").desc(),
         F.col("namespace_name").desc(),
-        *[F.col(c).asc_nulls_first() for c in ("plan_name", "parent_id", "visibility_level", "owner_id")],
+        *[F.col(c).asc_nulls_first() for c in ("parent_id", "plan_name", "visibility_level", "owner_id")],
     ]
 
 

@@ -1,6 +1,6 @@
 WITH d AS (
   SELECT * FROM namespace_extracts
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY namespace_id, uploaded_at ORDER BY updated_at DESC, namespace_name DESC, plan_name NULLS FIRST, parent_id NULLS FIRST, visibility_level NULLS FIRST, owner_id NULLS FIRST) = 1
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY namespace_id, uploaded_at ORDER BY updated_at DESC, namespace_name DESC, parent_id NULLS FIRST, plan_name NULLS FIRST, visibility_level NULLS FIRST, owner_id NULLS FIRST) = 1
 ), t AS (
   SELECT uploaded_at, ROW_NUMBER() OVER (ORDER BY uploaded_at) AS k FROM (SELECT DISTINCT uploaded_at FROM namespace_extracts)
 ), x AS (SELECT d.*, t.k FROM d JOIN t USING (uploaded_at)),

@@ -8,8 +8,9 @@ q AS (
     CAST(date_trunc('month', lo) - to_months(((month(lo) - 2 + 12) % 12) % 3) AS DATE),
     CAST(date_trunc('month', hi) - to_months(((month(hi) - 2 + 12) % 12) % 3) AS DATE), INTERVAL 3 MONTH) t(g)
 ), ql AS (
-  SELECT *, 'FY' || lpad(CAST((year(qs) + CASE WHEN month(qs) >= 2 THEN 1 ELSE 0 END) % 100 AS VARCHAR), 2, '0')
+  SELECT q.*, 'FY' || lpad(CAST((year(qs) + CASE WHEN month(qs) >= 2 THEN 1 ELSE 0 END) % 100 AS VARCHAR), 2, '0')
       || '-Q' || CAST((((month(qs) - 2 + 12) % 12) // 3) + 1 AS VARCHAR) AS fiscal_quarter FROM q
+  WHERE EXISTS (SELECT 1 FROM d WHERE snapshot_date BETWEEN qs AND qe)
 ), sv AS (
   SELECT ql.fiscal_quarter, ql.qs, ql.qe, d.* FROM ql JOIN d ON d.snapshot_date <= ql.qs
   QUALIFY ROW_NUMBER() OVER (PARTITION BY ql.fiscal_quarter, d.opportunity_id ORDER BY d.snapshot_date DESC) = 1
@@ -38,6 +39,8 @@ q AS (
   FROM b WHERE entry IS NOT NULL
   UNION ALL
   SELECT fiscal_quarter, COALESCE(e_seg, s_seg), exit, e_arr FROM b WHERE entry IS NOT NULL AND exit IS NOT NULL
+  UNION ALL
+  SELECT fiscal_quarter, e_seg, 'value_change', e_arr - s_arr FROM b WHERE entry = 'starting' AND e_arr <> s_arr
 )
 SELECT fiscal_quarter, sales_segment, bucket, CAST(SUM(net_arr) AS DECIMAL(18,2)) AS net_arr, COUNT(*) AS opportunities
 FROM rows GROUP BY 1, 2, 3
