@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ EVENT_COLUMNS = [
     "user_id", "days_since_signup", "plan_at_event",
 ]
 PAID_PLANS = ("premium", "ultimate")
+KMEANS_STARTS = 8
 REPORT_END = dt.date(2024, 2, 1)
 DAILY_KEYS = ["event_date", "user_id", "top_namespace_id", "event_name"]
 
@@ -174,6 +177,37 @@ def qualified_leads(events: DataFrame, extracts: DataFrame, members: DataFrame,
     )
 
 
+def usage_segments(events: DataFrame, end: dt.date, days: int = 90, k: int = 5) -> DataFrame:
+    """Top-level namespaces in at most ``k`` groups of similar use over the days before ``end``.
+
+    Features are the logarithms of the number of events of each name and of users, scaled alike. K-means starts
+    from several seeds, as a single start may end in a poor division; the one with the least spread counts.
+    """
+    end_at = F.lit(end).cast("timestamp")
+    recent = events.filter((F.col("event_created_at") >= end_at - F.make_dt_interval(days=F.lit(days))) & (F.col("event_created_at") < end_at))
+    users = recent.groupBy("top_namespace_id", "user_id").agg(*[F.count_if(F.col("event_name") == name).alias(name) for name in STAGES])
+    sizes = users.groupBy("top_namespace_id").agg(*[F.sum(name).alias(name) for name in STAGES], F.count("user_id").alias("users"))
+    features = [*STAGES, "users"]
+    logs = sizes.select("top_namespace_id", sum(map(F.col, STAGES)).alias("events"), F.col("users").alias("people"), *[F.log1p(c).alias(c) for c in features])
+    logs = logs.repartitionByRange("top_namespace_id").sortWithinPartitions("top_namespace_id").checkpoint()  # the same order for every start
+    stats = logs.agg(*[f(c).alias(f"{name}_{c}") for c in features for name, f in (("mean", F.avg), ("spread", F.stddev_pop))]).first()
+    if stats[0] is None:
+        return logs.select("top_namespace_id", "events", F.col("people").alias("users"), F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    scaled = [((F.col(c) - stats[f"mean_{c}"]) / stats[f"spread_{c}"] if stats[f"spread_{c}"] else F.lit(0.0)).alias(c) for c in features]
+    points = logs.select("top_namespace_id", "events", "people", *scaled).withColumn("features", array_to_vector(F.array(*features))).persist()
+    models = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-6).fit(points) for seed in range(KMEANS_STARTS)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    grouped = best.transform(points).withColumnRenamed("prediction", "segment")
+    means = grouped.groupBy("segment").agg(*[F.avg(c).alias(f"mean_{c}") for c in features])
+    distance = F.sqrt(sum(((F.col(c) - F.col(f"mean_{c}")) ** 2 for c in features), F.lit(0.0)))
+    return grouped.join(means, "segment").select("top_namespace_id", "events", F.col("people").alias("users"), "segment", distance.alias("distance"))
+
+
+def namespace_segmentation(spark: SparkSession, data_dir: str, end: dt.date = REPORT_END) -> DataFrame:
+    """Active top-level namespaces in groups with similar product usage."""
+    return usage_segments(product_log(spark, data_dir), end)
+
+
 def product_qualified_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales-ready groups on trial, with the product stages they adopted before paying."""
     t = Tables(spark, data_dir)

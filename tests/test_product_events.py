@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from meridian.plans import product_events
 from meridian.session import run_folder
 from meridian.sources.monthly import MonthlyTable, month_digests
 from meridian.sources.versioned import HadoopFS
+from tests.conftest import sf_dir
 
 
 def event(n: int, month: int, name: str = "issue_creation_other", user: int | None = 1) -> tuple:
@@ -71,3 +73,31 @@ def test_a_failed_test_leaves_the_published_tables(spark):
         product_events.build_activity(spark, frame(spark, [event(1, 1), event(1, 2)]), root)
     like = product_events.daily_activity(good).withColumn("event_month", F.col("event_date"))
     assert rows(product_events.published_activity(spark, root, like)) == rows(built)
+
+
+def plain_spread(points: np.ndarray, k: int, starts: int = 300) -> float:
+    """The least sum of squared distances over many starts of a plain k-means."""
+    draw, best = np.random.default_rng(0), np.inf
+    for _ in range(starts):
+        centres = points[draw.choice(len(points), min(k, len(points)), replace=False)]
+        for _ in range(60):
+            own = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([points[own == c].mean(axis=0) if (own == c).any() else centres[c] for c in range(len(centres))])
+        best = min(best, ((points - centres[own]) ** 2).sum())
+    return best
+
+
+def test_segments_spread_hardly_more_than_the_best_division(spark):
+    folder, end = sf_dir("sf0.01"), dt.datetime(2024, 2, 1)
+    found = product_events.namespace_segmentation(spark, folder).toPandas()
+    events = product_events.product_log(spark, folder).toPandas()
+    events = events[(events.event_created_at >= end - dt.timedelta(days=90)) & (events.event_created_at < end)]
+    counts = events.groupby(["top_namespace_id", "event_name"]).size().unstack(fill_value=0)
+    counts["users"] = events.groupby("top_namespace_id").user_id.nunique()
+    points = np.log1p(counts.to_numpy(float))
+    points = (points - points.mean(axis=0)) / np.where(points.std(axis=0) > 0, points.std(axis=0), 1)
+    found = found.set_index("top_namespace_id").loc[counts.index]
+    assert (found.users == counts.users).all() and (found.events == counts.drop(columns="users").sum(axis=1)).all()
+    spread = sum(((points[found.segment == s] - points[found.segment == s].mean(axis=0)) ** 2).sum() for s in set(found.segment))
+    assert (found.distance**2).sum() == pytest.approx(spread)
+    assert spread <= 1.1 * plain_spread(points, 5) and set(found.segment) <= set(range(5))
