@@ -15,9 +15,12 @@ from meridian.llm.labelled import labelled_features
 from meridian.llm.shared import read_table, small_batches
 
 TERM_BITS = 22
-#: A term takes part if it tells the labels apart with at least this log-likelihood ratio.
-LEAST_EVIDENCE = 25.0
-FACTORS, STEPS, RATE, RIDGE = 8, 150, 0.1, 1e-4
+#: A term takes part if it tells the labels apart with at least this log-likelihood ratio, or if it does so
+#: together with another term. There are far more pairs than terms, so chance alone reaches higher values.
+LEAST_EVIDENCE, LEAST_PAIR_EVIDENCE = 25.0, 40.0
+#: Toxic and clean texts in which pairs are counted, at most, and the fewest toxic ones that hold a term of a pair.
+PAIR_TEXTS, LEAST_TEXTS, TERMS_AT_ONCE = (2_000, 4_000), 10, 512
+FACTORS, STEPS, RATE, RIDGE = 16, 150, 0.1, 1e-4
 _WORDS = re.compile(r"\w+")
 
 
@@ -31,6 +34,45 @@ def _entropy_part(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-12))
 
 
+def _surplus(toxic: np.ndarray, clean: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of ``toxic`` against ``clean`` texts where ``odds`` are expected; 0 for too few toxic ones."""
+    total = toxic + clean
+    ratio = 2 * (_entropy_part(toxic) + _entropy_part(clean) - _entropy_part(total) - toxic * np.log(odds) + total * np.log1p(odds))
+    return np.where(toxic > clean * odds, ratio, 0)
+
+
+def telling_pairs(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
+    """Pairs of terms that share more toxic texts than each term's own record explains, one pair per row.
+
+    The strongest pair comes first. Each further one must pass in the texts that hold none of those before,
+    so a toxic text and its copies yield few pairs rather than all of their words.
+    """
+    draw = np.random.default_rng(5)
+    toxic, clean = ([x[i] for i in draw.permutation(len(x))[:most]] for x, most in zip((toxic, clean), PAIR_TEXTS, strict=True))
+    found, seen = np.unique(np.concatenate([np.empty(0, np.int64), *toxic]), return_counts=True)
+    found = found[seen >= LEAST_TEXTS]
+    if len(found) < 2 or not clean:
+        return np.empty((0, 2), np.int64)
+    held = [np.stack([np.isin(found, x, assume_unique=True) for x in rows]).astype(np.float32) for rows in (toxic, clean)]
+    own = (held[0].sum(axis=0, dtype=float) + 1) / (held[1].sum(axis=0, dtype=float) + 1) * (len(clean) / len(toxic)) ** 0.5
+    pairs, ratios = [np.empty((0, 2), np.int64)], [np.empty(0)]
+    for i in range(0, len(found), TERMS_AT_ONCE):
+        both, neither = (x[:, i : i + TERMS_AT_ONCE].T @ x for x in held)
+        a, b = np.nonzero(both >= LEAST_TEXTS)
+        a, b = a[a + i < b], b[a + i < b]
+        ratio = _surplus(both[a, b].astype(float), neither[a, b].astype(float), own[a + i] * own[b])
+        strong = ratio >= LEAST_PAIR_EVIDENCE
+        pairs.append(np.stack([a + i, b], axis=1)[strong])
+        ratios.append(ratio[strong])
+    kept, left = [], held[0].astype(bool)
+    for a, b in np.concatenate(pairs)[np.argsort(-np.concatenate(ratios), kind="stable")]:
+        both = left[:, a] & left[:, b]
+        if _surplus(both.sum(dtype=float), held[1][:, a] @ held[1][:, b], own[a] * own[b]) >= LEAST_PAIR_EVIDENCE:
+            kept.append((found[a], found[b]))
+            left = left[~both]
+    return np.array(kept, np.int64).reshape(-1, 2)
+
+
 class FactorizationMachine:
     """Logistic model with a weight per term and, through factors, one per pair of terms."""
 
@@ -40,11 +82,17 @@ class FactorizationMachine:
         share = labels.mean() if len(labels) else 0.0
         self.bias = float(np.log((share + 1e-6) / (1 - share + 1e-6)))
         if 0 < share < 1:
+            rows = [x.astype(np.int64) for x in rows]
             self._choose(rows, labels)
             self._fit(rows, labels)
+            wrong = (labels == 1) & (self.scores(rows) < 0.5)
+            pairs = telling_pairs([rows[i] for i in np.flatnonzero(wrong)], [rows[i] for i in np.flatnonzero(labels == 0)])
+            if len(pairs):
+                self.terms = np.union1d(self.terms, pairs)
+                self._fit(rows, labels)
 
     def _choose(self, rows: list[np.ndarray], labels: np.ndarray) -> None:
-        found, place = np.unique(np.concatenate(rows).astype(np.int64), return_inverse=True)
+        found, place = np.unique(np.concatenate(rows), return_inverse=True)
         toxic = np.repeat(labels, [len(x) for x in rows])
         seen, hits = np.bincount(place), np.bincount(place, toxic)
         n, t = len(labels), labels.sum()

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from math import log2
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,6 +225,21 @@ def test_toxicity_learns_from_pairs_of_terms(spark):
     assert sum(found[i].predicted == labels[i][1] for i in held_out) >= 0.97 * len(held_out)
 
 
+def test_toxicity_finds_words_that_are_harmless_alone():
+    # Invented words: each stands in a quarter of the toxic and of the clean texts, but both of a pair only in toxic ones.
+    draw, rows, labels = random.Random(7), [], []
+    for i in range(6000):
+        toxic = i % 10 == 0
+        own = [f"{side}{pair}" for pair in [draw.randrange(4)] for side in ("left", "right")] if toxic else []
+        own += [f"{draw.choice(('left', 'right'))}{pair}" for pair in range(4) if not toxic and draw.random() < 0.5]
+        rows.append(toxicity.terms(" ".join(draw.choices(WORDS, k=40) + own)))
+        labels.append(float(toxic))
+    model = toxicity.FactorizationMachine(rows[:5000], np.array(labels[:5000]))
+    predicted = model.scores(rows[5000:]) >= 0.5
+    assert (predicted == (np.array(labels[5000:]) == 1)).mean() >= 0.99
+    assert model.scores([toxicity.terms("left1 right2"), toxicity.terms("left1")]).max() < 0.5 < model.scores([toxicity.terms("left1 right1")])[0]
+
+
 def test_quality_uses_text_and_site(spark):
     draw, rows, labels = random.Random(5), [], []
     for i in range(1500):
