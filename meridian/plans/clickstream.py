@@ -42,6 +42,25 @@ def split_raw_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def tracked_events(raw: DataFrame) -> DataFrame:
+    """Raw events of real use: with an app, and neither from the staging app nor from a test tracker."""
+    return raw.filter(
+        F.col("app_id").isNotNull()
+        & (F.col("app_id") != "staging-app")
+        & ~F.coalesce(F.col("v_tracker").startswith("test"), F.lit(False))
+    )
+
+
+def quarantine_reason() -> Column:
+    """Why an event can't be used: invalid context JSON, or a blank or unparseable device time; null for good ones."""
+    device_time = F.col("dvce_created_tstamp")
+    return (
+        F.when(F.col("contexts").isNotNull() & ~is_valid_json("contexts"), "invalid_contexts_json")
+        .when(F.trim(device_time) == "", "blank_device_time")
+        .when(F.try_to_timestamp(device_time).isNull(), "unparseable_device_time")
+    )
+
+
 def flag_raw_events(raw: DataFrame) -> DataFrame:
     """Kept raw events with ``event_month`` and a ``quarantine_reason`` (null for good rows).
 
@@ -50,21 +69,11 @@ def flag_raw_events(raw: DataFrame) -> DataFrame:
     Bad rows (invalid context JSON, blank or unparseable device time) go to
     quarantine with a reason.
     """
-    kept = raw.filter(
-        F.col("app_id").isNotNull()
-        & (F.col("app_id") != "staging-app")
-        & ~F.coalesce(F.col("v_tracker").startswith("test"), F.lit(False))
-    )
+    kept = tracked_events(raw)
     # Only ids are shuffled to find the repeated ones; these are few, so whole events mostly stay where they are.
     repeated = kept.groupBy(F.col("event_id").alias("__repeated")).count().filter("count > 1").select("__repeated")
     single = kept.join(repeated, F.col("event_id").eqNullSafe(F.col("__repeated")), "left_anti")
-    device_time = F.col("dvce_created_tstamp")
-    reason = (
-        F.when(F.col("contexts").isNotNull() & ~is_valid_json("contexts"), "invalid_contexts_json")
-        .when(F.trim(device_time) == "", "blank_device_time")
-        .when(F.try_to_timestamp(device_time).isNull(), "unparseable_device_time")
-    )
-    return single.withColumn("quarantine_reason", reason).withColumn("event_month", month_start("derived_tstamp"))
+    return single.withColumn("quarantine_reason", quarantine_reason()).withColumn("event_month", month_start("derived_tstamp"))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
