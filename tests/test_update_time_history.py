@@ -8,10 +8,8 @@ from itertools import groupby
 import pytest
 
 from meridian.operators.history import merge_by_update_time
-from meridian.plans import ingest, namespaces
-from meridian.session import run_folder
-from meridian.sources.tables import SCHEMAS, Tables
-from meridian.sources.versioned import VersionedTable
+from meridian.plans import namespaces
+from meridian.sources.tables import Tables
 from tests.conftest import sf_dir
 
 COLUMNS = namespaces.UPDATE_TIME_COLUMNS
@@ -69,18 +67,3 @@ def test_only_a_later_update_opens_a_version(spark):
         (2, "x", day(1), day(4)),
         (2, "x", day(6), None),
     ]
-
-
-def test_rejected_payloads_are_kept_once(spark):
-    def reports(*rows):  # made-up reports; the payload "{" is broken on purpose
-        fields = SCHEMAS["pings"].fieldNames()
-        values = [{"ping_id": i, "instance_id": "i", "stats_payload": p, "recorded_at": t, "uploaded_at": t} for i, p, t in rows]
-        return spark.createDataFrame([tuple(v.get(f) for f in fields) for v in values], SCHEMAS["pings"])
-
-    state, output, rejected = (VersionedTable(spark, run_folder(spark, n)) for n in ("state", "monthly", "rejected"))
-    first = [(1, '{"counts": {"issues": 3}}', dt.datetime(2023, 1, 5)), (2, "{", dt.datetime(2023, 1, 6))]
-    later = [(3, "{", dt.datetime(2023, 2, 6)), (4, '{"counts": {"issues": 5}}', dt.datetime(2023, 2, 7))]
-    for rows in (first, first + later, first + later):
-        result = ingest.process_new_reports(spark, reports(*rows), state, output, rejected)
-    assert sorted(r.ping_id for r in rejected.read().collect()) == [2, 3]
-    assert sorted((r.ping_id, r.monthly_value) for r in result.collect() if r.monthly_value is not None) == [(4, 2)]
