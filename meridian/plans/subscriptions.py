@@ -120,6 +120,11 @@ def terms(charges: DataFrame) -> DataFrame:
 
 
 def charge_segment_deltas(charges: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each charge segment against the one before it, and what is left to bill.
+
+    ``future_billings`` is the MRR of the months after that of ``as_of``, up to the end of the charge or, if it is
+    open, of its term. Only the last segment of an active recurring charge has any; those before it are replaced.
+    """
     w = Window.partitionBy("charge_number").orderBy("subscription_version", "effective_start_date", "charge_id")
     last = Window.partitionBy("charge_number")
     mrr, qty = F.coalesce("mrr", F.lit(0)), F.col("quantity")
@@ -127,6 +132,9 @@ def charge_segment_deltas(charges: DataFrame, as_of: dt.date) -> DataFrame:
     is_last = F.row_number().over(w) == F.count("*").over(last)
     term_months = F.greatest(month_index("term_end_date") - month_index("term_start_date"), F.lit(1))
     trueup = F.lower(F.trim("product_name")) == "trueup"
+    next_month = F.greatest(month_index("effective_start_date"), month_index(F.lit(as_of)) + 1)
+    months_left = F.greatest(month_index(F.coalesce("effective_end_date", "term_end_date")) - next_month, F.lit(0))
+    billable = is_last & (F.col("subscription_status") == "Active") & (F.col("charge_type") == "Recurring")
     return charges.select(
         "charge_id",
         "charge_number",
@@ -146,6 +154,7 @@ def charge_segment_deltas(charges: DataFrame, as_of: dt.date) -> DataFrame:
         F.when(trueup & F.col("term_end_date").isNotNull(), F.col("mrr") * 12 / term_months).cast(MONEY).alias(
             "trueup_monthly_spread"
         ),
+        F.when(billable, F.coalesce(mrr * months_left, F.lit(0))).otherwise(F.lit(0)).cast(MONEY).alias("future_billings"),
     )
 
 

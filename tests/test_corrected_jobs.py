@@ -241,3 +241,34 @@ def test_plan_covers_the_whole_staff_history(spark, tiny):
     months = operations.plan_versus_actual(staff, plan).agg(F.min("month"), F.max("month"), F.sum("actual_headcount")).first()
     assert (months[0], months[1]) == (first, last.replace(day=1)) and first < workforce.SPAN_START < workforce.SPAN_END <= last
     assert months[2] == workforce.headcount(staff, span=(first, last)).agg(F.sum("end_headcount")).first()[0] > 0
+
+
+def test_future_billings_count_the_months_left_of_the_last_segment(spark):
+    base = dict(subscription_status="Active", charge_type="Recurring", product_name="Premium", quantity=1)
+    rows = [
+        dict(base, charge_id=1, charge_number="a", subscription_version=1, mrr=Decimal(10), effective_start_date=DAY(2023, 1, 1), effective_end_date=DAY(2024, 1, 1)),
+        dict(base, charge_id=2, charge_number="a", subscription_version=2, mrr=Decimal(20), effective_start_date=DAY(2023, 6, 1), effective_end_date=DAY(2024, 5, 15)),
+        dict(base, charge_id=3, charge_number="b", subscription_version=1, mrr=Decimal(7), effective_start_date=DAY(2024, 4, 1), term_end_date=DAY(2024, 7, 1)),
+        dict(base, charge_id=4, charge_number="c", subscription_version=1, mrr=Decimal(5), effective_start_date=DAY(2023, 1, 1)),
+        dict(base, charge_id=5, charge_number="d", subscription_version=1, mrr=Decimal(5), effective_start_date=DAY(2023, 1, 1), effective_end_date=DAY(2025, 1, 1), subscription_status="Cancelled"),
+    ]
+    fields = SCHEMAS["charges"].fieldNames()
+    charges = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], SCHEMAS["charges"])
+    found = {r.charge_id: r.future_billings for r in subscriptions.charge_segment_deltas(charges, DAY(2024, 1, 31)).collect()}
+    # a: February to April; b: April to June; c has no end; d is cancelled.
+    assert found == {1: 0, 2: 60, 3: 21, 4: 0, 5: 0}
+
+
+def test_quota_usage_counts_shared_runner_minutes(spark, tiny):
+    tables = Tables(spark, tiny)
+    lineage = {r.namespace_id: r.ultimate_parent_id for r in namespaces.namespace_lineage(spark, tiny).collect()}
+    used: dict = {}
+    for pipeline in tables.ci_pipelines.collect():
+        for job in pipeline.jobs or ():
+            if job.runner_type == 1 and job.started_at and job.finished_at and job.finished_at > job.started_at and pipeline.namespace_id in lineage:
+                key = lineage[pipeline.namespace_id], job.started_at.date().replace(day=1)
+                used[key] = used.get(key, 0) + (job.finished_at - job.started_at).total_seconds() / 60
+    found = operations.quota_usage(spark, tiny).collect()
+    assert {(r.namespace_id, r.usage_month): r.minutes_used for r in found} == {k: int(v + 1e-9) for k, v in used.items()}
+    assert found and all(r.included_quota is None or r.included_minutes <= r.included_quota for r in found)
+    assert all((r.quota_status == "over_quota") == (r.included_quota is not None and used[r.namespace_id, r.usage_month] > r.included_quota) for r in found)
