@@ -1,9 +1,8 @@
 """Structured Streaming versions of the incremental clickstream jobs.
 
-* page-view de-duplication: a keyed state per page view id
-  (``applyInPandasWithState``) holds the last arrival time, so a copy is
-  dropped only when an earlier copy arrived within the lookback; state for a
-  page view expires once the watermark passes that lookback.
+* page-view de-duplication: a copy is dropped only when an earlier copy arrived
+  within the lookback. Each micro-batch stores the last arrival of its page
+  views, and later ones read those that are recent enough to matter.
 * daily activity and sessions: each micro-batch is de-duplicated against the
   event ids already stored, appended to a stored event table (idempotent per
   batch id), and only the affected results (days within the trailing window
@@ -17,16 +16,13 @@ resumes from the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from meridian.functions.calendar import collected_time, instant
 from meridian.functions.events import context_entries, context_entry
 from meridian.plans.clickstream import rolling_distinct
 from meridian.session import run_folder, use_utc
@@ -34,10 +30,6 @@ from meridian.sources.incremental import upsert
 from meridian.sources.tables import SCHEMAS
 from meridian.sources.versioned import HadoopFS, VersionedTable
 
-# The keyed-state function runs in Python workers; ship this module's code with
-# it so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LOOKBACK = dt.timedelta(days=7)
 SESSION_GAP = dt.timedelta(minutes=30)
 
@@ -52,7 +44,7 @@ PAGE_VIEW_SCHEMA = T.StructType(
         T.StructField("page_url", T.StringType()),
     ]
 )
-LAST_SEEN_SCHEMA = T.StructType([T.StructField("last_seen", T.TimestampType())])
+LAST_SEEN_SCHEMA = T.StructType([T.StructField("page_view_id", T.StringType()), T.StructField("last_seen", T.TimestampType())])
 
 
 def event_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -72,51 +64,51 @@ def _run(query_builder, checkpoint: str) -> None:
 # Page views: first arrival within the lookback
 # ---------------------------------------------------------------------------
 
-def _keep_first_arrivals(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    lookback = pd.Timedelta(LOOKBACK)
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["collector_tstamp", "event_id"])
-    last = state.get[0] if state.exists else None
-    keep = []
-    for ts in rows["collector_tstamp"]:
-        keep.append(last is None or ts - last > lookback)
-        last = ts if last is None or ts > last else last
-    state.update((last.to_pydatetime() if hasattr(last, "to_pydatetime") else last,))
-    state.setTimeoutTimestamp(int((pd.Timestamp(last) + lookback).timestamp() * 1000))
-    kept = rows[pd.Series(keep, index=rows.index)]
-    if len(kept):
-        yield kept[PAGE_VIEW_COLUMNS]
-
-
-def dedupe_page_views(stream: DataFrame) -> DataFrame:
+def page_views(events: DataFrame) -> DataFrame:
     page_view_id = context_entry(context_entries("contexts"), "/web_page/")["id"]
-    views = (
-        stream.filter(F.col("event") == "page_view")
+    return (
+        events.filter(F.col("event") == "page_view")
         .withColumn("page_view_id", page_view_id)
         .filter(F.col("page_view_id").isNotNull())
         .select(*PAGE_VIEW_COLUMNS)
-        .withWatermark("collector_tstamp", "7 days")
-    )
-    return views.groupBy("page_view_id").applyInPandasWithState(
-        _keep_first_arrivals,
-        PAGE_VIEW_SCHEMA,
-        LAST_SEEN_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
     )
 
 
+def mark_first_arrivals(views: DataFrame, last_seen: DataFrame) -> DataFrame:
+    """``is_first`` says that no copy arrived within the lookback before, neither here nor among ``last_seen``."""
+    w = Window.partitionBy("page_view_id").orderBy(F.asc_nulls_last("collector_tstamp"), "event_id")
+    seen = last_seen.groupBy("page_view_id").agg(F.max("last_seen").alias("last_seen"))
+    before = F.greatest("last_seen", F.lag("collector_tstamp").over(w))
+    late_enough = F.coalesce(F.col("collector_tstamp") > before + F.lit(LOOKBACK), F.lit(False))
+    is_only = F.col("last_seen").isNull() & (F.row_number().over(w) == 1)
+    return views.join(seen, "page_view_id", "left").withColumn("is_first", is_only | late_enough).drop("last_seen")
+
+
+def _read_batches(spark: SparkSession, folder: str, schema: T.StructType, but: int | None = None) -> DataFrame:
+    """What the micro-batches stored below ``folder``, without batch ``but``."""
+    names = [n for n in HadoopFS(spark).list_names(folder) if n.startswith("batch=") and n != f"batch={but}"]
+    if not names:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in names])
+
+
 def run_page_view_dedupe(spark: SparkSession, source: str, sink: str, checkpoint: str, pattern: str = "*.parquet") -> DataFrame:
-    views = dedupe_page_views(event_stream(spark, source, pattern))
-    _run(views.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.schema(PAGE_VIEW_SCHEMA).parquet(sink)
+    """Append the first arrivals of each micro-batch to ``sink``; replaying a batch id replaces its folders."""
+    seen_folder = f"{sink}_last_seen"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        last_seen = _read_batches(spark, seen_folder, LAST_SEEN_SCHEMA, but=batch_id)
+        earliest = collected_time(batch.agg(F.min("collector_tstamp")).first()[0]) if batch_id else None
+        if earliest:
+            last_seen = last_seen.filter(F.col("last_seen") >= instant(earliest - LOOKBACK))
+        marked = mark_first_arrivals(page_views(batch), last_seen).persist(StorageLevel.DISK_ONLY)
+        seen = marked.groupBy("page_view_id").agg(F.max("collector_tstamp").alias("last_seen"))
+        seen.write.mode("overwrite").parquet(f"{seen_folder}/batch={batch_id}")
+        marked.filter("is_first").select(*PAGE_VIEW_COLUMNS).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        marked.unpersist()
+
+    _run(event_stream(spark, source, pattern).writeStream.foreachBatch(each_batch), checkpoint)
+    return _read_batches(spark, sink, PAGE_VIEW_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -71,6 +71,22 @@ def test_page_view_dedupe_keeps_first_arrival_within_lookback(spark, small, tmp_
     assert rows(streamed) == rows(kept.select(*streams.PAGE_VIEW_COLUMNS))
 
 
+def test_page_view_copies_are_found_across_batches_and_late_views_count(spark, tmp_path):
+    def deliver(*views):
+        # Made-up page views: the id of the view and its day in 2023.
+        context = '{"schema": "x", "data": [{"schema": "a/web_page/b", "data": {"id": "%s"}}]}'
+        made = [(f"{v}{day}", "page_view", dt.datetime(2023, 1, 1, 12) + dt.timedelta(days=day), context % v) for v, day in views]
+        spark.createDataFrame(made, "event_id string, event string, collector_tstamp timestamp, contexts string").coalesce(1).write.mode(
+            "append"
+        ).parquet(str(tmp_path / "arrivals"))
+        found = streams.run_page_view_dedupe(spark, *(str(tmp_path / name) for name in ("arrivals", "sink", "cp")))
+        return sorted(r.event_id for r in found.collect())
+
+    assert deliver(("a", 0), ("b", 0), ("b", 1)) == ["a0", "b0"]
+    assert deliver(("a", 5), ("c", 40)) == ["a0", "b0", "c40"]
+    assert deliver(("a", 11), ("a", 20), ("late", 2)) == ["a0", "a20", "b0", "c40", "late2"]
+
+
 def test_bucketed_sessions_equal_plain_gap_sessions(spark, small):
     events = first_arrivals(Tables(spark, small).raw_events).select(*streams.STORED_COLUMNS)
     w = Window.partitionBy("domain_userid").orderBy("derived_tstamp")
