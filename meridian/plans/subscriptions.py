@@ -166,23 +166,25 @@ def retention_labels(charges: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFram
     as a price effect. The cause is the effect that is not zero, or "mixed" if
     several are; a cancelled or unchanged subscription has none.
     """
-    mrr = expand_monthly_revenue(charges, as_of)
+    # Charges grow manyfold when they are spread over months. Put together by subscription before that, and over all
+    # partitions, they need no further shuffle and no task gets many of them.
+    partitions = int(charges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mrr = expand_monthly_revenue(charges.repartition(partitions, "subscription_name"), as_of)
     tier = first_match(F.lower(F.trim("product_name")), TIER_RULES, TIER_DEFAULT)
     monthly = mrr.groupBy("subscription_name", "mrr_month").agg(
         F.sum("mrr").alias("mrr"),
         F.sum("quantity").alias("seats"),
         F.max_by(tier, F.struct("mrr", tier)).alias("product_category"),
     )
-    later = monthly.select(
-        "subscription_name",
-        F.add_months("mrr_month", -12).alias("mrr_month"),
-        F.col("mrr").alias("new_mrr"),
-        F.col("seats").alias("new_seats"),
-        F.col("product_category").alias("new_category"),
-    )
-    last_month = mrr.agg(F.max("mrr_month")).scalar()
-    base = monthly.filter((F.col("mrr") > 0) & (F.add_months("mrr_month", 12) <= last_month))
-    j = base.join(later, ["subscription_name", "mrr_month"], "left")
+    year_later = Window.partitionBy("subscription_name").orderBy(month_index("mrr_month")).rangeBetween(12, 12)
+    last_month = expand_monthly_revenue(charges, as_of).agg(F.max("mrr_month")).scalar()
+    j = monthly.withColumns(
+        {
+            "new_mrr": F.first("mrr").over(year_later),
+            "new_seats": F.first("seats").over(year_later),
+            "new_category": F.first("product_category").over(year_later),
+        }
+    ).filter((F.col("mrr") > 0) & (F.add_months("mrr_month", 12) <= last_month))
     before, after = F.col("mrr"), F.coalesce("new_mrr", F.lit(0))
     seats, new_seats = F.coalesce("seats", F.lit(0)), F.coalesce("new_seats", F.lit(0))
     price = F.when(seats != 0, before / seats)

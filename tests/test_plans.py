@@ -70,3 +70,10 @@ def test_hot_key_aggregates_are_partial(spark, tiny):
     text = plan_text(revenue.arr_mart(spark, tiny))
     assert "partial_min" in text
     assert "Window" not in text
+
+
+def test_retention_reasons_shuffle_charges_once_before_spreading_them_over_months(spark, tiny):
+    plan = subscriptions.retention_reasons(spark, tiny)._jdf.queryExecution().executedPlan().toString().split("Subqueries")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Join" not in plan
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning")
