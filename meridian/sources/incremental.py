@@ -19,6 +19,8 @@ from meridian.functions.calendar import collected_time, instant
 from meridian.sources.versioned import HadoopFS, VersionedTable
 
 OVERLAP = dt.timedelta(minutes=30)
+#: Writes that a backfill is divided into at most; a stop costs at most the work of one.
+BACKFILL_WRITES = 16
 
 
 class InvertedWindow(ValueError):
@@ -70,11 +72,11 @@ def sync_incremental(
 def backfill_by_range(
     spark: SparkSession, source: DataFrame, target_path: str, key: str, step: int
 ) -> DataFrame:
-    """Append source rows with ``key`` above the target's greatest key, one key range per write.
+    """Append source rows with ``key`` above the target's greatest key, range by range.
 
-    Each range is a filtered read of the source (pushed to the scan) and an
-    append to the target folder; a stop between ranges resumes from the
-    target's new greatest key.
+    Ranges are ``step`` keys wide. A write takes one or more of them, with about as many rows as the
+    others, so gaps between keys cost nothing. Each write is a filtered read of the source (pushed to the
+    scan) and an append to the target folder; a stop between writes resumes from the target's new greatest key.
     """
     fs = HadoopFS(spark)
 
@@ -83,15 +85,18 @@ def backfill_by_range(
             return None
         return spark.read.parquet(target_path).agg(F.max(key)).first()[0]
 
-    top = source.agg(F.max(key)).first()[0]
+    first, top = source.agg(F.min(key), F.max(key)).first()
     low = target_max()
     if low is None:
-        low = source.agg(F.min(key)).first()[0] - 1
-    while top is not None and low < top:
-        high = low + step
-        chunk = source.filter((F.col(key) > F.lit(low)) & (F.col(key) <= F.lit(high)))
-        chunk.write.mode("append").parquet(target_path)
-        low = high
+        low = first - 1
+    if top is not None and low < top:
+        number = F.expr(f"(`{key}` - {low} - 1) div {step}")
+        shares = [i / BACKFILL_WRITES for i in range(1, BACKFILL_WRITES)]
+        lasts = source.filter(F.col(key) > low).agg(F.percentile_approx(number, shares)).first()[0]
+        for high in sorted({min(low + (last + 1) * step, top) for last in lasts} | {top}):
+            chunk = source.filter((F.col(key) > F.lit(low)) & (F.col(key) <= F.lit(high)))
+            chunk.write.mode("append").parquet(target_path)
+            low = high
     return spark.read.schema(source.schema).parquet(target_path)
 
 
