@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.calendar import collected_time, instant, month_start
+from meridian.functions.events import context_entries, context_entry
 from meridian.operators.checks import assert_key
-from meridian.plans.clickstream import CLEAN_COLUMNS, quarantine_reason, sessions_from_page_views, tracked_events, with_contexts
+from meridian.plans.clickstream import CLEAN_COLUMNS, quarantine_reason, sessions_from_page_views, tracked_events
 from meridian.session import run_folder, use_utc
 from meridian.sources.monthly import MonthlyTable
 from meridian.sources.tables import SCHEMAS, Tables
@@ -27,6 +28,8 @@ from meridian.sources.versioned import HadoopFS
 DAYS_PER_LOAD = 366
 #: The folder of rows without a time.
 NO_MONTH = dt.date(1900, 1, 1)
+#: What sessions are made from. The page view id is read from the contexts once, when an event is loaded.
+VIEW_COLUMNS = ["event_id", "event", "derived_tstamp", "domain_userid", "domain_sessionid", "page_url", "page_view_id"]
 
 
 def _month(time: str) -> Column:
@@ -72,7 +75,7 @@ class TrafficTables:
 
     def progress(self) -> dict:
         """The last date loaded and the version of each month after that load."""
-        return json.loads(self.fs.read_pointer(f"{self.root}/progress") or '{"loaded_to": null, "events": {}, "sessions": {}}')
+        return json.loads(self.fs.read_pointer(f"{self.root}/loads") or '{"loaded_to": null, "events": {}, "sessions": {}}')
 
     def load(self, raw: DataFrame, until: dt.date) -> None:
         """Load the events collected after the last load, up to the end of ``until``.
@@ -90,13 +93,14 @@ class TrafficTables:
         new = tracked_events(raw.filter(waiting)).withColumns(
             {"event_month": month_start("derived_tstamp"), "quarantine_reason": quarantine_reason(), "stored_month": _month("derived_tstamp")}
         )
-        new = new.select(*CLEAN_COLUMNS, "quarantine_reason", "stored_month")
+        page_view_id = context_entry(context_entries("contexts"), "/web_page/")["id"].alias("page_view_id")
+        new = new.select(*CLEAN_COLUMNS, page_view_id, "quarantine_reason", "stored_month")
         found = new.groupBy("stored_month").agg(F.count("*"), F.sum(F.xxhash64(*CLEAN_COLUMNS).cast("decimal(38,0)"))).collect()
         if found:
-            version = f"{until}-{sum(r[1] for r in found)}x{sum(int(r[2]) for r in found)}"
+            version = f"{until}-views-{sum(r[1] for r in found)}x{sum(int(r[2]) for r in found)}"
             self._merge(new, {r[0].isoformat() for r in found}, version, state)
         state["loaded_to"] = until.isoformat()
-        self.fs.add_pointer(f"{self.root}/progress", json.dumps(state))
+        self.fs.add_pointer(f"{self.root}/loads", json.dumps(state))
 
     def _merge(self, new: DataFrame, months: set[str], version: str, state: dict) -> None:
         like = new.withColumn("status", F.lit(""))
@@ -105,7 +109,8 @@ class TrafficTables:
         same = F.col("event_id").eqNullSafe(F.col("id"))
         # Only ids are compared with the whole history; those that come again are few.
         again = stored.select("event_id", "domain_sessionid", "stored_month").join(counts, same, "left_semi").checkpoint()
-        repeated = counts.filter("copies > 1").select("id").union(again.select("event_id")).distinct()
+        # Read back from files, their size is known: while it is small, whole events need not be shuffled to meet them.
+        repeated = self._stored(counts.filter("copies > 1").select("id").union(again.select("event_id")).distinct())
         months = months | _months(again)
 
         old = self.event_table.read({m: v for m, v in state["events"].items() if m in months}, like)
@@ -119,18 +124,24 @@ class TrafficTables:
         state["events"] |= wanted
 
         touched = new.select("domain_sessionid").union(again.select("domain_sessionid")).distinct()
-        self._repair_sessions(touched.withColumnRenamed("domain_sessionid", "touched").checkpoint(), months, version, state)
+        self._repair_sessions(self._stored(touched.withColumnRenamed("domain_sessionid", "touched")), months, version, state)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        path = f"{self.root}/found/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _repair_sessions(self, touched: DataFrame, event_months: set[str], version: str, state: dict) -> None:
         """Make the touched sessions anew from their events, which lie in ``event_months`` or where the sessions were before."""
         in_touched = F.col("domain_sessionid").eqNullSafe(F.col("touched"))
-        like = sessions_from_page_views(with_contexts(self.events(state))).withColumn("stored_month", _month("session_start"))
+        like = sessions_from_page_views(self._stored_events({})).withColumn("stored_month", _month("session_start"))
         before = self.session_table.read(state["sessions"], like).join(touched, in_touched, "left_semi")
         spans = F.explode(F.sequence(month_start("session_start"), month_start("session_end"), F.expr("INTERVAL 1 MONTH")))
         spans = before.select("stored_month", spans.alias("month")).distinct().collect()
         needed = event_months | {NO_MONTH.isoformat()} | {r[1].isoformat() for r in spans}
-        events = self.events({"events": {m: v for m, v in state["events"].items() if m in needed}})
-        made = sessions_from_page_views(with_contexts(events.join(touched, in_touched, "left_semi")))
+        views = self._stored_events({m: v for m, v in state["events"].items() if m in needed}).select(*VIEW_COLUMNS)
+        views = views.filter("page_view_id IS NOT NULL").join(touched, in_touched, "left_semi")
+        made = sessions_from_page_views(views)
         made = made.withColumn("stored_month", _month("session_start")).checkpoint()
 
         months = _months(made) | _months(before)
@@ -140,18 +151,21 @@ class TrafficTables:
         self.session_table.add(rows, dict.fromkeys(left, version))
         state["sessions"] = {m: v for m, v in state["sessions"].items() if m not in months} | dict.fromkeys(left, version)
 
-    def events(self, state: dict, status: str = "clean") -> DataFrame:
-        """The stored events of one status."""
+    def _stored_events(self, months: dict[str, str], status: str = "clean") -> DataFrame:
         like = self.spark.createDataFrame([], SCHEMAS["raw_events"]).withColumns(
-            {"event_month": F.lit(None).cast("date"), "quarantine_reason": F.lit(""), "stored_month": F.lit(NO_MONTH), "status": F.lit("")}
+            {"event_month": F.lit(None).cast("date"), "stored_month": F.lit(NO_MONTH)} | {c: F.lit("") for c in ("page_view_id", "quarantine_reason", "status")}
         )
-        like = like.select(*CLEAN_COLUMNS, "quarantine_reason", "stored_month", "status")
-        found = self.event_table.read(state["events"], like).filter(F.col("status") == status)
+        like = like.select(*CLEAN_COLUMNS, "page_view_id", "quarantine_reason", "stored_month", "status")
+        return self.event_table.read(months, like).filter(F.col("status") == status)
+
+    def events(self, state: dict, status: str = "clean") -> DataFrame:
+        """The stored events of one status."""
+        found = self._stored_events(state["events"], status)
         return found.select(*CLEAN_COLUMNS, *(["quarantine_reason"] if status == "quarantine" else []))
 
     def sessions(self, state: dict) -> DataFrame:
         """The stored sessions."""
-        like = sessions_from_page_views(with_contexts(self.events({"events": {}}))).withColumn("stored_month", _month("session_start"))
+        like = sessions_from_page_views(self._stored_events({})).withColumn("stored_month", _month("session_start"))
         return self.session_table.read(state["sessions"], like).drop("stored_month")
 
     def publish(self) -> None:

@@ -63,6 +63,22 @@ def test_late_and_repeated_events_repair_earlier_loads(spark):
     assert rows_of_spark(again) == rows_of_spark(found)
 
 
+def test_sessions_are_repaired_without_reading_contexts_again(spark, monkeypatch):
+    raw = spark.createDataFrame([view("a", 0, 0, "s"), view("b", 1, 1, "s")], COLUMNS).withColumn("v_tracker", F.lit(None).cast("string"))
+    plans, roll_up = [], web_traffic.sessions_from_page_views
+
+    def recorded(events):
+        made = roll_up(events)
+        plans.append(made._jdf.queryExecution().optimizedPlan().toString())
+        return made
+
+    monkeypatch.setattr(web_traffic, "sessions_from_page_views", recorded)
+    found = web_traffic.build_traffic(raw, run_folder(spark, "traffic-test"), 1)
+    assert [r.page_views for r in found.collect()] == [2]
+    assert any("Relation" in p for p in plans)
+    assert not any("from_json" in p for p in plans)
+
+
 def test_a_failed_test_keeps_the_published_traffic(spark, monkeypatch):
     raw = spark.createDataFrame([view("a", 0, 0, "s"), view("b", 1, 1, "t")], COLUMNS).withColumn("v_tracker", F.lit(None).cast("string"))
     root = run_folder(spark, "traffic-test")
